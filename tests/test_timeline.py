@@ -27,9 +27,9 @@ def test_timeline_matches_plain_order_on_odd_rows(spark, odd_dir):
     _check(spark, read_table(spark, odd_dir, "raw_history"))
 
 
-def test_timeline_small_buckets_and_no_broadcast(spark, odd_dir):
+def test_timeline_small_null_time_buckets(spark, odd_dir):
     df = read_table(spark, odd_dir, "raw_history")
-    _check(spark, df, null_time_bucket_ids=7, max_broadcast_rows=0)
+    _check(spark, df, null_time_bucket_ids=7)
 
 
 def test_timeline_per_client(spark, odd_dir):

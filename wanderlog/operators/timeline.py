@@ -20,9 +20,10 @@ time. Then
    falling back to the broadcast boundary times at the bucket edges.
 
 So the visits are shuffled once, by bucket, and no task holds a whole timeline.
-The bucket table is checkpointed (it is read three times) and broadcast only
-when its row count is under ``max_broadcast_rows``; beyond that it is joined on
-the window's own partitioning keys.
+The bucket table is joined on the window's own partitioning keys, so the
+visits are not shuffled again for the join; adaptive execution turns that join
+into a broadcast at run time when the bucket table's measured size is under the
+broadcast threshold.
 """
 
 from __future__ import annotations
@@ -33,10 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlog.functions import timecols as tc
-from wanderlog.session import ensure_checkpoint_dir
 
 NULL_TIME_BUCKET_IDS = 1 << 20
-MAX_BROADCAST_ROWS = 2_000_000
 
 SESSION_COLUMNS = [
     "id", "seconds_since_last_visit", "minutes_since_last_visit", "seconds_until_next_visit",
@@ -61,8 +60,7 @@ def _key_columns(by: Sequence[str]) -> tuple[list[Column], list[str]]:
 
 def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (),
              thresholds: Sequence[int] = (20, 5),
-             null_time_bucket_ids: int = NULL_TIME_BUCKET_IDS,
-             max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+             null_time_bucket_ids: int = NULL_TIME_BUCKET_IDS) -> DataFrame:
     """Per visit: neighbours, gaps, session-start flags and session ids.
 
     Returns ``id``, ``datetime``, the ``by`` and ``keep`` columns, then
@@ -70,8 +68,6 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
     ``minutes_since_last_visit``, ``seconds_until_next_visit`` and, per
     threshold t, ``flag_<t>_min_new_session`` and ``session_id_<t>_min``.
     """
-    spark = history.sparkSession
-    ensure_checkpoint_dir(spark)
     carried = list(dict.fromkeys([*by, *keep]))
     key_cols, key_names = _key_columns(by)
     s = tc.epoch_seconds(F.col("datetime"))
@@ -113,9 +109,7 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
             ).over(before), F.lit(0)).alias(f"_before{t}")
             for t in thresholds
         ],
-    ).checkpoint(eager=True)
-    if buckets.count() <= max_broadcast_rows:
-        buckets = F.broadcast(buckets)
+    )
 
     # 2. one pass over the visits, partitioned by bucket
     wv = Window.partitionBy(*bucket_keys).orderBy("datetime", "id")
