@@ -9,16 +9,21 @@ their declared checks, and return what they wrote, read back.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlog.operators import fact as FA
+from wanderlog.operators import labelling as LB
+from wanderlog.operators import replies as RP
 from wanderlog.operators import quality as Q
 from wanderlog.operators import timeline as TL
 from wanderlog.session import shared_dir
+from wanderlog.sources import stores as ST
+from wanderlog.sources.sinks import append_rows
 from wanderlog.sources.sinks import materialize as publish
-from wanderlog.sources.tables import Tables
+from wanderlog.sources.tables import CLASSIFICATIONS, TOPICS, Tables
 
 
 log = logging.getLogger("wanderlog")
@@ -195,3 +200,157 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         log.info("data test %s: %s.%s %s", "FAIL" if test in failed else "pass",
                  test[1], test[2], test[0])
     return report
+
+
+# --- labelling preparation ----------------------------------------------------
+
+def history_for_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.history_for_domains(t.raw_history, t.topic_domains)
+
+
+def first_entry_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.first_entry_per_url(LB.history_for_domains(t.raw_history, t.topic_domains)) \
+        .select("domain", "url", "title", "first_id")
+
+
+def unclassified_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.pending_entries(t.raw_history, t.classifications, t.topic_domains) \
+        .select("domain", "url", "title", "first_id")
+
+
+def classified_url_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.classified_url_count(t.classifications, t.topic_domains)
+
+
+def domains_needing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.domains_needing_topics(t.raw_history, t.topics, t.topic_domains)
+
+
+def first_topic_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LB.first_topic_per_name(Tables(spark, data_dir).topics)
+
+
+def batch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.batch_entries(t.raw_history, t.classifications, t.topic_domains)
+
+
+def route_by_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.route_by_budget(t.raw_history, t.classifications, t.topic_domains) \
+        .select("domain", "url", "batch_id", "route")
+
+
+def topic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LB.topic_catalog(Tables(spark, data_dir).topics)
+
+
+def limit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.limit_entries(LB.history_for_domains(t.raw_history, t.topic_domains), t.topic_domains)
+
+
+def shuffle_entries(spark: SparkSession, data_dir: str, seed: str = "0") -> DataFrame:
+    t = Tables(spark, data_dir)
+    limited = LB.limit_entries(LB.history_for_domains(t.raw_history, t.topic_domains),
+                               t.topic_domains)
+    return LB.shuffle_entries(limited, seed).select("id", "domain", "rank")
+
+
+def domain_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LB.domain_tokens(Tables(spark, data_dir).topic_domains)
+
+
+def read_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LB.read_topics(t.topics, t.topic_domains)
+
+
+# --- stored replies -------------------------------------------------------------
+
+def extract_json_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.extract_json_objects(Tables(spark, data_dir).llm_calls)
+
+
+def merge_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.merge_assignments(Tables(spark, data_dir).llm_calls)
+
+
+def tag_scrolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return RP.tag_scrolling(RP.merge_assignments(t.llm_calls), t.topic_domains)
+
+
+def _record(df: DataFrame, spark: SparkSession, name: str) -> None:
+    """Append rows to the ``name`` log under the shared work folder."""
+    append_rows(df.withColumn("recorded_at", F.localtimestamp()), shared_dir(spark, "logs", name))
+
+
+def assign_topics_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    _record(RP.failed_batches(t.llm_calls, "assign"), spark, "failed_batches")
+    return RP.assign_topics_from_replies(t.llm_calls, t.topic_domains, t.classifications)
+
+
+def discover_topics_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    _record(RP.failed_batches(t.llm_calls, "discover"), spark, "failed_batches")
+    return RP.discover_topics_from_replies(t.llm_calls, t.topics)
+
+
+class RefinementFailed(RuntimeError):
+    """A site's refinement reply is missing or unreadable."""
+
+
+def refine_topics_from_replies(spark: SparkSession, data_dir: str,
+                               strict: bool = False) -> DataFrame:
+    """Refined topics from stored replies. Sites whose reply is unusable are
+    logged as errors and recorded; ``strict`` raises for them instead."""
+    t = Tables(spark, data_dir)
+    rows, failed = RP.refine_topics_from_replies(t.llm_calls, t.topics, t.topic_domains,
+                                                 t.raw_history)
+    bad = failed.collect()
+    if bad:
+        _record(failed, spark, "failed_refinements")
+        for r in bad:
+            log.error("refinement failed for %s: %s", r["domain"], r["reason"])
+        if strict:
+            raise RefinementFailed(", ".join(f"{r['domain']}: {r['reason']}" for r in bad))
+    return rows
+
+
+def _seeded_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A writable copy of a stored table, for running an append job against a
+    read-only snapshot. A fresh folder per run keeps reruns independent."""
+    path = shared_dir(spark, "stores", uuid.uuid4().hex, name)
+    ST.seed_store(getattr(Tables(spark, data_dir), name), path)
+    return path
+
+
+def append_topics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Append newly discovered topics from stored replies to the topics store."""
+    t = Tables(spark, data_dir)
+    store = store or _seeded_store(spark, data_dir, "topics")
+    current = ST.read_store(spark, store, TOPICS)
+    new = RP.discover_topics_from_replies(t.llm_calls, current).checkpoint(eager=True)
+    ST.append_topics(new, store, stage="discovered")
+    return ST.read_store(spark, store, TOPICS).select(
+        "domain", "topic_name", "description", "example_domains", "example_titles",
+        "stage", "batch_id", "created_at")
+
+
+def append_classifications(spark: SparkSession, data_dir: str,
+                           store: str | None = None) -> DataFrame:
+    """Append new labels from stored replies to the classifications store."""
+    t = Tables(spark, data_dir)
+    store = store or _seeded_store(spark, data_dir, "classifications")
+    current = ST.read_store(spark, store, CLASSIFICATIONS)
+    new = RP.assign_topics_from_replies(t.llm_calls, t.topic_domains, current) \
+        .checkpoint(eager=True)
+    ST.append_classifications(new, store)
+    return ST.read_store(spark, store, CLASSIFICATIONS)
