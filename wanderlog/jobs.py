@@ -13,15 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wanderlog.operators import cards as CA
 from wanderlog.operators import fact as FA
 from wanderlog.operators import labelling as LB
 from wanderlog.operators import replies as RP
 from wanderlog.operators import quality as Q
 from wanderlog.operators import timeline as TL
 from wanderlog.session import shared_dir
+from wanderlog.sources import history_json as HJ
 from wanderlog.sources import stores as ST
-from wanderlog.sources.sinks import append_rows
+from wanderlog.sources.sinks import append_rows, read_csv, string_schema
+from wanderlog.sources.sinks import write_csv as write_csv_folder
 from wanderlog.sources.sinks import materialize as publish
 from wanderlog.sources.tables import CLASSIFICATIONS, TOPICS, Tables
 
@@ -354,3 +358,124 @@ def append_classifications(spark: SparkSession, data_dir: str,
         .checkpoint(eager=True)
     ST.append_classifications(new, store)
     return ST.read_store(spark, store, CLASSIFICATIONS)
+
+
+# --- export ingest --------------------------------------------------------------
+
+def read_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    exports = Tables(spark, data_dir).history_exports
+    _record(HJ.quarantined_documents(exports), spark, "quarantined_exports")
+    return HJ.read_history_json(exports)
+
+
+def epoch_micros_to_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return HJ.epoch_micros_to_datetime(HJ.read_history_json(Tables(spark, data_dir).history_exports))
+
+
+PARSED_HISTORY_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("position", T.IntegerType()),
+     T.StructField("datetime", T.TimestampNTZType())]
+    + [T.StructField(c, T.StringType()) for c in HJ.TEXT_FIELDS])
+
+
+def parse_browser_history(spark: SparkSession, data_dir: str,
+                          out: str | None = None) -> DataFrame:
+    """Parse export documents, quarantine unreadable ones, publish the parsed
+    visits as a header CSV folder and return them read back."""
+    exports = Tables(spark, data_dir).history_exports
+    _record(HJ.quarantined_documents(exports), spark, "quarantined_exports")
+    out = out or shared_dir(spark, "csv", "parsed_history")
+    write_csv_folder(HJ.parse_browser_history(exports), out)
+    return read_csv(spark, out, PARSED_HISTORY_SCHEMA)
+
+
+def load_history(spark: SparkSession, data_dir: str, table: str = "raw_history") -> DataFrame:
+    """Parse exports to CSV, load the CSV with a typed schema into the visit
+    table (ids and domains assigned), and check its ids."""
+    parsed = parse_browser_history(spark, data_dir)
+    visits = publish(HJ.load_history(parsed), table, shared_dir(spark, "tables", table))
+    _require_empty(Q.check_unique(visits, "id"), "raw_history.id is not unique")
+    _require_empty(Q.check_not_null(visits, "id", ["id"]), "raw_history.id has NULLs")
+    return visits
+
+
+def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.read_activity_cards(Tables(spark, data_dir).activity_exports)
+
+
+def read_activity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cards(spark, data_dir)
+
+
+def card_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.tokenized(_cards(spark, data_dir)).select(*CA.CARD_KEYS,
+                                                        CA.header_expr().alias("Header"))
+
+
+def card_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.tokenized(_cards(spark, data_dir)).select(*CA.CARD_KEYS, CA.link_expr().alias("URL"))
+
+
+def card_trailing_datetime(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    return CA.tokenized(_cards(spark, data_dir)).select(
+        *CA.CARD_KEYS, CA.trailing_datetime_expr(n).alias("Datetime"))
+
+
+def card_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.tokenized(_cards(spark, data_dir)).select(*CA.CARD_KEYS,
+                                                        CA.product_expr().alias("Product"))
+
+
+ACTIVITY_LOG_COLUMNS = ["file_name", "fragment_no", "card_no", "Header", "URL", "Datetime",
+                        "Product"]
+VIDEO_LOG_COLUMNS = ["file_name", "fragment_no", "card_no", "Date", "Time", "Action", "Title",
+                     "Channel", "URL"]
+
+
+def parse_activity_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse every card into the activity log and publish it as header CSV."""
+    log_df = CA.parse_activity_log(Tables(spark, data_dir).activity_exports)
+    out = out or shared_dir(spark, "csv", "activity_log")
+    write_csv_folder(log_df, out)
+    return log_df
+
+
+def write_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the activity log as header CSV and return the folder read back,
+    every column as a string."""
+    log_df = CA.parse_activity_log(Tables(spark, data_dir).activity_exports)
+    out = out or shared_dir(spark, "csv", "activity_log")
+    write_csv_folder(log_df, out)
+    return read_csv(spark, out, string_schema(ACTIVITY_LOG_COLUMNS))
+
+
+def watch_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.watch_cards(_cards(spark, data_dir))
+
+
+def video_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.tokenized(_cards(spark, data_dir)).select(*CA.CARD_KEYS,
+                                                        CA.action_expr().alias("Action"))
+
+
+def video_title_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = CA.video_fields(_cards(spark, data_dir))
+    return fields.where("_is_watch").select(*CA.CARD_KEYS, "URL", "Title", "Channel")
+
+
+def video_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CA.tokenized(_cards(spark, data_dir))
+    date, time = CA.date_time_exprs()
+    return t.select(*CA.CARD_KEYS, date.alias("Date"), time.alias("Time"))
+
+
+def parse_video_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse the video-history export into the video log and publish it as CSV."""
+    videos = CA.parse_video_history(Tables(spark, data_dir).activity_exports)
+    out = out or shared_dir(spark, "csv", "video_log")
+    write_csv_folder(videos, out)
+    return videos.select(*VIDEO_LOG_COLUMNS)
+
+
+def channel_watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.channel_watch_counts(CA.parse_video_history(Tables(spark, data_dir).activity_exports))

@@ -14,11 +14,13 @@ CSV_NULL = "\\N"
 _CSV_WRITE = {
     "header": "true", "escape": '"', "quote": '"', "emptyValue": '""', "nullValue": CSV_NULL,
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _CSV_READ = {
     "header": "true", "escape": '"', "quote": '"', "multiLine": "true", "emptyValue": "",
     "nullValue": CSV_NULL, "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
