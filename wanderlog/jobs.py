@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wanderlog.operators import cards as CA
+from wanderlog.operators import classifier as CL
 from wanderlog.operators import fact as FA
 from wanderlog.operators import labelling as LB
 from wanderlog.operators import replies as RP
@@ -479,3 +480,46 @@ def parse_video_history(spark: SparkSession, data_dir: str, out: str | None = No
 
 def channel_watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.channel_watch_counts(CA.parse_video_history(Tables(spark, data_dir).activity_exports))
+
+
+# --- local classifier -------------------------------------------------------------
+
+def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.training_examples(Tables(spark, data_dir).classifications)
+
+
+def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.binarize_labels(CL.training_examples(Tables(spark, data_dir).classifications))
+
+
+def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.tfidf_features(CL.training_examples(Tables(spark, data_dir).classifications))
+
+
+def train_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = CL.train_topic_classifier(CL.training_examples(Tables(spark, data_dir).classifications))
+    return model.weights
+
+
+def _model_entries(t: Tables) -> DataFrame:
+    routed = LB.route_by_budget(t.raw_history, t.classifications, t.topic_domains)
+    return routed.where(F.col("route") == "model").select("domain", "url", "title")
+
+
+def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    model = CL.train_topic_classifier(CL.training_examples(t.classifications))
+    return CL.predict_topics(model, _model_entries(t))
+
+
+def save_and_reload_classifier(spark: SparkSession, data_dir: str,
+                               model_dir: str | None = None) -> DataFrame:
+    """Train models for sites without a saved one, save them, then predict
+    with the models loaded back from storage in a separate session."""
+    t = Tables(spark, data_dir)
+    model_dir = model_dir or shared_dir(spark, "models", uuid.uuid4().hex)
+    saved = CL.load_classifier(spark, model_dir)
+    new = CL.train_missing(CL.training_examples(t.classifications), saved)
+    CL.save_classifier(new, model_dir)
+    reloaded = CL.load_classifier(spark.newSession(), model_dir)
+    return CL.predict_topics(reloaded, _model_entries(t))

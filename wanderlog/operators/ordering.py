@@ -36,3 +36,21 @@ def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
 def id_bucket(column: str = "id", width: int = 1 << 16) -> Column:
     """A bucket for ordering by an integer column."""
     return F.floor(F.col(column) / F.lit(width)).cast("bigint")
+
+
+def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int,
+          salt: Column, spread: int = 16) -> DataFrame:
+    """The first ``k`` rows of each group under a total order ``order_by``.
+
+    Two rounds: each (group, hash(salt) mod spread) slice keeps its own first
+    k, then each group keeps the first k of those candidates. A hot group is
+    ranked by ``spread`` tasks at once, and the second round sees at most
+    ``spread * k`` rows per group. Exact when ``order_by`` is a total order.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.hash(salt), F.lit(spread)))
+    first = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
+    candidates = (sliced.withColumn("_r", F.row_number().over(first))
+                  .where(F.col("_r") <= k).drop("_r", "_slice"))
+    second = Window.partitionBy(*partition_by).orderBy(*order_by)
+    return (candidates.withColumn("_r", F.row_number().over(second))
+            .where(F.col("_r") <= k).drop("_r"))
