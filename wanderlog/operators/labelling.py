@@ -107,10 +107,11 @@ def batch_ids(entries: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def batch_payloads(batched: DataFrame) -> DataFrame:
-    """One row per (domain, batch_id): entry count and a JSON array of
-    {title, url} in entry order (NULL titles written as null).
+    """One row per (domain, batch_id): the entries in order as an array of
+    (title, url), their count, and the same list as a JSON array (NULL titles
+    written as null).
 
-    Groups hold at most one batch, so the collected lists are bounded by the
+    Groups hold one batch each, so the collected lists are bounded by the
     batch size.
     """
     items = F.sort_array(F.collect_list(F.struct("_pos", "title", "url")))
@@ -118,29 +119,35 @@ def batch_payloads(batched: DataFrame) -> DataFrame:
     entries = F.transform("_items", lambda x: F.struct(x["title"].alias("title"),
                                                        x["url"].alias("url")))
     return grouped.select("domain", "batch_id", F.size("_items").cast("int").alias("n_entries"),
+                          entries.alias("entries"),
                           F.to_json(entries, ENTRY_JSON_OPTIONS).alias("payload"))
 
 
 def batch_entries(history: DataFrame, classifications: DataFrame, sites: DataFrame) -> DataFrame:
     """Pending entries of every site grouped into serialised labelling batches."""
-    return batch_payloads(batch_ids(pending_entries(history, classifications, sites), sites))
-
+    batched = batch_ids(pending_entries(history, classifications, sites), sites)
+    return batch_payloads(batched).select("domain", "batch_id", "n_entries", "payload")
 
-def route_by_budget(history: DataFrame, classifications: DataFrame, sites: DataFrame) -> DataFrame:
-    """Route batch b of a site to the model iff done + b * size < llm_limit.
 
-    ``done`` is the site's count of already labelled URLs, so the budget may
-    be overshot by at most one batch.
-    """
+def routed_entries(history: DataFrame, classifications: DataFrame, sites: DataFrame) -> DataFrame:
+    """Pending entries with their batch and route: batch b of a site goes to
+    the language model iff done + b * classify_batch < llm_limit, where done is
+    the site's count of labelled URLs; the budget may be overshot by at most
+    one batch. The rest go to the local classifier."""
     batched = batch_ids(pending_entries(history, classifications, sites), sites)
     done = classified_url_count(classifications, sites)
     cfg = sites.select("domain", "llm_limit").join(done, "domain")
     routed = batched.join(cfg, "domain")
     under = F.col("url_count") + F.col("batch_id") * F.col("classify_batch") < F.col("llm_limit")
-    return routed.select("domain", "url", "title", "first_id", "batch_id",
+    return routed.select("domain", "url", "title", "first_id", "batch_id", "_pos",
                          F.when(under, "llm").otherwise("model").alias("route"))
 
 
+def route_by_budget(history: DataFrame, classifications: DataFrame, sites: DataFrame) -> DataFrame:
+    """Route of every pending entry: 'llm' within the site's budget, else 'model'."""
+    return routed_entries(history, classifications, sites).drop("_pos")
+
+
 def topic_catalog(topics: DataFrame) -> DataFrame:
     """Per site with refined topics: the topics ordered by name then
     description (NULL last) as a JSON array of {name, description}."""

@@ -87,16 +87,21 @@ def failed_batches(calls: DataFrame, stage: str) -> DataFrame:
         F.col("parse_error").alias("reason"))
 
 
+def assign_topics_from_replies_rows(labelled: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Classification rows for labelled entries whose URL is not stored yet."""
+    stored = classifications.where(F.col("url").isNotNull()).select("domain", "url")
+    fresh = labelled.where(F.col("url").isNotNull()).join(stored, ["domain", "url"], "left_anti")
+    return fresh.select("domain", "title", "url", "topics", F.lit("llm").alias("label_source"))
+
+
 def assign_topics_from_replies(calls: DataFrame, sites: DataFrame,
                                classifications: DataFrame) -> DataFrame:
     """New classification rows from labelling replies, skipping labelled URLs."""
-    tagged = tag_scrolling(merge_assignments(calls), sites).where(F.col("url").isNotNull())
-    stored = classifications.where(F.col("url").isNotNull()).select("domain", "url")
-    fresh = tagged.join(stored, ["domain", "url"], "left_anti")
-    return fresh.select("domain", "title", "url", "topics", F.lit("llm").alias("label_source"))
+    tagged = tag_scrolling(merge_assignments(calls), sites)
+    return assign_topics_from_replies_rows(tagged, classifications)
 
 
-def _topic_rows(parsed: DataFrame, *extra: str) -> DataFrame:
+def topic_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     """One topic definition per key of each readable reply object."""
     rows = parsed.where(F.col("parse_error").isNull()).select(
         "domain", *extra, F.explode("_obj").alias("_e"))
@@ -114,7 +119,7 @@ def discover_topics_from_replies(calls: DataFrame, topics: DataFrame) -> DataFra
     """New topic definitions from discovery replies: per (domain, name) the
     lowest batch wins (then lowest call); names already stored are skipped."""
     parsed = _parsed(chosen_calls(calls, "discover"))
-    found = _topic_rows(parsed, "batch_id", "call_id")
+    found = topic_rows(parsed, "batch_id", "call_id")
     best = F.min_by(F.struct("description", "example_domains", "example_titles", "batch_id"),
                     F.struct("batch_id", "call_id"))
     first = found.groupBy("domain", "topic_name").agg(best.alias("_t"))
@@ -140,7 +145,7 @@ def refine_topics_from_replies(calls: DataFrame, topics: DataFrame, sites: DataF
     reply is missing or unreadable (``domain``, ``reason``)."""
     needing = domains_needing_topics(history, topics, sites).where("needs_refinement")
     parsed = latest_refinements(calls, needing)
-    rows = _topic_rows(parsed)
+    rows = topic_rows(parsed)
     failed = parsed.where(F.col("parse_error").isNotNull()).select(
         "domain", F.when(F.col("reply").isNull(), F.lit("no refinement reply"))
         .otherwise(F.col("parse_error")).alias("reason"))
