@@ -435,7 +435,7 @@ VIDEO_LOG_COLUMNS = ["file_name", "fragment_no", "card_no", "Date", "Time", "Act
 
 def parse_activity_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse every card into the activity log and publish it as header CSV."""
-    log_df = CA.parse_activity_log(Tables(spark, data_dir).activity_exports)
+    log_df = CA.parse_activity_log(Tables(spark, data_dir).activity_exports).checkpoint(eager=True)
     out = out or shared_dir(spark, "csv", "activity_log")
     write_csv_folder(log_df, out)
     return log_df
@@ -472,7 +472,8 @@ def video_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_video_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse the video-history export into the video log and publish it as CSV."""
-    videos = CA.parse_video_history(Tables(spark, data_dir).activity_exports)
+    videos = CA.parse_video_history(Tables(spark, data_dir).activity_exports) \
+        .checkpoint(eager=True)
     out = out or shared_dir(spark, "csv", "video_log")
     write_csv_folder(videos, out)
     return videos.select(*VIDEO_LOG_COLUMNS)

@@ -39,8 +39,16 @@ def read_activity_cards(exports: DataFrame, marker: str = CARD_MARKER) -> DataFr
 
 
 def tokenized(cards: DataFrame) -> DataFrame:
-    """Cards with their tokens in ``_p`` (header, cells, anchors, nodes)."""
-    return cards.withColumn("_p", card_parts(F.col("card_html")))
+    """Cards with their tokens in ``_p`` (header, cells, anchors, nodes).
+
+    Tokenising is the Python step, so cards are first spread by fragment over
+    at least as many tasks as the cluster has cores: a few large export files
+    would otherwise hold every card in a handful of tasks.
+    """
+    spark = cards.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, cards.rdd.getNumPartitions())
+    spread = cards.repartition(n, "file_name", "fragment_no")
+    return spread.withColumn("_p", card_parts(F.col("card_html")))
 
 
 def _main_cell() -> Column:

@@ -122,17 +122,26 @@ WEIGHT_SCHEMA = T.StructType([
 def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> TopicModel:
     """One independent logistic model per (domain, label) held by some but not
     all examples, fitted in parallel: each group is one site's examples for one
-    label, bounded by the site's labelling budget."""
-    vocab = vocabulary(examples, max_terms)
+    label, bounded by the site's labelling budget.
+
+    The vocabulary and features feed both the fits and the saved model, so
+    they are checkpointed once. The fit groups are spread over at least as
+    many tasks as the cluster has cores (adaptive execution would otherwise
+    pack the small shuffle into one task and run the fits one after another).
+    """
+    spark = examples.sparkSession
+    examples = examples.checkpoint(eager=True)
+    vocab = vocabulary(examples, max_terms).checkpoint(eager=True)
     feats = tfidf(examples, vocab, ["domain", "url"])
     sets = label_sets(examples)
     kinds = sets.select("domain", "label", F.when(F.col("n_with") == F.col("n_examples"), "always")
-                        .otherwise("model").alias("kind"))
+                        .otherwise("model").alias("kind")).checkpoint(eager=True)
     fitted = kinds.where(F.col("kind") == "model").select("domain", "label")
     targets = binarize_labels(examples).join(fitted, ["domain", "label"])
     design = targets.join(feats, ["domain", "url"], "left").select(
         "domain", "label", "url", "indicator", "term", "weight")
-    weights = design.groupBy("domain", "label").applyInPandas(
+    n = spark.sparkContext.defaultParallelism
+    weights = design.repartition(n, "domain", "label").groupBy("domain", "label").applyInPandas(
         lambda pdf: logistic.fit_group(pdf, MAX_ITER), WEIGHT_SCHEMA)
     return TopicModel(vocab=vocab, labels=kinds, weights=weights)
 
