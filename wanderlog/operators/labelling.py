@@ -100,7 +100,12 @@ def entry_ranks(entries: DataFrame) -> DataFrame:
 
 
 def batch_ids(entries: DataFrame, sites: DataFrame) -> DataFrame:
-    """Assign entry k (from 0, by first visit) of a site to batch k div classify_batch."""
+    """Assign entry k (from 0, by first visit) of a site to batch k div classify_batch.
+
+    The entries are materialised once: numbering reads them twice (bucket
+    counts, then rows), and recomputing them would scan the visits again.
+    """
+    entries = entries.checkpoint(eager=True)
     ranked = entry_ranks(entries).join(sites.select("domain", "classify_batch"), "domain")
     return ranked.withColumn(
         "batch_id", F.floor((F.col("_pos") - 1) / F.col("classify_batch")).cast("bigint"))
