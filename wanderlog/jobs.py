@@ -128,7 +128,7 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the sessions, time features, URL parts and fact tables."""
     history = Tables(spark, data_dir).raw_history
     built = {
-        "sessions": TL.sessionize(history),
+        "sessionize": TL.sessionize(history),
         "time_features": TL.time_features(history),
         "url_parts": FA.url_parts(history),
         "activity_fact": FA.activity_fact(history),
@@ -524,3 +524,14 @@ def save_and_reload_classifier(spark: SparkSession, data_dir: str,
     CL.save_classifier(new, model_dir)
     reloaded = CL.load_classifier(spark.newSession(), model_dir)
     return CL.predict_topics(reloaded, _model_entries(t))
+
+
+# --- further analytics ---------------------------------------------------------------
+
+def session_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return FA.session_topic_mix(FA.activity_fact(t.raw_history), t.classifications)
+
+
+def revisit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.revisit_intervals(Tables(spark, data_dir).raw_history)

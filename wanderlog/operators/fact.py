@@ -210,3 +210,37 @@ def approx_gap_quantiles(fact: DataFrame, relative_accuracy: float = 0.005,
         k = F.ceil(F.col("_total") * F.lit(q) - F.lit(1e-9))
         picks.append(F.min_by(rep, F.when(F.col("_cum") >= k, F.col("_cum"))).alias(name))
     return hist.groupBy("domain").agg(F.max("_total").alias("n_gaps"), *picks)
+
+
+def session_topic_mix(fact: DataFrame, classifications: DataFrame,
+                      sites: Mapping[str, str] | None = None) -> DataFrame:
+    """Per 20-minute session, site and topic label: how many of the session's
+    visits carry the label, and their share of the session's visits.
+
+    Labels are the latest of each (site, url), exploded on the small labels
+    table and de-duplicated per URL before joining the visits by URL.
+    """
+    sites = dict(sites or DEFAULT_SITES)
+    latest = latest_labels(classifications.where(F.col("domain").isin(list(sites))))
+    labels = latest.select(F.col("domain").alias("site"), "url",
+                           F.explode(F.array_distinct("topics")).alias("topic"))
+    sizes = fact.groupBy("session_id").agg(F.count(F.lit(1)).alias("n_visits"))
+    hits = (fact.select("session_id", "url").join(labels, "url")
+            .groupBy("session_id", "site", "topic").agg(F.count(F.lit(1)).alias("n_labelled")))
+    return hits.join(sizes, "session_id").select(
+        "session_id", "site", "topic", "n_labelled", "n_visits",
+        (F.col("n_labelled") / F.col("n_visits")).alias("share"))
+
+
+def revisit_intervals(history: DataFrame, relative_accuracy: float = 0.005) -> DataFrame:
+    """Per site: revisits (visits to a URL seen before) and the approximate
+    median, p90 and p99 of the seconds since the previous visit of the same URL.
+
+    Each URL is its own timeline (``timeline`` with ``by=("url",)``), so a URL
+    holding a large share of all visits is still split by minute buckets.
+    """
+    per_url = timeline(history.where(F.col("url").isNotNull()), by=("url",), keep=("domain",))
+    revisits = per_url.where(F.col("seconds_since_last_visit").isNotNull())
+    q = approx_gap_quantiles(revisits.select("domain", "seconds_since_last_visit"),
+                             relative_accuracy)
+    return q.select("domain", F.col("n_gaps").alias("n_revisits"), "p50", "p90", "p99")
