@@ -12,6 +12,7 @@ from wanderlog.streaming import ingest, new_urls, sessions
 
 
 def test_csv_round_trip_keeps_empty_strings(spark, tmp_path):
+    # A made-up row with the characters CSV must quote or keep.
     rows = [("", 'He said "hi", then left', "line1\nline2", " padded ", "Thé", None)]
     cols = ["a", "b", "c", "d", "e", "f"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))

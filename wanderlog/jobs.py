@@ -22,6 +22,7 @@ from wanderlog.operators import labelling as LB
 from wanderlog.operators import replies as RP
 from wanderlog.operators import quality as Q
 from wanderlog.operators import timeline as TL
+from wanderlog.plans import labelling as PL
 from wanderlog.session import shared_dir
 from wanderlog.sources import history_json as HJ
 from wanderlog.sources import stores as ST
@@ -308,10 +309,6 @@ def discover_topics_from_replies(spark: SparkSession, data_dir: str) -> DataFram
     return RP.discover_topics_from_replies(t.llm_calls, t.topics)
 
 
-class RefinementFailed(RuntimeError):
-    """A site's refinement reply is missing or unreadable."""
-
-
 def refine_topics_from_replies(spark: SparkSession, data_dir: str,
                                strict: bool = False) -> DataFrame:
     """Refined topics from stored replies. Sites whose reply is unusable are
@@ -325,7 +322,7 @@ def refine_topics_from_replies(spark: SparkSession, data_dir: str,
         for r in bad:
             log.error("refinement failed for %s: %s", r["domain"], r["reason"])
         if strict:
-            raise RefinementFailed(", ".join(f"{r['domain']}: {r['reason']}" for r in bad))
+            raise PL.RefinementFailed(", ".join(f"{r['domain']}: {r['reason']}" for r in bad))
     return rows
 
 

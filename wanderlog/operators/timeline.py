@@ -37,11 +37,6 @@ from wanderlog.functions import timecols as tc
 
 NULL_TIME_BUCKET_IDS = 1 << 20
 
-SESSION_COLUMNS = [
-    "id", "seconds_since_last_visit", "minutes_since_last_visit", "seconds_until_next_visit",
-    "seconds_since_last_visit_categories", "attention_span", "session_id_20_min", "session_id_5_min",
-]
-
 
 def _minute(s: Column) -> Column:
     """floor(s / 60) in integer arithmetic."""

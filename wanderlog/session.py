@@ -51,9 +51,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, reusing the configured location."""
-    if not spark.sparkContext.getCheckpointDir():
-        shared_dir(spark)
