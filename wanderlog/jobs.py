@@ -126,13 +126,18 @@ def attach_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the sessions, time features, URL parts and fact tables."""
+    """Rebuild the sessions, time features, URL parts and fact tables.
+
+    Sessions and the fact share one timeline pass, checkpointed, so the
+    visits are sorted once for both tables.
+    """
     history = Tables(spark, data_dir).raw_history
+    t = TL.timeline(history, keep=FA.FACT_TIMELINE_KEEP).checkpoint(eager=True)
     built = {
-        "sessionize": TL.sessionize(history),
+        "sessionize": t.select(*TL.session_columns(t)),
         "time_features": TL.time_features(history),
         "url_parts": FA.url_parts(history),
-        "activity_fact": FA.activity_fact(history),
+        "activity_fact": FA.fact_from_timeline(t),
     }
     counts = []
     for name, df in built.items():

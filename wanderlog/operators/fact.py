@@ -69,7 +69,14 @@ def activity_fact(history: DataFrame, long_gap: int = tc.LONG_GAP) -> DataFrame:
     Sessions are computed over every visit, NULL URLs included, before the
     NULL-URL rows are left out.
     """
-    t = timeline(history, keep=("title", "url", "domain"))
+    return fact_from_timeline(timeline(history, keep=FACT_TIMELINE_KEEP), long_gap)
+
+
+FACT_TIMELINE_KEEP = ("title", "url", "domain")
+
+
+def fact_from_timeline(t: DataFrame, long_gap: int = tc.LONG_GAP) -> DataFrame:
+    """The activity fact from a ``timeline`` result that kept title, url and domain."""
     gap = F.col("seconds_since_last_visit")
     ts, u = F.col("datetime"), F.col("url")
     levels = U.path_levels(u)[:5]
