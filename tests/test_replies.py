@@ -66,3 +66,14 @@ def test_route_by_budget(spark, done, pending, to_llm):
     routed = LB.route_by_budget(history, labelled, sites)
     assert routed.where(F.col("route") == "llm").count() == to_llm
     assert routed.count() == pending
+
+
+def test_topic_catalog_styles(spark):
+    topics = spark.createDataFrame(
+        [("s.example", "refined", None, "B", None), ("s.example", "refined", None, "A", "first"),
+         ("s.example", "discovered", 1, "Z", "skip")],
+        "domain string, stage string, batch_id bigint, topic_name string, description string")
+    js = LB.topic_catalog(topics).first()
+    assert js.n_topics == 2
+    assert js.catalog == '[{"name":"A","description":"first"},{"name":"B","description":null}]'
+    assert LB.topic_catalog(topics, "numbered").first().catalog == "1. A\n   first\n\n2. B\n   "

@@ -153,17 +153,27 @@ def route_by_budget(history: DataFrame, classifications: DataFrame, sites: DataF
     return routed_entries(history, classifications, sites).drop("_pos")
 
 
-def topic_catalog(topics: DataFrame) -> DataFrame:
+def topic_catalog(topics: DataFrame, style: str = "json") -> DataFrame:
     """Per site with refined topics: the topics ordered by name then
-    description (NULL last) as a JSON array of {name, description}."""
+    description (NULL last), as a JSON array of {name, description}
+    (``style="json"``) or as blocks numbered from 1 (``style="numbered"``)."""
     refined = topics.where(F.col("stage") == "refined")
     items = F.sort_array(F.collect_list(F.struct(
         "topic_name", F.col("description").isNull().alias("_nodesc"), "description")))
     grouped = refined.groupBy("domain").agg(items.alias("_items"))
-    entries = F.transform("_items", lambda x: F.struct(x["topic_name"].alias("name"),
-                                                       x["description"].alias("description")))
+    if style == "numbered":
+        blocks = F.transform("_items", lambda x, i: F.concat(
+            (i + 1).cast("string"), F.lit(". "), x["topic_name"], F.lit("\n   "),
+            F.coalesce(x["description"], F.lit(""))))
+        catalog = F.array_join(blocks, "\n\n")
+    elif style == "json":
+        entries = F.transform("_items", lambda x: F.struct(x["topic_name"].alias("name"),
+                                                           x["description"].alias("description")))
+        catalog = F.to_json(entries, ENTRY_JSON_OPTIONS)
+    else:
+        raise ValueError(f"unknown catalog style {style!r}")
     return grouped.select("domain", F.size("_items").cast("int").alias("n_topics"),
-                          F.to_json(entries, ENTRY_JSON_OPTIONS).alias("catalog"))
+                          catalog.alias("catalog"))
 
 
 def limit_entries(visits: DataFrame, sites: DataFrame) -> DataFrame:
