@@ -242,13 +242,18 @@ def label_with_classifier(spark: SparkSession, routed: DataFrame, stores: Labell
     model is reused as is; sites without one train on all stored model-call
     labels and save it. Sites with neither model nor examples stay unlabelled."""
     run_at = run_at or run_time()
+    entries = routed.where(F.col("route") == "model").select("domain", "url", "title")
     stored = stores.read(spark, "classifications")
+    entries = entries.join(stored.select("domain", "url"), ["domain", "url"], "left_anti") \
+        .checkpoint(eager=True)
+    sites_needing = entries.select("domain").distinct()
+    if sites_needing.isEmpty():
+        return entries.withColumn("topics", F.array().cast("array<string>")).limit(0)
     saved = CL.load_classifier(spark, stores.models)
-    new = CL.train_missing(CL.training_examples(stored), saved)
+    examples = CL.training_examples(stored).join(sites_needing, "domain", "left_semi")
+    new = CL.train_missing(examples, saved)
     CL.save_classifier(new, stores.models)
     model = CL.load_classifier(spark, stores.models)
-    entries = routed.where(F.col("route") == "model").select("domain", "url", "title")
-    entries = entries.join(stored.select("domain", "url"), ["domain", "url"], "left_anti")
     preds = CL.predict_topics(model, entries).withColumn("label_source", F.lit("model")) \
         .checkpoint(eager=True)
     ST.append_classifications(preds, stores.classifications, run_at)
