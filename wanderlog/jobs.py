@@ -23,7 +23,7 @@ from wanderlog.operators import replies as RP
 from wanderlog.operators import quality as Q
 from wanderlog.operators import timeline as TL
 from wanderlog.plans import labelling as PL
-from wanderlog.session import shared_dir
+from wanderlog.session import checkpointed, shared_dir
 from wanderlog.sources import history_json as HJ
 from wanderlog.sources import stores as ST
 from wanderlog.sources.sinks import append_rows, read_csv, string_schema
@@ -132,7 +132,7 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     visits are sorted once for both tables.
     """
     history = Tables(spark, data_dir).raw_history
-    t = TL.timeline(history, keep=FA.FACT_TIMELINE_KEEP).checkpoint(eager=True)
+    t = checkpointed(TL.timeline(history, keep=FA.FACT_TIMELINE_KEEP))
     built = {
         "sessionize": t.select(*TL.session_columns(t)),
         "time_features": TL.time_features(history),
@@ -204,7 +204,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     fact = publish(FA.activity_fact(t.raw_history), "activity_fact",
                    shared_dir(spark, "tables", "activity_fact"))
-    report = Q.quality_report(t.raw_history, fact, t.classifications).checkpoint(eager=True)
+    report = checkpointed(Q.quality_report(t.raw_history, fact, t.classifications))
     failed = {(r["check"], r["table_name"], r["column_name"])
               for r in report.select("check", "table_name", "column_name").distinct().collect()}
     for test in Q.DECLARED_TESTS:
@@ -344,7 +344,7 @@ def append_topics(spark: SparkSession, data_dir: str, store: str | None = None)
     t = Tables(spark, data_dir)
     store = store or _seeded_store(spark, data_dir, "topics")
     current = ST.read_store(spark, store, TOPICS)
-    new = RP.discover_topics_from_replies(t.llm_calls, current).checkpoint(eager=True)
+    new = checkpointed(RP.discover_topics_from_replies(t.llm_calls, current))
     ST.append_topics(new, store, stage="discovered")
     return ST.read_store(spark, store, TOPICS).select(
         "domain", "topic_name", "description", "example_domains", "example_titles",
@@ -357,8 +357,7 @@ def append_classifications(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     store = store or _seeded_store(spark, data_dir, "classifications")
     current = ST.read_store(spark, store, CLASSIFICATIONS)
-    new = RP.assign_topics_from_replies(t.llm_calls, t.topic_domains, current) \
-        .checkpoint(eager=True)
+    new = checkpointed(RP.assign_topics_from_replies(t.llm_calls, t.topic_domains, current))
     ST.append_classifications(new, store)
     return ST.read_store(spark, store, CLASSIFICATIONS)
 
@@ -437,7 +436,7 @@ VIDEO_LOG_COLUMNS = ["file_name", "fragment_no", "card_no", "Date", "Time", "Act
 
 def parse_activity_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse every card into the activity log and publish it as header CSV."""
-    log_df = CA.parse_activity_log(Tables(spark, data_dir).activity_exports).checkpoint(eager=True)
+    log_df = checkpointed(CA.parse_activity_log(Tables(spark, data_dir).activity_exports))
     out = out or shared_dir(spark, "csv", "activity_log")
     write_csv_folder(log_df, out)
     return log_df
@@ -474,8 +473,7 @@ def video_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_video_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse the video-history export into the video log and publish it as CSV."""
-    videos = CA.parse_video_history(Tables(spark, data_dir).activity_exports) \
-        .checkpoint(eager=True)
+    videos = checkpointed(CA.parse_video_history(Tables(spark, data_dir).activity_exports))
     out = out or shared_dir(spark, "csv", "video_log")
     write_csv_folder(videos, out)
     return videos.select(*VIDEO_LOG_COLUMNS)

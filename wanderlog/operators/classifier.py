@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from wanderlog.functions import logistic
 from wanderlog.functions.timecols import epoch_micros
 from wanderlog.operators.ordering import top_k
+from wanderlog.session import checkpointed
 from wanderlog.sources.sinks import read_parquet_table
 
 MAX_TERMS = 20_000
@@ -130,12 +131,13 @@ def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> T
     pack the small shuffle into one task and run the fits one after another).
     """
     spark = examples.sparkSession
-    examples = examples.checkpoint(eager=True)
-    vocab = vocabulary(examples, max_terms).checkpoint(eager=True)
+    examples = checkpointed(examples)
+    vocab = checkpointed(vocabulary(examples, max_terms))
     feats = tfidf(examples, vocab, ["domain", "url"])
     sets = label_sets(examples)
-    kinds = sets.select("domain", "label", F.when(F.col("n_with") == F.col("n_examples"), "always")
-                        .otherwise("model").alias("kind")).checkpoint(eager=True)
+    kinds = checkpointed(sets.select(
+        "domain", "label", F.when(F.col("n_with") == F.col("n_examples"), "always")
+        .otherwise("model").alias("kind")))
     fitted = kinds.where(F.col("kind") == "model").select("domain", "label")
     targets = binarize_labels(examples).join(fitted, ["domain", "label"])
     design = targets.join(feats, ["domain", "url"], "left").select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wanderlog.functions.urls import domain_token
 from wanderlog.operators.ordering import id_bucket, row_numbers
+from wanderlog.session import checkpointed
 
 ENTRY_JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -105,7 +106,7 @@ def batch_ids(entries: DataFrame, sites: DataFrame) -> DataFrame:
     The entries are materialised once: numbering reads them twice (bucket
     counts, then rows), and recomputing them would scan the visits again.
     """
-    entries = entries.checkpoint(eager=True)
+    entries = checkpointed(entries)
     ranked = entry_ranks(entries).join(sites.select("domain", "classify_batch"), "domain")
     return ranked.withColumn(
         "batch_id", F.floor((F.col("_pos") - 1) / F.col("classify_batch")).cast("bigint"))

@@ -32,6 +32,7 @@ from wanderlog.functions import prompts as P
 from wanderlog.operators import classifier as CL
 from wanderlog.operators import labelling as LB
 from wanderlog.operators import replies as RP
+from wanderlog.session import checkpointed
 from wanderlog.sources import stores as ST
 from wanderlog.sources.sinks import append_rows, read_parquet_table
 from wanderlog.sources.tables import CLASSIFICATIONS, LLM_CALLS, TOPICS
@@ -146,12 +147,12 @@ def discover_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
         "domain", F.lit("discover").alias("stage"), "batch_id",
         F.lit(None).cast(LLM_CALLS["entries"].dataType).alias("entries"),
         P.discover_prompt(F.col("domain"), F.col("payload")).alias("prompt"))
-    calls = call_and_log(prompts, stores, llm, concurrency).checkpoint(eager=True)
+    calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
     failed = RP.failed_batches(calls, "discover").collect()
     for r in failed:
         log.warning("discovery batch skipped for %s batch %s: %s", r["domain"], r["batch_id"],
                     r["reason"])
-    new = RP.discover_topics_from_replies(calls, topics).checkpoint(eager=True)
+    new = checkpointed(RP.discover_topics_from_replies(calls, topics))
     ST.append_topics(new, stores.topics, stage="discovered")
     return new
 
@@ -180,9 +181,9 @@ def refine_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
         "domain", F.lit("refine").alias("stage"), F.lit(0).cast("bigint").alias("batch_id"),
         F.lit(None).cast(LLM_CALLS["entries"].dataType).alias("entries"),
         P.refine_prompt(F.col("domain"), F.col("catalog")).alias("prompt"))
-    calls = call_and_log(prompts, stores, llm).checkpoint(eager=True)
+    calls = checkpointed(call_and_log(prompts, stores, llm))
     parsed = RP.latest_refinements(calls, need)
-    rows = RP.topic_rows(parsed).checkpoint(eager=True)
+    rows = checkpointed(RP.topic_rows(parsed))
     ST.append_topics(rows, stores.topics, stage="refined")
     bad = parsed.where(F.col("parse_error").isNotNull()).select("domain", "parse_error").collect()
     if bad:
@@ -215,23 +216,23 @@ def assign_topics(spark: SparkSession, routed: DataFrame, sites: DataFrame,
     topics = stores.read(spark, "topics")
     catalogs = LB.topic_catalog(topics).select("domain", "catalog")
     batches = LB.batch_payloads(routed.where(F.col("route") == "llm"))
-    batches = _waves(batches.join(catalogs, "domain", "left"), wave_batches).select(
+    batches = checkpointed(_waves(batches.join(catalogs, "domain", "left"), wave_batches).select(
         "domain", F.lit("assign").alias("stage"), "batch_id", "entries", "_wave",
         P.assign_prompt(F.col("domain"), F.col("catalog"), F.col("payload")).alias("prompt")
-    ).checkpoint(eager=True)
+    ))
     last_wave = batches.agg(F.max("_wave")).first()[0]
     n_waves = 0 if last_wave is None else last_wave + 1
     if max_waves is not None:
         n_waves = min(n_waves, max_waves)
     for wave in range(n_waves):
         prompts = batches.where(F.col("_wave") == wave).drop("_wave")
-        calls = call_and_log(prompts, stores, llm, concurrency).checkpoint(eager=True)
+        calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
         labelled = RP.tag_scrolling(RP.merge_assignments(calls), sites)
         if retry_failed:
             failed = RP.failed_batches(calls, "assign").select("domain", "batch_id")
             labelled = labelled.join(failed, ["domain", "batch_id"], "left_anti")
         stored = stores.read(spark, "classifications")
-        fresh = RP.assign_topics_from_replies_rows(labelled, stored).checkpoint(eager=True)
+        fresh = checkpointed(RP.assign_topics_from_replies_rows(labelled, stored))
         ST.append_classifications(fresh, stores.classifications, run_at)
     return n_waves
 
@@ -244,8 +245,8 @@ def label_with_classifier(spark: SparkSession, routed: DataFrame, stores: Labell
     run_at = run_at or run_time()
     entries = routed.where(F.col("route") == "model").select("domain", "url", "title")
     stored = stores.read(spark, "classifications")
-    entries = entries.join(stored.select("domain", "url"), ["domain", "url"], "left_anti") \
-        .checkpoint(eager=True)
+    entries = checkpointed(
+        entries.join(stored.select("domain", "url"), ["domain", "url"], "left_anti"))
     sites_needing = entries.select("domain").distinct()
     if sites_needing.isEmpty():
         return entries.withColumn("topics", F.array().cast("array<string>")).limit(0)
@@ -254,8 +255,8 @@ def label_with_classifier(spark: SparkSession, routed: DataFrame, stores: Labell
     new = CL.train_missing(examples, saved)
     CL.save_classifier(new, stores.models)
     model = CL.load_classifier(spark, stores.models)
-    preds = CL.predict_topics(model, entries).withColumn("label_source", F.lit("model")) \
-        .checkpoint(eager=True)
+    preds = checkpointed(CL.predict_topics(model, entries)
+                         .withColumn("label_source", F.lit("model")))
     ST.append_classifications(preds, stores.classifications, run_at)
     return preds
 
@@ -273,7 +274,7 @@ def classify_history(spark: SparkSession, history: DataFrame, sites: DataFrame,
     """
     run_at = run_time()
     stored = stores.read(spark, "classifications")
-    routed = LB.routed_entries(history, stored, sites).checkpoint(eager=True)
+    routed = checkpointed(LB.routed_entries(history, stored, sites))
     waves = assign_topics(spark, routed, sites, stores, llm, wave_batches, max_waves,
                           retry_failed, concurrency, run_at)
     finished = max_waves is None or waves < max_waves

@@ -51,3 +51,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Used where a result is read more than once, or where recomputing it
+    would repeat side effects such as model calls.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark)
+    return df.checkpoint(eager=True)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wanderlog.functions.urls import site_domain
+from wanderlog.session import checkpointed
 from wanderlog.sources import history_json as HJ
 from wanderlog.sources.sinks import read_parquet_table
 from wanderlog.sources.tables import HISTORY_EXPORTS
@@ -59,7 +60,7 @@ def load_batch(batch: DataFrame, batch_id: int, visits_path: str, docs_path: str
     keyed = batch.withColumn("doc_key", doc_key()).dropDuplicates(["doc_key"])
     earlier = read_parquet_table(spark, docs_path, LOADED_DOCS) \
         .where(F.col("load_batch") != batch_id).select("doc_key")
-    new = keyed.join(earlier, "doc_key", "left_anti").checkpoint(eager=True)
+    new = checkpointed(keyed.join(earlier, "doc_key", "left_anti"))
     _write_batch(new.select("doc_key", "file_name"), docs_path, batch_id)
     bad = HJ.quarantined_documents(new, carry=("doc_key",))
     _write_batch(bad.select("doc_key", "file_name", "reason"), quarantine_path, batch_id)
