@@ -207,9 +207,11 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     report = checkpointed(Q.quality_report(t.raw_history, fact, t.classifications))
     failed = {(r["check"], r["table_name"], r["column_name"])
               for r in report.select("check", "table_name", "column_name").distinct().collect()}
-    for test in Q.DECLARED_TESTS:
-        log.info("data test %s: %s.%s %s", "FAIL" if test in failed else "pass",
-                 test[1], test[2], test[0])
+    for check, table, column in Q.DECLARED_TESTS:
+        if (check, table, column) in failed:
+            log.warning("data test failed: %s %s.%s", check, table, column)
+        else:
+            log.info("data test passed: %s %s.%s", check, table, column)
     return report
 
 

@@ -207,8 +207,3 @@ def train_missing(examples: DataFrame, saved: TopicModel, max_terms: int = MAX_T
     """Train only sites without a saved model; a saved model is reused as is."""
     have = saved.labels.select("domain").distinct()
     return train_topic_classifier(examples.join(have, "domain", "left_anti"), max_terms)
-
-
-def union_models(a: TopicModel, b: TopicModel) -> TopicModel:
-    return TopicModel(vocab=a.vocab.unionByName(b.vocab), labels=a.labels.unionByName(b.labels),
-                      weights=a.weights.unionByName(b.weights))

@@ -79,9 +79,3 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return spark.createDataFrame([], schema)
         raise
-
-
-def with_run_time(df: DataFrame, column: str, when=None) -> DataFrame:
-    """Stamp rows with the run time as a zone-less timestamp."""
-    stamp = F.lit(when).cast("timestamp_ntz") if when is not None else F.localtimestamp()
-    return df.withColumn(column, stamp)
