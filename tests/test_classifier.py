@@ -99,3 +99,33 @@ def test_train_predict_save_reload(spark, tmp_path):
                                                         entries).collect()}
     assert again == preds
     assert CL.train_missing(ex, CL.load_classifier(spark, path)).weights.count() == 0
+
+
+def test_trained_models_are_stationary_on_stored_labels(spark, small_dir):
+    from wanderlog.sources.tables import read_table
+
+    ex = CL.training_examples(read_table(spark, small_dir, "classifications"))
+    model = CL.train_topic_classifier(ex)
+    feats = CL.tfidf_features(ex).toPandas()
+    ind = CL.binarize_labels(ex).toPandas()
+    weights = model.weights.toPandas()
+    checked = 0
+    for (domain, label), w in weights.groupby(["domain", "label"]):
+        rows = ind[(ind.domain == domain) & (ind.label == label)].reset_index(drop=True)
+        n = len(rows)
+        row_of = {u: i for i, u in enumerate(rows.url)}
+        coef = dict(zip(w.term, w.weight))
+        b = coef.pop("")
+        z = np.full(n, b)
+        f = feats[feats.domain == domain]
+        for u, term, x in zip(f.url, f.term, f.weight):
+            z[row_of[u]] += coef[term] * x
+        p = 1 / (1 + np.exp(-z))
+        r = p - rows.indicator.to_numpy(dtype=float)
+        grad_w = {t: c for t, c in coef.items()}
+        for u, term, x in zip(f.url, f.term, f.weight):
+            grad_w[term] += r[row_of[u]] * x
+        norm = math.sqrt(sum(v * v for v in grad_w.values()) + r.sum() ** 2)
+        assert norm <= 1e-4 * n, (domain, label, norm, n)
+        checked += 1
+    assert checked > 10
