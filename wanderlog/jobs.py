@@ -510,9 +510,13 @@ def _model_entries(t: Tables) -> DataFrame:
 
 
 def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the entries beyond each site's budget; only those sites' models
+    are trained (the predictions are the same, the work is not)."""
     t = Tables(spark, data_dir)
-    model = CL.train_topic_classifier(CL.training_examples(t.classifications))
-    return CL.predict_topics(model, _model_entries(t))
+    entries = checkpointed(_model_entries(t))
+    examples = CL.training_examples(t.classifications).join(
+        entries.select("domain").distinct(), "domain", "left_semi")
+    return CL.predict_topics(CL.train_topic_classifier(examples), entries)
 
 
 def save_and_reload_classifier(spark: SparkSession, data_dir: str,
