@@ -68,3 +68,15 @@ def test_time_features(spark):
     assert (got[2]["day_of_week"], got[2]["time_of_day"]) == (1, "Morning")
     assert (got[3]["day_of_week"], got[3]["hour_of_day"], got[3]["time_of_day"]) == (6, 23, "Evening")
     assert (got[4]["day_of_week"], got[4]["time_of_day"]) == (None, "Night")
+
+
+def test_coarse_buckets_give_same_neighbours(spark, odd_dir):
+    df = read_table(spark, odd_dir, "raw_history")
+    cols = ["prev_datetime", "next_datetime", "seconds_since_last_visit",
+            "minutes_since_last_visit", "seconds_until_next_visit"]
+    fine = {r["id"]: tuple(r[c] for c in cols)
+            for r in TL.timeline(df, by=("client_id",)).collect()}
+    coarse = {r["id"]: tuple(r[c] for c in cols)
+              for r in TL.timeline(df, by=("client_id",), thresholds=(),
+                                   bucket_seconds=86_400).collect()}
+    assert coarse == fine

@@ -42,11 +42,13 @@ def tokenized(cards: DataFrame) -> DataFrame:
     """Cards with their tokens in ``_p`` (header, cells, anchors, nodes).
 
     Tokenising is the Python step, so cards are first spread by fragment over
-    at least as many tasks as the cluster has cores: a few large export files
-    would otherwise hold every card in a handful of tasks.
+    the shuffle partition count (at least the cluster's cores): a few large
+    export files would otherwise hold every card in a handful of tasks, and
+    adaptive execution would pack a small de-duplicated input into one.
     """
     spark = cards.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, cards.rdd.getNumPartitions())
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = cards.repartition(n, "file_name", "fragment_no")
     return spread.withColumn("_p", card_parts(F.col("card_html")))
 

@@ -243,10 +243,12 @@ def revisit_intervals(history: DataFrame, relative_accuracy: float = 0.005) -> D
     """Per site: revisits (visits to a URL seen before) and the approximate
     median, p90 and p99 of the seconds since the previous visit of the same URL.
 
-    Each URL is its own timeline (``timeline`` with ``by=("url",)``), so a URL
-    holding a large share of all visits is still split by minute buckets.
+    Each URL is its own timeline (``timeline`` with ``by=("url",)``), cut into
+    day buckets: a URL holding a large share of all visits is spread over its
+    days, and its bucket table has one row per day it was visited.
     """
-    per_url = timeline(history.where(F.col("url").isNotNull()), by=("url",), keep=("domain",))
+    per_url = timeline(history.where(F.col("url").isNotNull()), by=("url",), keep=("domain",),
+                       thresholds=(), bucket_seconds=86_400)
     revisits = per_url.where(F.col("seconds_since_last_visit").isNotNull())
     q = approx_gap_quantiles(revisits.select("domain", "seconds_since_last_visit"),
                              relative_accuracy)

@@ -55,21 +55,31 @@ def _key_columns(by: Sequence[str]) -> tuple[list[Column], list[str]]:
 
 def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (),
              thresholds: Sequence[int] = (20, 5),
-             null_time_bucket_ids: int = NULL_TIME_BUCKET_IDS) -> DataFrame:
+             null_time_bucket_ids: int = NULL_TIME_BUCKET_IDS,
+             bucket_seconds: int = 60) -> DataFrame:
     """Per visit: neighbours, gaps, session-start flags and session ids.
 
     Returns ``id``, ``datetime``, the ``by`` and ``keep`` columns, then
     ``prev_datetime``, ``next_datetime``, ``seconds_since_last_visit``,
     ``minutes_since_last_visit``, ``seconds_until_next_visit`` and, per
     threshold t, ``flag_<t>_min_new_session`` and ``session_id_<t>_min``.
+
+    Session columns need minute buckets. With ``thresholds=()`` only
+    neighbours and gaps are computed, and ``bucket_seconds`` may be coarser:
+    timelines whose visits rarely share a minute (one per URL, say) then
+    still get a bucket table much smaller than the visits.
     """
+    if thresholds and bucket_seconds != 60:
+        raise ValueError("session columns need minute buckets (bucket_seconds=60)")
     carried = list(dict.fromkeys([*by, *keep]))
     key_cols, key_names = _key_columns(by)
     s = tc.epoch_seconds(F.col("datetime"))
     base = history.select(
         "id", "datetime", *[c for c in carried if c not in ("id", "datetime")], *key_cols,
         F.col("datetime").isNull().alias("_isnull"),
-        F.when(F.col("datetime").isNotNull(), _minute(s))
+        F.when(F.col("datetime").isNotNull(),
+               _minute(s) if bucket_seconds == 60
+               else F.floor(s / F.lit(bucket_seconds)).cast("bigint"))
          .otherwise(F.floor(F.col("id") / F.lit(null_time_bucket_ids)).cast("bigint")).alias("_b"),
     )
     bucket_keys = [*key_names, "_isnull", "_b"]
