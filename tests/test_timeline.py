@@ -1,11 +1,11 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
-import pytest
-from pyspark.sql import functions as F
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from brute import brute_timeline
 from wanderlog.operators import timeline as TL
-from wanderlog.sources.tables import RAW_HISTORY, read_table
+from wanderlog.sources.tables import read_table
 
 COLS = ["prev_datetime", "next_datetime", "seconds_since_last_visit", "minutes_since_last_visit",
         "seconds_until_next_visit", "flag_20_min_new_session", "flag_5_min_new_session",
@@ -80,3 +80,32 @@ def test_coarse_buckets_give_same_neighbours(spark, odd_dir):
               for r in TL.timeline(df, by=("client_id",), thresholds=(),
                                    bucket_seconds=86_400).collect()}
     assert coarse == fine
+
+BASE = datetime(2025, 3, 30, 0, 58, 0)
+# Offsets in seconds, few distinct values so that ties, same-minute visits and
+# exact 20-minute boundaries are common.
+OFFSETS = st.one_of(st.none(), st.sampled_from([0, 1, 59, 60, 61, 300, 1199, 1200, 1201, 3600,
+                                                7200, 12000, 86400]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(OFFSETS, st.sampled_from(["a", "b", None])), min_size=1, max_size=25))
+def test_timeline_property(spark, visits):
+    rows = [(i + 1, BASE + timedelta(seconds=o, microseconds=i) if o is not None else None, c)
+            for i, (o, c) in enumerate(visits)]
+    df = spark.createDataFrame(rows, "id bigint, datetime timestamp_ntz, client_id string")
+    _check(spark, df)
+    _check(spark, df, by="client_id")
+
+
+def test_result_does_not_depend_on_partitions(spark, odd_dir):
+    df = read_table(spark, odd_dir, "raw_history")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in TL.sessionize(df).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
