@@ -3,6 +3,8 @@ from datetime import datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from brute import brute_timeline
 from wanderlog.operators import timeline as TL
 from wanderlog.sources.tables import read_table
@@ -32,6 +34,12 @@ def test_timeline_small_null_time_buckets(spark, odd_dir):
     _check(spark, df, null_time_bucket_ids=7)
 
 
+def test_timeline_with_busy_minutes_split(spark, odd_dir):
+    df = read_table(spark, odd_dir, "raw_history")
+    _check(spark, df, max_bucket_rows=2)
+    _check(spark, df, by="client_id", max_bucket_rows=2)
+
+
 def test_timeline_per_client(spark, odd_dir):
     _check(spark, read_table(spark, odd_dir, "raw_history"), by="client_id")
 
@@ -96,6 +104,20 @@ def test_timeline_property(spark, visits):
     df = spark.createDataFrame(rows, "id bigint, datetime timestamp_ntz, client_id string")
     _check(spark, df)
     _check(spark, df, by="client_id")
+    _check(spark, df, max_bucket_rows=1)
+    _check(spark, df, by="client_id", max_bucket_rows=1)
+
+
+def test_busy_minute_is_split(spark):
+    # 39 visits over one minute, plus a tie and a visit in the next minute
+    rows = [(i, BASE + timedelta(milliseconds=1500 * i)) for i in range(0, 39)]
+    rows += [(100, BASE + timedelta(milliseconds=1500 * 7)), (101, BASE + timedelta(seconds=61))]
+    df = spark.createDataFrame(rows, "id bigint, datetime timestamp_ntz")
+    _check(spark, df, max_bucket_rows=5)
+    keyed = df.select("id", "datetime", F.lit(False).alias("_isnull"),
+                      F.floor(TL.tc.epoch_seconds(F.col("datetime")) / 60).cast("bigint").alias("_b"))
+    slices = TL._split_hot_buckets(keyed, [], 60, 5).select("_sub").distinct().count()
+    assert slices == 8
 
 
 def test_result_does_not_depend_on_partitions(spark, odd_dir):

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from wanderlog.functions import timecols as tc
 
 NULL_TIME_BUCKET_IDS = 1 << 20
+MAX_BUCKET_ROWS = 1_000_000
 
 
 def _minute(s: Column) -> Column:
@@ -53,10 +54,34 @@ def _key_columns(by: Sequence[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
+def _split_hot_buckets(base: DataFrame, key_names: list[str], bucket_seconds: int,
+                       max_rows: int) -> DataFrame:
+    """Add ``_sub``: 0, or for a bucket with more than ``max_rows`` visits, the
+    index of its equal time slice (as many slices as needed for about
+    ``max_rows`` visits each at an even rate).
+
+    The table of such buckets has at most rows / ``max_rows`` entries, a bound
+    proven by construction, so it is broadcast. Slices are equal in time, so
+    a burst packed into a fraction of one slice still shares a task.
+    """
+    counts = (base.where(~F.col("_isnull")).groupBy(*key_names, "_b")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    hot = counts.where(F.col("_n") > max_rows).select(
+        *key_names, "_b", F.lit(False).alias("_isnull"),
+        F.ceil(F.col("_n") / F.lit(max_rows)).cast("bigint").alias("_k"))
+    joined = base.join(F.broadcast(hot), [*key_names, "_isnull", "_b"], "left")
+    width = bucket_seconds * 1_000_000
+    offset = tc.epoch_micros(F.col("datetime")) - F.col("_b") * F.lit(width)
+    sub = F.when(F.col("_k").isNull(), F.lit(0)).otherwise(
+        F.floor(offset * F.col("_k") / F.lit(width)))
+    return joined.withColumn("_sub", sub.cast("bigint")).drop("_k")
+
+
 def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (),
              thresholds: Sequence[int] = (20, 5),
              null_time_bucket_ids: int = NULL_TIME_BUCKET_IDS,
-             bucket_seconds: int = 60) -> DataFrame:
+             bucket_seconds: int = 60,
+             max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """Per visit: neighbours, gaps, session-start flags and session ids.
 
     Returns ``id``, ``datetime``, the ``by`` and ``keep`` columns, then
@@ -68,6 +93,11 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
     neighbours and gaps are computed, and ``bucket_seconds`` may be coarser:
     timelines whose visits rarely share a minute (one per URL, say) then
     still get a bucket table much smaller than the visits.
+
+    A bucket with more than ``max_bucket_rows`` visits is cut into equal time
+    slices, so one busy minute is not sorted by one task. Slices after a
+    minute's first cannot start a session (their gap to the slice before is
+    under a minute), so session ids are unchanged.
     """
     if thresholds and bucket_seconds != 60:
         raise ValueError("session columns need minute buckets (bucket_seconds=60)")
@@ -82,13 +112,18 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
                else F.floor(s / F.lit(bucket_seconds)).cast("bigint"))
          .otherwise(F.floor(F.col("id") / F.lit(null_time_bucket_ids)).cast("bigint")).alias("_b"),
     )
-    bucket_keys = [*key_names, "_isnull", "_b"]
+    if max_bucket_rows:
+        base = _split_hot_buckets(base, key_names, bucket_seconds, max_bucket_rows)
+    else:
+        base = base.withColumn("_sub", F.lit(0).cast("bigint"))
+    bucket_keys = [*key_names, "_isnull", "_b", "_sub"]
+    order = ["_isnull", "_b", "_sub"]
 
     # 1. small bucket table
     buckets = base.groupBy(*bucket_keys).agg(
         F.min("datetime").alias("_first_dt"), F.max("datetime").alias("_last_dt"),
         F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*key_names).orderBy("_isnull", "_b")
+    wb = Window.partitionBy(*key_names).orderBy(*order)
     prev_exists = F.lag(F.lit(True)).over(wb).isNotNull()
     prev_is_null_time = F.lag("_isnull").over(wb)
     prev_minute = F.lag("_b").over(wb)
@@ -103,7 +138,7 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
             for t in thresholds
         ],
     )
-    before = Window.partitionBy(*key_names).orderBy("_isnull", "_b") \
+    before = Window.partitionBy(*key_names).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         *bucket_keys, "_prev_last_dt", "_next_first_dt",
