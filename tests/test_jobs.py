@@ -28,3 +28,15 @@ def test_quality_checks_report_offenders(spark, odd_dir):
     related = {(r.domain, r.value) for r in report if r.check == "relationship"}
     assert related == {(r.domain, r.url) for r in jobs.check_relationship(spark, odd_dir).collect()}
     assert not [r for r in report if r.table_name in ("raw_history", "activity_fact")]
+
+
+def test_activity_fact_refuses_repeated_ids(spark, odd_dir, tmp_path):
+    import pytest
+
+    from wanderlog.sources.tables import read_table
+
+    # a made-up visit table where one id is loaded twice
+    visits = read_table(spark, odd_dir, "raw_history").limit(50)
+    visits.unionByName(visits.limit(1)).write.parquet(str(tmp_path / "raw_history.parquet"))
+    with pytest.raises(jobs.DataTestFailure):
+        jobs.activity_fact(spark, str(tmp_path), table="activity_fact_repeated_ids")

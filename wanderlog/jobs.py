@@ -104,13 +104,18 @@ def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- activity fact ----------------------------------------------------------
 
 def activity_fact(spark: SparkSession, data_dir: str, table: str = "activity_fact") -> DataFrame:
-    """Build the fact, publish it as a rebuilt table and run its data tests."""
+    """Build the fact, publish it as a rebuilt table and run its data tests
+    (id unique, id not null, every id in raw_history) in one Spark job."""
     history = Tables(spark, data_dir).raw_history
     fact = publish(FA.activity_fact(history), table, shared_dir(spark, "tables", table))
-    _require_empty(Q.check_unique(fact, "id"), "activity_fact.id is not unique")
-    _require_empty(Q.check_not_null(fact, "id", ["id"]), "activity_fact.id has NULLs")
-    _require_empty(Q.check_relationship(fact, "id", history, "id"),
-                   "activity_fact.id missing from raw_history")
+    problems = (
+        Q.check_unique(fact, "id").select(F.lit("activity_fact.id is not unique").alias("test"),
+                                          F.col("id"))
+        .unionByName(Q.check_not_null(fact, "id", ["id"]).select(
+            F.lit("activity_fact.id has NULLs").alias("test"), "id"))
+        .unionByName(Q.check_relationship(fact, "id", history, "id").select(
+            F.lit("activity_fact.id missing from raw_history").alias("test"), "id")))
+    _require_empty(problems, "activity_fact data tests failed")
     return fact
 
 
