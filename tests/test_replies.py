@@ -50,6 +50,25 @@ def test_extract_json_objects(spark):
     assert len(bad) == 1 and bad[0].key is None and bad[0].error
 
 
+@pytest.mark.parametrize("reply,expected", [
+    ('{"a": 1, "b": nonsense, "c": {"x": [1, {"y": "}"}]}}',
+     {"a": "1", "b": None, "c": '{"x":[1,{"y":"}"}]}'}),
+    ("Sure: {'u': {'classes': ['A',]}, 'v': {'classes': [B]}} thanks",
+     {"u": '{"classes":["A"]}', "v": None}),
+    ('{"k": 1, "k": oops}', {"k": None}),
+    ('{bare: 1}', None),
+    ('{is} and then {"u": 1}', None),
+    ('{"a": 1, "b": nonsense', None),
+])
+def test_unreadable_values_are_null_alone(spark, reply, expected):
+    rows = RP.extract_json_objects(_calls(spark, reply)).collect()
+    if expected is None:
+        assert len(rows) == 1 and rows[0].key is None and rows[0].error
+    else:
+        assert {r.key: r.value for r in rows} == expected
+        assert all(r.error is None for r in rows)
+
+
 @pytest.mark.parametrize("done,pending,to_llm", [(0, 29, 12), (9, 29, 4), (10, 29, 0), (0, 6, 6)])
 def test_route_by_budget(spark, done, pending, to_llm):
     history = spark.createDataFrame(

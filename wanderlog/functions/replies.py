@@ -18,20 +18,65 @@ from pyspark.sql import functions as F
 # closing bracket (dropped).
 TRAILING_COMMA = r"""("(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')|,(?=\s*[}\]])"""
 
+# Members of an object, for replies whose object as a whole cannot be read:
+# strings (either quote), other characters, and brackets balanced to a fixed
+# depth. Quantifiers are possessive, so an unclosed object fails fast.
+_STR = r""""(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'"""
+_PLAIN = r"""[^{}\[\]"']"""
+
+
+def _balanced(depth: int) -> str:
+    inner = rf"(?:{_STR}|{_PLAIN})"
+    for _ in range(depth):
+        inner = rf"(?:{_STR}|{_PLAIN}|\{{{inner}*+\}}|\[{inner}*+\])"
+    return inner
+
+
+_NESTED = _balanced(4)
+OBJECT_PATTERN = rf"(?s)^\{{(?:{_NESTED})*+\}}"
+_VALUE = rf"""(?:{_STR}|[^,{{}}\[\]"']|\{{{_NESTED}*+\}}|\[{_NESTED}*+\])++"""
+MEMBER_PATTERN = rf"""(?s)({_STR}|[^\s:,{{}}\[\]"']++)\s*+:\s*+({_VALUE})"""
+
 NO_OBJECT = "no JSON object in reply"
 UNREADABLE = "unreadable JSON object"
 
 
+def _dedupe_last(entries):
+    """Keep the last entry of each key, in order."""
+    return F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
+        lambda later: later["key"] == e["key"]))
+
+
+def _member_entries(cleaned):
+    """Entries read member by member from a closed object: a value that
+    cannot be read becomes NULL; a key that cannot be read voids the object."""
+    obj = F.regexp_extract(cleaned, OBJECT_PATTERN, 0)
+    body = F.substring(obj, F.lit(2), F.length(obj) - 2)
+    keys = F.regexp_extract_all(body, F.lit(MEMBER_PATTERN), 1)
+    values = F.regexp_extract_all(body, F.lit(MEMBER_PATTERN), 2)
+    pairs = F.arrays_zip(keys.alias("k"), values.alias("v"))
+    entries = F.transform(pairs, lambda p: F.struct(
+        F.try_element_at(F.from_json(F.concat(F.lit("["), p["k"], F.lit("]")), "array<string>"),
+                         F.lit(1)).alias("key"),
+        F.try_element_at(F.from_json(F.concat(F.lit("["), p["v"], F.lit("]")), "array<variant>"),
+                         F.lit(1)).alias("value")))
+    covered = F.regexp_replace(body, MEMBER_PATTERN, "").rlike(r"^[\s,]*$")
+    readable = F.forall(entries, lambda e: e["key"].isNotNull())
+    return F.when((obj != "") & covered & readable, entries)
+
+
 def parse_object(reply: Column) -> Column:
     """The reply's object as an array of (key, value VARIANT) entries, one per
-    distinct key, a repeated key keeping its last value; NULL if unreadable."""
+    distinct key, a repeated key keeping its last value; NULL if unreadable.
+
+    The object is read whole; when that fails but the object is closed, it is
+    read member by member, so one unreadable value costs only that value."""
     start = F.instr(reply, "{")
     text = F.when(start > 0, reply.substr(start, F.length(reply)))
     cleaned = F.regexp_replace(text, TRAILING_COMMA, "$1")
-    entries = F.map_entries(F.from_json(cleaned, "map<string,variant>"))
-    return F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-        lambda later: later["key"] == e["key"]))
+    whole = F.map_entries(F.from_json(cleaned, "map<string,variant>"))
+    return _dedupe_last(F.coalesce(whole, _member_entries(cleaned)))
 
 
 def parse_error(reply: Column) -> Column:
