@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wanderlog.functions import timecols as tc
 from wanderlog.operators import cards as CA
 from wanderlog.operators import classifier as CL
 from wanderlog.operators import fact as FA
@@ -160,8 +161,12 @@ def domain_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_activity_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over the fact's rows, which are the visits with a URL; the part of day
+    depends only on the visit time, so no timeline is needed here."""
     t = Tables(spark, data_dir)
-    return FA.topic_activity_by_time_of_day(FA.activity_fact(t.raw_history), t.classifications)
+    visits = t.raw_history.where(F.col("url").isNotNull()).select(
+        "id", "url", tc.time_of_day(F.col("datetime")).alias("time_of_day"))
+    return FA.topic_activity_by_time_of_day(visits, t.classifications)
 
 
 def client_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def domain_hourly_activity(fact: DataFrame) -> DataFrame:
 
 def topic_activity_by_time_of_day(fact: DataFrame, classifications: DataFrame,
                                   sites: Mapping[str, str] | None = None) -> DataFrame:
-    """Visits and URLs per site, topic label and part of day.
+    """Visits and URLs per site, topic label and part of day; ``fact`` needs
+    only ``id``, ``url`` and ``time_of_day``.
 
     Labels are exploded on the small labels table (one row per labelled URL)
     and de-duplicated there before the join, so a visit counts once per label.
