@@ -148,10 +148,12 @@ def discover_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
         F.lit(None).cast(LLM_CALLS["entries"].dataType).alias("entries"),
         P.discover_prompt(F.col("domain"), F.col("payload")).alias("prompt"))
     calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
-    failed = RP.failed_batches(calls, "discover").collect()
-    for r in failed:
-        log.warning("discovery batch skipped for %s batch %s: %s", r["domain"], r["batch_id"],
-                    r["reason"])
+    failed = RP.failed_batches(calls, "discover")
+    n_failed = failed.count()
+    if n_failed:
+        sample = [(r["domain"], r["batch_id"], r["reason"]) for r in failed.limit(10).collect()]
+        log.warning("%d discovery batches skipped (unreadable or failed replies), e.g. %s",
+                    n_failed, sample)
     new = checkpointed(RP.discover_topics_from_replies(calls, topics))
     ST.append_topics(new, stores.topics, stage="discovered")
     return new
