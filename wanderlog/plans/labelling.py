@@ -46,16 +46,22 @@ CALL_LOG = T.StructType(LLM_CALLS.fields + [T.StructField("prompt_hash", T.Strin
 
 @dataclass(frozen=True)
 class LabellingStores:
-    """Folders of the topics, classifications, call log and saved models."""
+    """Folders of the topics, classifications, call log, saved models and the
+    record of failed or unreadable batches."""
     topics: str
     classifications: str
     calls: str
     models: str
+    failures: str
 
     @classmethod
     def under(cls, root: str) -> "LabellingStores":
         return cls(f"{root}/topics", f"{root}/classifications", f"{root}/llm_calls",
-                   f"{root}/models")
+                   f"{root}/models", f"{root}/failures")
+
+    def record_failures(self, failed: DataFrame) -> None:
+        """Append failed batches (domain, stage, batch_id, call_id, reason)."""
+        append_rows(failed.withColumn("recorded_at", F.localtimestamp()), self.failures)
 
     def seed(self, topics: DataFrame, classifications: DataFrame, calls: DataFrame) -> None:
         """Start the stores from exported tables (run once per workspace)."""
@@ -148,7 +154,8 @@ def discover_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
         F.lit(None).cast(LLM_CALLS["entries"].dataType).alias("entries"),
         P.discover_prompt(F.col("domain"), F.col("payload")).alias("prompt"))
     calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
-    failed = RP.failed_batches(calls, "discover")
+    failed = checkpointed(RP.failed_batches(calls, "discover"))
+    stores.record_failures(failed)
     n_failed = failed.count()
     if n_failed:
         sample = [(r["domain"], r["batch_id"], r["reason"]) for r in failed.limit(10).collect()]
@@ -230,9 +237,11 @@ def assign_topics(spark: SparkSession, routed: DataFrame, sites: DataFrame,
         prompts = batches.where(F.col("_wave") == wave).drop("_wave")
         calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
         labelled = RP.tag_scrolling(RP.merge_assignments(calls), sites)
+        failed = checkpointed(RP.failed_batches(calls, "assign"))
+        stores.record_failures(failed)
         if retry_failed:
-            failed = RP.failed_batches(calls, "assign").select("domain", "batch_id")
-            labelled = labelled.join(failed, ["domain", "batch_id"], "left_anti")
+            labelled = labelled.join(failed.select("domain", "batch_id"),
+                                     ["domain", "batch_id"], "left_anti")
         stored = stores.read(spark, "classifications")
         fresh = checkpointed(RP.assign_topics_from_replies_rows(labelled, stored))
         ST.append_classifications(fresh, stores.classifications, run_at)
