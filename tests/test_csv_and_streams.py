@@ -1,5 +1,6 @@
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def _stage(df, root, files, order=None):
     return sorted(os.path.join(staging, f) for f in os.listdir(staging) if f.endswith(".parquet"))
 
 
+_LAST_STAMP = [time.time() - 10_000]
+
+
+def _copy_in_order(paths, landing):
+    """Copy files so that each has a later modification time than any copied
+    before: the file source reads arrivals in that order."""
+    for p in paths:
+        target = os.path.join(landing, os.path.basename(p))
+        shutil.copy(p, target)
+        _LAST_STAMP[0] += 1
+        os.utime(target, (_LAST_STAMP[0], _LAST_STAMP[0]))
+
+
 def _arrive(parts, landing, start):
     os.makedirs(landing, exist_ok=True)
     for wave in (parts[:2], parts[2:], parts[:1]):
@@ -45,11 +59,9 @@ def test_stream_sessions_equal_batch_sessions(spark, odd_dir, tmp_path):
     parts = _stage(history, str(tmp_path), 5, "id")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     os.makedirs(landing)
-    for p in parts[:3]:
-        shutil.copy(p, landing)
+    _copy_in_order(parts[:3], landing)
     sessions.start_client_sessions(spark, landing, out, files_per_batch=1).awaitTermination()
-    for p in parts[3:]:
-        shutil.copy(p, landing)
+    _copy_in_order(parts[3:], landing)
     sessions.start_client_sessions(spark, landing, out, files_per_batch=1).awaitTermination()
     got = sorted(map(str, sessions.current_sessions(spark, out).collect()))
     batch = TL.timeline(history.where(F.col("datetime").isNotNull()), by=("client_id",))
@@ -68,8 +80,7 @@ def test_stream_new_urls_equal_unclassified_entries(spark, odd_dir, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     os.makedirs(landing)
     for half in (parts[:2], parts[2:], []):
-        for p in half:
-            shutil.copy(p, landing)
+        _copy_in_order(half, landing)
         new_urls.start_new_url_feed(spark, landing, sites, labels, out,
                                     files_per_batch=1).awaitTermination()
     got = sorted(map(str, new_urls.emitted_entries(spark, out).collect()))
