@@ -60,8 +60,9 @@ class LabellingStores:
                    f"{root}/models", f"{root}/failures")
 
     def record_failures(self, failed: DataFrame) -> None:
-        """Append failed batches (domain, stage, batch_id, call_id, reason)."""
-        append_rows(failed.withColumn("recorded_at", F.localtimestamp()), self.failures)
+        """Append failed batches (domain, stage, batch_id, call_id, reason), if any."""
+        if not failed.isEmpty():
+            append_rows(failed.withColumn("recorded_at", F.localtimestamp()), self.failures)
 
     def seed(self, topics: DataFrame, classifications: DataFrame, calls: DataFrame) -> None:
         """Start the stores from exported tables (run once per workspace)."""
