@@ -131,3 +131,16 @@ def test_result_does_not_depend_on_partitions(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_long_gap_parameter(spark):
+    rows = [(1, BASE), (2, BASE + timedelta(seconds=1199)), (3, BASE + timedelta(seconds=2399)),
+            (4, BASE + timedelta(seconds=3600))]
+    df = spark.createDataFrame(rows, "id bigint, datetime timestamp_ntz")
+    cats = {r.id: r.seconds_since_last_visit_categories
+            for r in TL.gap_category(df, long_gap=1200).collect()}
+    spans = {r.id: r.attention_span for r in TL.attention_span(df, long_gap=1200).collect()}
+    assert (cats[2], cats[3], cats[4]) == ("3 min to 20 min", ">20 min", ">20 min")
+    assert (spans[3], spans[4]) == ("Sustained Engagement", "Session Break")
+    default = {r.id: r.seconds_since_last_visit_categories for r in TL.gap_category(df).collect()}
+    assert default[4] == "3 min to 20 min"
