@@ -29,8 +29,12 @@ def test_gap_quantiles_within_one_percent(spark, data_root):
             assert (est == exact) if exact == 0 else abs(est - exact) <= 0.01 * abs(exact)
 
 
-def test_url_counts_within_five_percent(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+import pytest
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_url_counts_within_five_percent(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     got = {r.domain: r.approx_urls for r in jobs.approx_url_count_per_domain(spark, folder).collect()}
     hist = pd.read_parquet(os.path.join(folder, "raw_history.parquet"), columns=["url", "domain"])
     exact = hist[hist.domain.notna()].groupby("domain").url.nunique()
