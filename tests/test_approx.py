@@ -2,6 +2,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 
 from wanderlog import jobs
 
@@ -12,8 +13,9 @@ def _exact_quantile(values, q):
     return v[k - 1]
 
 
-def test_gap_quantiles_within_one_percent(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_gap_quantiles_within_one_percent(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     got = {r.domain: r for r in jobs.approx_gap_quantiles(spark, folder).collect()}
     gaps = jobs.visit_gaps(spark, folder).toPandas()
     hist = pd.read_parquet(os.path.join(folder, "raw_history.parquet"), columns=["id", "url", "domain"])
@@ -29,9 +31,6 @@ def test_gap_quantiles_within_one_percent(spark, data_root):
             assert (est == exact) if exact == 0 else abs(est - exact) <= 0.01 * abs(exact)
 
 
-import pytest
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_url_counts_within_five_percent(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
