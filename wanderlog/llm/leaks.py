@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wanderlog.llm.word_hashes import scramble, shingles, text_words
+from wanderlog.llm.word_hashes import in_small_batches, scramble, shingles, text_words
 
 SHINGLE_WORDS = 5
 MAX_DISTANCE = 15
@@ -175,7 +175,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8) ->
 
 def _finder(items: Benchmark, least: float):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             words, offsets = text_words(list(batch["text"]), lower=True)
             runs, starts = shingles(words, offsets, SHINGLE_WORDS)
             hits = items.touched(runs)

@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlog.llm.checked_joins import with_few_ranges
-from wanderlog.llm.ranges import RANGES, covered, outside
-from wanderlog.llm.word_hashes import run_hashes, text_words
+from wanderlog.llm.ranges import covered, outside
+from wanderlog.llm.word_hashes import in_small_batches, run_hashes, text_words
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
 ANCHOR_PLACES = np.array([1, 2, 4])
 PACKED = "part int, prints binary, docs binary, places binary"
-FOUND = "doc_id long, places array<int>"
+FOUND = "home int, docs binary, places binary"
 
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # fingerprints, doc_ids and first words
 
@@ -45,13 +45,15 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-    """One row per document with the places of its runs."""
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order]
-    cuts = np.flatnonzero(np.diff(docs)) + 1
-    first = np.concatenate([[0], cuts])[: len(docs)].astype(np.int64)
-    return pd.DataFrame({"doc_id": docs[first], "places": np.split(places, cuts) if len(docs) else []})
+def _homeward(docs: np.ndarray, places: np.ndarray, parts: int) -> pd.DataFrame:
+    """Found runs packed by the part that gathers their document: home, docs and places."""
+    home = docs % parts
+    order = np.argsort(home, kind="stable")
+    docs, places, home = docs[order], places[order], home[order]
+    cuts = np.searchsorted(home, np.arange(parts + 1))
+    return pd.DataFrame(
+        [(k, pack(docs[a:b]), pack(places[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a],
+        columns=["home", "docs", "places"])
 
 
 def _shared(prints: np.ndarray, docs: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -71,26 +73,24 @@ def _shared(prints: np.ndarray, docs: np.ndarray, later_only: bool) -> tuple[np.
 
 
 def _found_in_others(
-    table: DataFrame, runs: Callable[[pd.DataFrame], Runs], later_only: bool
+    table: DataFrame, runs: Callable[[pd.DataFrame], Runs], length: int, later_only: bool
 ) -> DataFrame:
-    """The runs that other documents hold too, as doc_id and places; a document may have several rows.
+    """The word ranges that runs shared with other documents cover: doc_id and ranges.
 
-    `runs` lists a batch's runs. With later_only, a run counts only in documents with a larger
-    doc_id than the first that holds it.
+    `runs` lists a batch's runs of `length` words. With later_only, a run counts only in
+    documents with a larger doc_id than the first that holds it.
     """
     parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             prints, docs, places = runs(batch)
             order = np.lexsort((docs, prints))
             prints, docs, places = prints[order], docs[order], places[order].astype(np.int32)
             shared, new = _shared(prints, docs, later_only)
             # Runs known to be shared need no more search: they pass through some part as they are.
-            told = _by_document(docs[shared], places[shared])
-            yield pd.DataFrame({
-                "part": told["doc_id"] % parts, "prints": b"",
-                "docs": [pack(np.array([d])) for d in told["doc_id"]], "places": [pack(p) for p in told["places"]]})
+            known = _homeward(docs[shared], places[shared], parts).rename(columns={"home": "part"})
+            yield known.assign(prints=b"")[["part", "prints", "docs", "places"]]
             # The others, and one of each shared print so that other batches learn of it, are searched.
             own = ~shared | new
             prints, docs, places = prints[own], docs[own], places[own]
@@ -103,35 +103,31 @@ def _found_in_others(
 
     def meet(part: pd.DataFrame) -> pd.DataFrame:
         told = part["prints"].str.len() == 0
-        known = pd.DataFrame({"doc_id": [unpack(x, "i8")[0] for x in part["docs"][told]],
-                              "places": [unpack(x, "i4") for x in part["places"][told]]})
-        prints, docs, places = (
-            np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for x in part[name][~told])])
-            for name, kind in (("prints", "u8"), ("docs", "i8"), ("places", "i4")))
+        known = part[told].rename(columns={"part": "home"})[["home", "docs", "places"]]
+        prints, docs, places = (_joined(part[name][~told], kind)
+                                for name, kind in (("prints", "u8"), ("docs", "i8"), ("places", "i4")))
         order = np.lexsort((docs, prints))
         prints, docs, places = prints[order], docs[order], places[order]
         shared, _ = _shared(prints, docs, later_only)
-        return pd.concat([known, _by_document(docs[shared], places[shared])])
+        return pd.concat([known, _homeward(docs[shared], places[shared], parts)])
 
-    return table.mapInPandas(deal, PACKED).groupBy("part").applyInPandas(meet, FOUND)
+    def cover(part: pd.DataFrame) -> pd.DataFrame:
+        docs, places = _joined(part["docs"], "i8"), _joined(part["places"], "i4")
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order].astype(np.int64)
+        new = np.ones(len(docs), bool)
+        new[1:] = (docs[1:] != docs[:-1]) | (np.diff(places) > length)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(docs)) - 1
+        return pd.DataFrame({"doc_id": docs[first], "low": places[first], "high": places[last] + length})
 
+    met = table.mapInPandas(deal, PACKED).groupBy("part").applyInPandas(meet, FOUND)
+    return met.groupBy("home").applyInPandas(cover, "doc_id long, low long, high long").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
 
-def _covering(found: DataFrame, length: int) -> DataFrame:
-    """Per document the disjoint ranges that runs of `length` words cover, from all its rows."""
 
-    def cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for places in batch["places"]:
-                starts = np.unique(np.concatenate(list(places)))
-                gaps = np.flatnonzero(np.diff(starts) > length)
-                lows = starts[np.append(0, gaps + 1)]
-                highs = starts[np.append(gaps, len(starts) - 1)] + length
-                rows.append([{"low": int(a), "high": int(b)} for a, b in zip(lows, highs)])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ranges": rows})
-
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places")).mapInPandas(
-        cover, f"doc_id long, ranges {RANGES}")
+def _joined(packed: pd.Series, kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for x in packed)])
 
 
 def _anchors(batch: pd.DataFrame) -> Runs:
@@ -173,10 +169,10 @@ def repeated_ranges(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame
     if window < 2 * ANCHOR_WORDS - 1:
         raise ValueError("window must be at least 13 words")
     texts = docs.select("doc_id", "text")
-    near = _covering(_found_in_others(texts, _anchors, later_only=False), ANCHOR_WORDS)
+    near = _found_in_others(texts, _anchors, ANCHOR_WORDS, later_only=False)
     near = with_few_ranges(near.select(F.col("doc_id").alias("of"), "ranges"))
     hits = texts.join(near, F.col("doc_id") == F.col("of")).select("doc_id", "text", "ranges")
-    return _covering(_found_in_others(hits, _windows(window), later_only=True), window)
+    return _found_in_others(hits, _windows(window), window, later_only=True)
 
 
 def words_of(text: Column) -> Column:

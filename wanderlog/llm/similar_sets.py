@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from wanderlog.llm.checked_joins import select_ids
 from wanderlog.llm.components import connected_components
-from wanderlog.llm.word_hashes import run_hashes, scramble, shingles, text_words
+from wanderlog.llm.word_hashes import in_small_batches, run_hashes, scramble, shingles, text_words
 from wanderlog.session import checkpointed
 
 LISTED = "doc_id long, n_shingles long, set_1 long, set_2 long, subsets array<long>, prefix array<long>"
@@ -102,7 +102,7 @@ def _subset_keys(shingle_set: np.ndarray, like: Similarity) -> np.ndarray:
 def _listing(words: int, like: Similarity):
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             rows = []
             for own in text_sets(list(batch["text"]), words):
                 n = len(own)
@@ -122,7 +122,7 @@ def _listing(words: int, like: Similarity):
 
 def _whole_sets(words: int):
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             rows = []
             for own in text_sets(list(batch["text"]), words):
                 odd = np.bincount((own & np.uint64(DIGEST_BITS - 1)).astype(np.int64), minlength=DIGEST_BITS) & 1

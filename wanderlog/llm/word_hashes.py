@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_CHARS = 4 << 20
 
 _byte = np.arange(256)
 IS_SPACE = (_byte == 32) | ((_byte >= 9) & (_byte <= 13))
@@ -47,6 +49,15 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     return scramble(h + (stops - starts).astype(np.uint64))
 
 
+def in_small_batches(batches: Iterator[pd.DataFrame], text: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of Spark's batches in batches whose texts hold up to BATCH_CHARS characters, or one row."""
+    for batch in batches:
+        part = batch[text].str.len().fillna(0).cumsum().floordiv(BATCH_CHARS).to_numpy()
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for low, high in zip(np.append(0, cuts), np.append(cuts, len(batch))):
+            yield batch[low:high].reset_index(drop=True)
+
+
 def text_words(texts: Sequence[str | None], lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words, text by text, and where each text's words start (one more than texts).
 
