@@ -9,68 +9,110 @@ documents it asks for, and a reader of counts never touches the tokens.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from typing import Any
 
 import numpy as np
 import pandas as pd
+import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+from wanderlog.llm.word_hashes import in_small_batches
+from wanderlog.session import checkpointed
 
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-CACHED_WORDS = 1_000_000
-LONGEST_CACHED_WORD = 64
+KNOWN_WORDS = 300_000  # these stay in a Python worker between tasks
+KNOWN_PIECES = 100_000
+BROADCAST_PARTS = 1_000_000
+STORED = "doc_id long, part int, start long, n_tokens long, tokens array<int>"
+
+# Latin letters and visible ASCII that lower-casing and composition leave single characters.
+PLAIN = "!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u017e"
+
+
+class Remembered(dict):
+    """Results of a function by argument; once `most` are held, others are worked out anew."""
+
+    def __init__(self, function: Callable[[Any], bytes], most: int) -> None:
+        self.function, self.most = function, most
+
+    def __missing__(self, key: Any) -> bytes:
+        value = self.function(key)
+        if len(self) < self.most:
+            self[key] = value
+        return value
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering each word's tokens.
+    """Encodes texts word by word, remembering the tokens of frequent words.
 
-    Holds for tokenizers that never merge across ASCII white space and drop it, which the
-    constructor checks on a sample sentence.
+    This needs a tokenizer that lower-cases, splits words by a pattern and drops white space.
+    Words of plain characters are split by that same pattern and go straight to the
+    tokenizer's model; all others pass through the whole tokenizer. With any other kind of
+    tokenizer, whole texts do.
     """
 
     def __init__(self, definition: bytes) -> None:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        sample = "Two  words,\n(and) <|more|> 3.5\twords"
-        whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
-        self.by_word = whole == [i for w in sample.split() for i in self._ids(w)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        self.model = self.tokenizer.model
+        self.words = Remembered(self._word, KNOWN_WORDS)
+        self.pieces = Remembered(self._piece, KNOWN_PIECES)
+        self.pattern = self._split_pattern(json.loads(definition))
+        if self.pattern:
+            # Words with the first character of a special token are left to the whole tokenizer.
+            first = {re.escape(t.content[0]) for t in self.tokenizer.get_added_tokens_decoder().values()}
+            self.plain = re.compile(f"(?:(?!{'|'.join(sorted(first)) or '(?!)'})[{PLAIN}])+")
+            spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            self.spelling = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x180)}
+
+    @staticmethod
+    def _split_pattern(definition: dict) -> regex.Pattern | None:
+        """The pattern of words' pieces, if the tokenizer is of the kind that needs no context."""
+        steps = (definition.get("normalizer") or {}).get("normalizers", [])
+        splits = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or len(splits) != 2:
+            return None
+        split, spelling = splits
+        fits = (steps[1]["pattern"].get("Regex") == r"\s+" and split["type"] == "Split"
+                and split["behavior"] == "Removed" and split["invert"] and "Regex" in split["pattern"]
+                and spelling["type"] == "ByteLevel" and not spelling["add_prefix_space"]
+                and not spelling["use_regex"] and not definition["model"].get("dropout"))
+        return regex.compile(split["pattern"]["Regex"]) if fits else None
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else piece.translate(self.spelling)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+
+    def _word(self, data: bytes) -> bytes:
+        if data.isalpha():  # ASCII letters only, so one piece
+            return self._piece(data.lower().decode())
+        word = data.decode()
+        if self.plain.fullmatch(word):
+            return b"".join([self.pieces[p] for p in self.pattern.findall(word.lower())])
+        return self._whole(word)
+
+    def encode(self, texts: Sequence[str | None], end_id: int) -> list[np.ndarray]:
         """Token ids of each text, null as empty, followed by the end id."""
         end = np.array([end_id], "<u4").tobytes()
-        if not self.by_word:
-            return [np.array([*self._ids(t or ""), end_id], "<u4") for t in texts]
-        words = [_words(t or "") for t in texts]
-        self._learn(words)
-        known = self.known
-        return [np.frombuffer(b"".join(map(known.__getitem__, w)) + end, "<u4") for w in words]
-
-    def _learn(self, texts: list[list[str]]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = [w for w in set().union(*texts) if w not in self.known]
-        for start in range(0, len(new), 4096):
-            part = new[start : start + 4096]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1))
-            self.known.update({w: ids[a:b].tobytes() for w, a, b in zip(part, cuts, cuts[1:])})
-
-
-SPACES = re.compile("[\x20\x09-\x0d]+")
-
-
-def _words(text: str) -> list[str]:
-    return [w for w in SPACES.split(text) if w]
+        if not self.pattern:
+            return [np.frombuffer(self._whole(t or "") + end, "<i4") for t in texts]
+        known = self.words.__getitem__
+        # Bytes split at ASCII white space only.
+        words = ((t or "").encode("utf-8", "replace").split() for t in texts)
+        return [np.frombuffer(b"".join(map(known, w)) + end, "<i4") for w in words]
 
 
 @cache
@@ -78,60 +120,56 @@ def _encoder(definition: bytes) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int = 1) -> Column:
-    """Token ids of each whole text with the end id appended; null counts as empty."""
-    with open(tokenizer_path, "rb") as f:
-        definition = f.read()
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.view("<i4") for ids in _encoder(definition).encode(list(texts), end_id)])
-
-    return encode(text)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, *, end_id: int = 1) -> None:
     """Write the token ids of documents (doc_id, text) to a new folder in ascending doc_id order.
 
-    Rows with one doc_id keep an order set by their text. A null doc_id comes first.
+    Each text is encoded whole, null as empty, without special tokens, and the end id follows.
+    Rows with one doc_id keep an order set by their text; a null doc_id comes first. `part` is
+    the place of a row's file in the order and `start` the number of tokens before it there.
     """
-    ordered = (
+    with open(tokenizer_path, "rb") as f:
+        definition = f.read()
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, written = TaskContext.get().partitionId(), 0
+        for batch in in_small_batches(batches):
+            tokens = _encoder(definition).encode(list(batch["text"]), end_id)
+            sizes = np.array([len(t) for t in tokens], np.int64)
+            ends = written + np.cumsum(sizes)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "start": ends - sizes,
+                                "n_tokens": sizes, "tokens": tokens})
+            written = int(ends[-1]) if len(ends) else written
+
+    (
         docs.select("doc_id", "text")
         .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", "text")
-    )
-    tokens = ordered.select("doc_id", token_ids(F.col("text"), tokenizer_path, end_id).alias("tokens"))
-    (
-        tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
+        .mapInPandas(encode, STORED)
         .write.option("parquet.writer.version", "v2")
         .option("parquet.enable.dictionary", "false")
         .option("parquet.enable.dictionary#tokens.list.element", "true")
         .option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
-        .option("compression", "zstd")
+        .option("compression", "snappy")
         .parquet(path)
     )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stored documents with `start`, the number of tokens stored before each one.
+    """The stored documents: doc_id, start (tokens of all documents before it), n_tokens, tokens.
 
-    File totals are summed first, so only one row per file is ordered in one task.
+    The totals of the parts are summed first, from two small columns; only one row per part is
+    ordered in one task.
     """
-    stored = spark.read.parquet(path).select(
-        "doc_id", "n_tokens", "tokens",
-        F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"),
-    )
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
-        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))
-    within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored.select(
-        "file", "row", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("row_start"))
-    return (
-        stored.join(starts, ["file", "row"]).join(files, "file")
-        .select("doc_id", (F.col("file_start") + F.col("row_start")).alias("start"), "n_tokens", "tokens")
-    )
+    stored = spark.read.parquet(path)
+    before = Window.orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = checkpointed(
+        stored.groupBy(F.col("part").alias("in_part")).agg(F.sum("n_tokens").alias("n"))
+        .select("in_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start")))
+    if parts.count() <= BROADCAST_PARTS:
+        parts = F.broadcast(parts)
+    return stored.join(parts, F.col("part") == F.col("in_part")).select(
+        "doc_id", (F.col("part_start") + F.col("start")).alias("start"), "n_tokens", "tokens")
 
 
 def ids_crc32(tokens: Column) -> Column:
