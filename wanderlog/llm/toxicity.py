@@ -17,6 +17,7 @@ words, calibrated to a probability by logistic regression.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -133,14 +134,16 @@ def _slices(text: str) -> Iterator[str]:
 
 def _landmarks(texts: list[str], labels: np.ndarray, n: int) -> list[str]:
     """The words whose presence differs most between the two classes of documents."""
-    sets = [set(t.lower().split()) for t in texts]
-    words = pd.Series([w for s in sets for w in s])
-    toxic = np.repeat(labels, [len(s) for s in sets])
-    counts = pd.DataFrame({"w": words, "y": toxic}).groupby("w")["y"].agg(["sum", "count"])
+    toxic, clean = Counter(), Counter()
+    for text, label in zip(texts, labels):
+        (toxic if label else clean).update(set(text.lower().split()))
     share = labels.mean()
-    counts["z"] = (counts["sum"] - share * counts["count"]) / np.sqrt(counts["count"] + 1.0)
-    ranked = counts.reset_index().sort_values(["z", "w"], ascending=[False, True])["w"]
-    return [*ranked.head(n * 3 // 4), *ranked.tail(n - n * 3 // 4)]
+    frequent = {w: (n, n + clean[w]) for w, n in toxic.items() if n > 1} | {
+        w: (toxic[w], toxic[w] + n) for w, n in clean.items() if n > 4}
+    lift = {w: (n - share * total) / np.sqrt(total + 1.0) for w, (n, total) in frequent.items()}
+    ranked = sorted(lift, key=lambda w: (-lift[w], w))
+    few = min(n, len(ranked))
+    return ranked[: few * 3 // 4] + ranked[len(ranked) - (few - few * 3 // 4) :]
 
 
 def _sentences(text: str, words: int = 12) -> list[str]:
@@ -184,7 +187,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float =
 
 
 def fit(
-    texts: list[str], labels: list[int], *, landmarks: int = 192, max_sentences: int = 60_000, seed: int = 7
+    texts: list[str], labels: list[int], *, landmarks: int = 192, max_sentences: int = 30_000, seed: int = 7
 ) -> ToxicityModel:
     """Fit the machine on labelled texts; without both classes, scores are the toxic share."""
     y = np.asarray(labels, float)
@@ -195,7 +198,7 @@ def fit(
         calibration = np.append(np.zeros(width), np.log(share / (1 - share)))
         return ToxicityModel(np.zeros(n_codes), calibration, np.zeros(width), np.ones(width))
 
-    marks = _landmarks(texts, y, landmarks)
+    marks = _landmarks(texts, y, landmarks) or [max(texts, key=len)[:100]]
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for mark in marks:
         symbols = _symbols(mark)
@@ -217,7 +220,7 @@ def fit(
     sentences = [(s, label) for t, label in zip(texts, y) for s in _sentences(t)]
     if len(sentences) > max_sentences:
         sentences = [sentences[i] for i in rng.choice(len(sentences), max_sentences, replace=False)]
-    kernel = np.zeros((len(sentences), len(marks)))
+    kernel = np.zeros((len(sentences), len(marks)), np.float32)
     for row, (sentence, _) in enumerate(sentences):
         symbols = _symbols(sentence)
         for code, weight in _matches(symbols):
@@ -238,7 +241,7 @@ def fit(
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, *, max_rows: int = 8_000, max_chars: int = 20_000
+    docs: DataFrame, labels: DataFrame, *, max_rows: int = 6_000, max_chars: int = 6_000
 ) -> tuple[list[str], list[int]]:
     """Texts and labels to fit on: at most max_rows labelled documents, picked by a hash of doc_id.
 

@@ -15,7 +15,7 @@ import pandas as pd
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 SLICE_BYTES = 1 << 20
-BATCH_CHARS = 4 << 20
+BATCH_CHARS = 2 << 20
 
 _byte = np.arange(256)
 IS_SPACE = (_byte == 32) | ((_byte >= 9) & (_byte <= 13))
