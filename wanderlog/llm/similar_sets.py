@@ -1,7 +1,7 @@
 """Near-copies among texts: all pairs of shingle sets above a Jaccard similarity, as components.
 
 Sets are treated by size. A small set is listed under every subset that a similar set must
-share with it, so two small sets are similar exactly when they meet under one subset. Larger
+share with it, so small sets of two sizes are similar exactly when they meet under one subset. Larger
 sets have too many subsets; they are found by scanning inverted lists of shingles. The
 boundary is the largest size up to which listing a set's subsets costs no more than listing
 its shingles.
@@ -59,7 +59,7 @@ class Similarity:
         return range(-(-self.percent * n // 100), 100 * n // self.percent + 1)
 
     def n_subsets(self, n: int) -> int:
-        return sum(comb(n, c) for c in {self.shared(n, m) for m in self.partners(n)})
+        return sum(comb(n, self.shared(n, m)) for m in self.partners(n) if self.shared(n, m) <= n)
 
     def kept(self, n: int) -> int:
         """Shingles of a set of size n of which any similar set shares at least one."""
@@ -89,13 +89,20 @@ def text_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
 
 def _subset_keys(shingle_set: np.ndarray, like: Similarity) -> np.ndarray:
+    """Keys of a small set's subsets, for each size of small set that it can be similar to.
+
+    A key stands for the two sizes and the subset; it is even if the sizes are equal.
+    """
     n = len(shingle_set)
     keys = []
-    for size in sorted({like.shared(n, m) for m in like.partners(n)}):
-        rows = np.array(list(combinations(range(n), size)))
-        flat = shingle_set[rows].ravel()
-        stops = np.arange(1, len(rows) + 1) * size
-        keys.append(run_hashes(flat, stops - size, stops))
+    for partner in like.partners(n):
+        if 0 < partner <= like.small:
+            size = like.shared(n, partner)
+            subsets = shingle_set[np.array(list(combinations(range(n), size)))]
+            stops = np.arange(1, len(subsets) + 1) * size
+            found = run_hashes(subsets.ravel(), stops - size, stops)
+            sizes = np.uint64(min(n, partner) * 1000 + max(n, partner))
+            keys.append(scramble(found + sizes) << np.uint64(1) | np.uint64(n != partner))
     return _signed(np.concatenate(keys))
 
 
@@ -158,9 +165,16 @@ def similar_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Dat
 
 
 def _small_links(different: DataFrame) -> DataFrame:
-    """Links of small sets that meet under a subset, each with the smallest id there."""
-    subsets = different.where(F.size("subsets") > 0).select("doc_id", F.explode("subsets").alias("subset"))
-    first = subsets.groupBy("subset").agg(F.min("doc_id").alias("other"), F.count("*").alias("n")).where("n > 1")
+    """Links that connect the small sets which meet under a subset, to the smallest id there.
+
+    Where a subset stands for two different sizes, it links sets only if both sizes are there:
+    each set is then similar to all sets of the other size.
+    """
+    subsets = different.where(F.size("subsets") > 0).select("doc_id", "n_shingles", F.explode("subsets").alias("subset"))
+    first = subsets.groupBy("subset").agg(
+        F.min("doc_id").alias("other"), F.count("*").alias("n"),
+        (F.min("n_shingles") < F.max("n_shingles")).alias("two_sizes"),
+    ).where((F.col("n") > 1) & (F.col("two_sizes") | (F.col("subset") % 2 == 0)))
     return subsets.join(first, "subset").where("doc_id != other").select("doc_id", "other").distinct()
 
 
