@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wanderlog.llm.batches import keep_batches_small
 from wanderlog.llm.word_hashes import in_small_batches, scramble, shingles, text_words
 
 SHINGLE_WORDS = 5
@@ -161,6 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8) ->
     the whole text and where the window lies; they are null for a document without a window
     of at least `least`. Upper and lower case A to Z are equal. Null texts hold nothing.
     """
+    keep_batches_small(docs.sparkSession)
     schema = "doc_id long, " + FOUND
     found = None
     for items in _passes(benchmark):

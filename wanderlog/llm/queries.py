@@ -24,6 +24,7 @@ from wanderlog.llm import (
     toxicity,
     url_rules,
 )
+from wanderlog.llm.batches import keep_batches_small
 from wanderlog.session import checkpointed, shared_dir
 
 TOKEN_LIMIT = 4096
@@ -57,6 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the limit of a context."""
+    keep_batches_small(spark)
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wanderlog.llm.batches import keep_batches_small
 from wanderlog.llm.checked_joins import with_few_ranges
 from wanderlog.llm.ranges import covered, outside
 from wanderlog.llm.word_hashes import in_small_batches, run_hashes, text_words
@@ -80,6 +81,7 @@ def _found_in_others(
     `runs` lists a batch's runs of `length` words. With later_only, a run counts only in
     documents with a larger doc_id than the first that holds it.
     """
+    keep_batches_small(table.sparkSession)
     parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -29,12 +29,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wanderlog.llm.batches import keep_batches_small
 from wanderlog.llm.checked_joins import select_ids
 from wanderlog.llm.components import connected_components
 from wanderlog.llm.word_hashes import in_small_batches, run_hashes, scramble, shingles, text_words
 from wanderlog.session import checkpointed
 
-LISTED = "doc_id long, n_shingles long, set_1 long, set_2 long, subsets array<long>, prefix array<long>"
+LISTED = (
+    "doc_id long, n_shingles long, set_1 long, set_2 long, subsets array<long>, prefix array<long>, n_rare long"
+)
 SETS = "doc_id long, n long, shingles array<long>, digest array<long>"
 DIGEST_BITS = 256
 
@@ -67,7 +70,7 @@ class Similarity:
 
     def spare(self, n: int) -> int:
         """Shingles that sets of size n or more share among their smallest fingerprints."""
-        return max(1, (100 - self.percent) * n // 100)
+        return max(1, (100 - self.percent) * n // 200)
 
     def first_prefix(self, n: int) -> int:
         """How many of the smallest fingerprints to list, so that similar sets share `spare`."""
@@ -119,8 +122,8 @@ def _listing(words: int, like: Similarity):
                 subsets = _subset_keys(own, like) if 0 < n <= like.small else none
                 large = like.partners(n)[-1] > like.small if n else False
                 prefix = _signed(own[: like.first_prefix(n)]) if large else none
-                rows.append((n, one, two, subsets, prefix))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_1", "set_2", "subsets", "prefix"])
+                rows.append((n, one, two, subsets, prefix, like.second_prefix(n) if large else 0))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_1", "set_2", "subsets", "prefix", "n_rare"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
@@ -149,6 +152,7 @@ def similar_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Dat
     their sets have a Jaccard similarity of at least percent / 100. Texts without words, and
     nulls, are linked with nothing.
     """
+    keep_batches_small(docs.sparkSession)
     like = Similarity(percent)
     listed = checkpointed(docs.select("doc_id", "text").mapInPandas(_listing(words, like), LISTED))
     sets = listed.where("n_shingles > 0").groupBy("set_1", "set_2").agg(
@@ -188,7 +192,10 @@ def _large_links(docs: DataFrame, different: DataFrame, known: DataFrame, words:
     lists = checkpointed(lists.join(known.select("doc_id", "copies"), "doc_id"))
     middles = lists.groupBy("shingle").agg(F.max_by("doc_id", typical).alias("other"))
     spokes = lists.join(middles, "shingle").where("doc_id != other").select("doc_id", "other").distinct()
-    near = checkpointed(_confirmed(spokes, sets, like))
+    x, y = (sets.select("doc_id", "n", "digest").alias(side) for side in "xy")
+    possible = spokes.join(x, spokes["doc_id"] == F.col("x.doc_id")).join(
+        y, (F.col("other") == F.col("y.doc_id")) & _possible("x", "y", like)).select(spokes["doc_id"], "other")
+    near = checkpointed(_confirmed(possible, sets, like))
 
     parts = lists.select("shingle", "doc_id").join(
         connected_components(near), F.col("doc_id") == F.col("node"), "left"
@@ -197,18 +204,26 @@ def _large_links(docs: DataFrame, different: DataFrame, known: DataFrame, words:
     open_lists = checkpointed(
         parts.join(mixed.select("shingle"), "shingle").join(sets.select("doc_id", "n", "digest"), "doc_id"))
     x, y = open_lists.alias("x"), open_lists.alias("y")
-    n, m = F.col("x.n"), F.col("y.n")
-    shared = F.ceil((n + m) * like.percent / (100 + like.percent))
-    apart = sum((F.bit_count(F.get("x.digest", F.lit(k)).bitwiseXOR(F.get("y.digest", F.lit(k))))
-                 for k in range(DIGEST_BITS // 64)), F.lit(0))
     others = x.join(
         y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.part") != F.col("y.part"))
-        & (F.least(n, m) * 100 >= F.greatest(n, m) * like.percent) & (apart <= n + m - 2 * shared),
+        & (F.col("x.part") != F.col("y.part")) & _possible("x", "y", like),
     ).select(F.col("x.doc_id").alias("doc_id"), F.col("y.doc_id").alias("other")).distinct()
     return near.unionByName(_confirmed(others, sets, like))
 
 
+def _possible(x: str, y: str, like: Similarity) -> Column:
+    """Whether the sizes and digests of two sets allow them to be similar.
+
+    A digest holds, for each of its bits, whether an odd number of shingles falls on it; so two
+    digests differ in no more bits than the sets differ in shingles.
+    """
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    shared = F.ceil((n + m) * like.percent / (100 + like.percent))
+    apart = sum((F.bit_count(F.get(f"{x}.digest", F.lit(k)).bitwiseXOR(F.get(f"{y}.digest", F.lit(k))))
+                 for k in range(DIGEST_BITS // 64)), F.lit(0))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * like.percent) & (apart <= n + m - 2 * shared)
+
+
 def _rare_shingles(different: DataFrame, like: Similarity) -> DataFrame:
     """Inverted lists of the second prefix: shingle, doc_id and n_common.
 
@@ -219,12 +234,8 @@ def _rare_shingles(different: DataFrame, like: Similarity) -> DataFrame:
     repeated = first.join(common, "shingle").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("common"))
 
-    @F.pandas_udf("long")
-    def lists(n: pd.Series) -> pd.Series:
-        return n.map(like.second_prefix)
-
     sizes = different.where(F.size("prefix") > 0).select(
-        F.col("doc_id").alias("of"), F.size("prefix").alias("listed"), lists("n_shingles").alias("wanted"))
+        F.col("doc_id").alias("of"), F.size("prefix").alias("listed"), F.col("n_rare").alias("wanted"))
     rare = repeated.join(sizes, F.col("doc_id") == F.col("of")).withColumn("n_common", F.size("common"))
     # Shingles of one set only are the rarest: they fill their share of the prefix and link nothing.
     left = F.col("wanted") - (F.col("listed") - F.col("n_common"))

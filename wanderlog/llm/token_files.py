@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from wanderlog.llm.batches import keep_batches_small
 from wanderlog.llm.word_hashes import in_small_batches
 from wanderlog.session import checkpointed
 
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_WORDS = 300_000  # these stay in a Python worker between tasks
-KNOWN_PIECES = 100_000
+KNOWN_WORDS = 200_000  # these stay in a Python worker between tasks
+KNOWN_PIECES = 50_000
 BROADCAST_PARTS = 1_000_000
 STORED = "doc_id long, part int, start long, n_tokens long, tokens array<int>"
 
@@ -127,6 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, *, end_id
     Rows with one doc_id keep an order set by their text; a null doc_id comes first. `part` is
     the place of a row's file in the order and `start` the number of tokens before it there.
     """
+    keep_batches_small(docs.sparkSession)
     with open(tokenizer_path, "rb") as f:
         definition = f.read()
 

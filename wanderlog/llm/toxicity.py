@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wanderlog.llm.batches import keep_batches_small
+
 SYMBOLS = 48  # characters are folded into this many classes: white space, a to z, others
 DECAY = 0.5
 PATTERNS = [((1, 2, 3), 1.0), ((1, 2, 4), DECAY), ((1, 3, 4), DECAY), ((2, 3, 4), DECAY)]
@@ -248,6 +250,7 @@ def labelled_sample(
     docs has doc_id and text, labels has doc_id and toxic. Rows without a label or text, and
     texts over max_chars, are not used for fitting. Only the sample reaches Spark's driver.
     """
+    keep_batches_small(docs.sparkSession)
     picked = (
         labels.where("toxic IS NOT NULL")
         .select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("label"))
