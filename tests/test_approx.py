@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from wanderlog import jobs
+from wanderlog.operators.fact import approx_url_count_per_domain
 
 
 def _exact_quantile(values, q):
@@ -42,6 +43,15 @@ def test_url_counts_within_five_percent(spark, data_root, scale):
         assert abs(got[domain] - n) <= 0.05 * n
 
 
+def test_url_count_of_a_large_site_is_an_estimate_within_bounds(spark):
+    visits = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, 'small.example', 'large.example') AS domain",
+        "if(id % 3 = 0, 'u' || id % 30, 'u' || id % 150000) AS url")
+    got = {r.domain: r.approx_urls for r in approx_url_count_per_domain(visits).collect()}
+    assert got["small.example"] == pytest.approx(10, rel=0.05)
+    assert got["large.example"] == pytest.approx(100_000, rel=0.03)
+
+
 def test_revisit_intervals_within_one_percent(spark, data_root):
     folder = os.path.join(data_root, "odd")
     got = {r.domain: r for r in jobs.revisit_intervals(spark, folder).collect()}

@@ -20,6 +20,7 @@ CASES = [
     ('{"u": {"classes": ["A"]', []),
     ('{"u": {"classes": ["A"]}} and {"v": {}}', ["A"]),
     ('{"u": {"classes": ["x"]}, "u": {"classes": ["y", 3]}}', ["y"]),
+    ('{"u": nonsense, "v": {"classes": ["A"]}}', ["None"]),
 ]
 
 

@@ -180,23 +180,15 @@ def client_daily_visits(history: DataFrame) -> DataFrame:
         F.count_distinct("session_id_20_min").alias("n_sessions"))
 
 
-def approx_url_count_per_domain(history: DataFrame, rsd: float = 0.01,
-                                exact_below: int = 10_000) -> DataFrame:
-    """Distinct URLs per site: a HyperLogLog++ estimate (relative standard
-    error ``rsd``), replaced by the exact count for sites estimated under
-    ``exact_below`` URLs.
-
-    On a handful of URLs a sketch can be off by one, which is a large relative
-    error; those sites' distinct URLs are few, so counting them exactly is
-    cheap, and only their visits take part in that second pass.
+def approx_url_count_per_domain(history: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct URLs per site, estimated in one pass by a sketch of 2**lg_k cells.
+
+    Sketches are merged map-side, so a hot site costs no more than any other.
+    With the default size the relative standard error is about 0.6%.
     """
-    sites = history.where(F.col("domain").isNotNull())
-    approx = sites.groupBy("domain").agg(F.approx_count_distinct("url", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select("domain")
-    exact = (sites.join(small, "domain", "left_semi").groupBy("domain")
-             .agg(F.count_distinct("url").alias("_exact")))
-    return approx.join(exact, "domain", "left").select(
-        "domain", F.coalesce("_exact", "_approx").cast("double").alias("approx_urls"))
+    return (history.where(F.col("domain").isNotNull()).groupBy("domain")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).cast("double").alias("approx_urls"))
+            .select("domain", F.coalesce("approx_urls", F.lit(0.0)).alias("approx_urls")))
 
 
 def approx_gap_quantiles(fact: DataFrame, relative_accuracy: float = 0.005,

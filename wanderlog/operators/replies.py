@@ -52,7 +52,7 @@ def chosen_calls(calls: DataFrame, stage: str) -> DataFrame:
 def merge_assignments(calls: DataFrame) -> DataFrame:
     """One row per entry sent in each labelling batch, with its label list:
     the reply's string classes for the URL; ['None'] when its value has no
-    usable classes list; [] when the URL is missing or the reply unusable."""
+    usable classes list; [] when the URL is missing or the reply unusable, ['None'] when its value is."""
     parsed = _parsed(chosen_calls(calls, "assign"))
     labels = F.map_from_entries(F.coalesce(F.col("_obj"), F.array().cast(
         "array<struct<key:string,value:variant>>")))
@@ -61,7 +61,8 @@ def merge_assignments(calls: DataFrame) -> DataFrame:
     rows = rows.where(F.col("_entry").isNotNull())
     value = F.try_element_at(F.col("_labels"), F.col("_entry.url"))
     classes = F.try_variant_get(value, "$.classes", "array<variant>")
-    topics = (F.when(value.isNull(), F.array().cast("array<string>"))
+    answered = F.coalesce(F.map_contains_key(F.col("_labels"), F.col("_entry.url")), F.lit(False))
+    topics = (F.when(~answered, F.array().cast("array<string>"))
               .when(classes.isNull() | (F.size(classes) == 0), F.array(F.lit("None")))
               .otherwise(R.variant_strings(value, "$.classes")))
     return rows.select("domain", "batch_id", F.col("_entry.url").alias("url"),

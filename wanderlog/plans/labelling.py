@@ -300,14 +300,16 @@ def run_topic_labelling(spark: SparkSession, history: DataFrame, sites: DataFram
                         concurrency: int | None = None) -> DataFrame:
     """For every configured site: discover, refine, then classify, each stage
     skipped where its stored output is already sufficient. Refinement failures
-    are logged and leave that site's assignments without a catalog. Returns
-    per site the stored topic and label counts after the run."""
+    are logged and leave that site's URLs pending until it has refined topics,
+    as labels without a catalog would be stored for good. Returns per site the stored topic and label counts after the run."""
     discover_topics(spark, history, sites, stores, llm, seed, concurrency)
     try:
         refine_topics(spark, history, sites, stores, llm)
     except RefinementFailed as e:
         log.error("refinement failed: %s", e)
-    classify_history(spark, history, sites, stores, llm, concurrency=concurrency)
+    refined = stores.read(spark, "topics").where("stage = 'refined'").select("domain").distinct()
+    classify_history(spark, history, sites.join(refined, "domain", "left_semi"), stores, llm,
+                     concurrency=concurrency)
     topics = stores.read(spark, "topics").groupBy("domain").agg(
         F.count(F.when(F.col("stage") == "discovered", 1)).alias("discovered_topics"),
         F.count(F.when(F.col("stage") == "refined", 1)).alias("refined_topics"))
