@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pytest
 
 from wanderlog.functions import logistic
 from wanderlog.operators import classifier as CL
@@ -129,3 +130,25 @@ def test_trained_models_are_stationary_on_stored_labels(spark, small_dir):
         assert norm <= 1e-4 * n, (domain, label, norm, n)
         checked += 1
     assert checked > 10
+
+
+@pytest.mark.parametrize("stopped_at", ["labels", "weights", "complete"])
+def test_a_stopped_save_leaves_nothing_behind(spark, tmp_path, monkeypatch, stopped_at):
+    ex = CL.training_examples(_labels(spark))
+    model = CL.train_topic_classifier(ex)
+    path, append = str(tmp_path / "model"), CL.append_rows
+
+    def stop(df, folder, **options):
+        if folder.endswith(stopped_at):
+            raise KeyboardInterrupt
+        append(df, folder, **options)
+
+    with monkeypatch.context() as m:
+        m.setattr(CL, "append_rows", stop)
+        with pytest.raises(KeyboardInterrupt):
+            CL.save_classifier(model, path)
+    assert CL.load_classifier(spark, path).labels.count() == 0
+    CL.save_classifier(model, path)
+    again = CL.load_classifier(spark, path)
+    assert again.vocab.count() == model.vocab.count()
+    assert again.weights.count() == model.weights.count()

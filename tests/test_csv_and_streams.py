@@ -97,3 +97,11 @@ def test_stream_load_equals_batch_parse(spark, odd_dir, tmp_path):
     got = sorted(map(str, ingest.loaded_visits(spark, out).drop("domain").collect()))
     want = sorted(map(str, HJ.parse_browser_history(exports).collect()))
     assert got == want
+
+
+def test_texts_with_backslashes_are_not_read_as_null(spark, tmp_path):
+    texts = ["\\N", "\\", "\\\\N", "a\\N", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, v string")
+    sinks.write_csv(df, str(tmp_path / "csv"))
+    back = sinks.read_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))

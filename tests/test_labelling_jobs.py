@@ -1,7 +1,9 @@
+import datetime as dt
 import json
 import re
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -63,3 +65,41 @@ def test_discover_then_refine(spark, odd_dir, tmp_path):
     refined = PL.refine_topics(spark, history, sites, stores, fake_model)
     assert {r.topic_name for r in refined.collect()} == {"Broad", "Wide", "Large"}
     assert PL.refine_topics(spark, history, sites, stores, fake_model).count() == 0
+
+
+def failing_model():
+    """A made-up model for the test: fails on batches that hold a URL with a 7."""
+    def answer(prompt):
+        pages = json.loads(prompt.split("PAGES (JSON list of title and url):\n", 1)[1])
+        if any("7" in p["url"] for p in pages):
+            raise TimeoutError("no reply")
+        return json.dumps({p["url"]: {"classes": ["Misc"]} for p in pages})
+    return answer
+
+
+def test_a_run_stopped_before_storing_resumes_with_other_waves_and_visits(spark, tmp_path, monkeypatch):
+    # Visits of a made-up site.
+    visits = [(k, dt.datetime(2026, 1, 1, 0, k), f"Page {k}", f"https://s.example/{k}", "s.example")
+              for k in range(1, 17)]
+    columns = "id long, datetime timestamp_ntz, title string, url string, domain string"
+    history = spark.createDataFrame(visits[1:], columns)
+    sites = spark.createDataFrame(
+        [("s.example", 4, 100, None)],
+        "domain string, classify_batch int, llm_limit int, scrolling_patterns array<string>")
+    stores = PL.LabellingStores.under(str(tmp_path))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(PL.ST, "append_classifications", stop)
+        with pytest.raises(KeyboardInterrupt):
+            PL.classify_history(spark, history, sites, stores, failing_model, wave_batches=2)
+    assert stores.read(spark, "calls").count() == 2
+    more = spark.createDataFrame(visits, columns)
+    run = dict(history=more, sites=sites, stores=stores, llm=fake_model, wave_batches=3)
+    PL.classify_history(spark, **run)
+    labels = stores.read(spark, "classifications").collect()
+    assert sorted(r.url for r in labels) == sorted(v[3] for v in visits)
+    assert all(r.topics == ["Misc"] for r in labels)
+    assert PL.classify_history(spark, **run).count() == 0

@@ -8,6 +8,7 @@ their declared checks, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -532,9 +533,11 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_reload_classifier(spark: SparkSession, data_dir: str,
                                model_dir: str | None = None) -> DataFrame:
     """Train models for sites without a saved one, save them, then predict
-    with the models loaded back from storage in a separate session."""
+    with the models loaded back from storage in a separate session. Each data
+    folder has its own model folder, so a later run reuses the models."""
     t = Tables(spark, data_dir)
-    model_dir = model_dir or shared_dir(spark, "models", uuid.uuid4().hex)
+    model_dir = model_dir or shared_dir(
+        spark, "models", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
     saved = CL.load_classifier(spark, model_dir)
     new = CL.train_missing(CL.training_examples(t.classifications), saved)
     CL.save_classifier(new, model_dir)

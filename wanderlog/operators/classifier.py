@@ -14,6 +14,7 @@ A model is three tables keyed by ``domain``:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ from wanderlog.functions import logistic
 from wanderlog.functions.timecols import epoch_micros
 from wanderlog.operators.ordering import top_k
 from wanderlog.session import checkpointed
-from wanderlog.sources.sinks import read_parquet_table
+from wanderlog.sources.sinks import append_rows, read_parquet_table
 
 MAX_TERMS = 20_000
 MAX_ITER = 1_000
@@ -145,7 +146,7 @@ def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> T
     n = spark.sparkContext.defaultParallelism
     weights = design.repartition(n, "domain", "label").groupBy("domain", "label").applyInPandas(
         lambda pdf: logistic.fit_group(pdf, MAX_ITER), WEIGHT_SCHEMA)
-    return TopicModel(vocab=vocab, labels=kinds, weights=weights)
+    return TopicModel(vocab=vocab, labels=kinds, weights=checkpointed(weights))
 
 
 def predict_topics(model: TopicModel, entries: DataFrame) -> DataFrame:
@@ -180,9 +181,14 @@ def predict_topics(model: TopicModel, entries: DataFrame) -> DataFrame:
 
 def save_classifier(model: TopicModel, path: str) -> None:
     """Persist the model's three tables under ``path``, partitioned by site.
-    Sites already saved keep their files (models are never retrained)."""
+
+    Sites already saved keep their files (models are never retrained). The
+    sites are listed as complete last, under this save's own id, so rows that a
+    stopped save leaves behind are never read."""
+    save = F.lit(uuid.uuid4().hex).alias("save_id")
     for name, df in (("vocab", model.vocab), ("labels", model.labels), ("weights", model.weights)):
-        df.write.mode("append").partitionBy("domain").parquet(f"{path}/{name}")
+        append_rows(df.select("*", save), f"{path}/{name}", partition_by=("domain",))
+    append_rows(model.labels.select("domain", save).distinct(), f"{path}/complete")
 
 
 MODEL_SCHEMAS = {
@@ -197,9 +203,15 @@ MODEL_SCHEMAS = {
 
 
 def load_classifier(spark, path: str) -> TopicModel:
-    """A saved model (empty tables when nothing is saved at ``path``)."""
-    parts = {n: read_parquet_table(spark, f"{path}/{n}", s).select(*s.fieldNames())
-             for n, s in MODEL_SCHEMAS.items()}
+    """The completely saved models (empty tables when nothing is saved at ``path``)."""
+    save_id = T.StructField("save_id", T.StringType())
+    complete = read_parquet_table(
+        spark, f"{path}/complete", T.StructType([T.StructField("domain", T.StringType()), save_id]))
+    saves = complete.groupBy("domain").agg(F.min("save_id").alias("save_id"))
+    parts = {}
+    for name, schema in MODEL_SCHEMAS.items():
+        rows = read_parquet_table(spark, f"{path}/{name}", T.StructType([*schema.fields, save_id]))
+        parts[name] = rows.join(saves, ["domain", "save_id"], "left_semi").select(*schema.fieldNames())
     return TopicModel(**parts)
 
 

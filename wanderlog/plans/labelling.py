@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,7 @@ from wanderlog.functions import prompts as P
 from wanderlog.operators import classifier as CL
 from wanderlog.operators import labelling as LB
 from wanderlog.operators import replies as RP
+from wanderlog.operators.ordering import row_numbers
 from wanderlog.session import checkpointed
 from wanderlog.sources import stores as ST
 from wanderlog.sources.sinks import append_rows, read_parquet_table
@@ -113,25 +114,41 @@ def complete_prompts(prompts: DataFrame, llm: LLMFactory,
     return prompts.mapInPandas(_caller(llm), schema)
 
 
-def call_and_log(prompts: DataFrame, stores: LabellingStores, llm: LLMFactory,
-                 concurrency: int | None = None) -> DataFrame:
-    """Call the model for prompts not yet answered in the call log, append the
-    calls to the log, and return the logged calls of these prompts.
+def _hashed(prompts: DataFrame) -> DataFrame:
+    return prompts.withColumn("prompt_hash", F.sha2(F.col("prompt"), 256))
+
+
+def logged_answers(prompts: DataFrame, stores: LabellingStores) -> DataFrame:
+    """The latest logged call with a reply for each of these prompts, whichever
+    batch it was sent for: prompt_hash, call_id, reply, error, called_at."""
+    wanted = _hashed(prompts).select("prompt_hash").distinct()
+    calls = stores.read(prompts.sparkSession, "calls").where(F.col("reply").isNotNull())
+    latest = F.max_by(F.struct("call_id", "reply", "error", "called_at"),
+                      F.struct("called_at", "call_id"))
+    return checkpointed(calls.join(wanted, "prompt_hash", "left_semi").groupBy("prompt_hash")
+                        .agg(latest.alias("_c")).select("prompt_hash", "_c.*"))
 
-    ``prompts`` has domain, stage, batch_id, entries and prompt.
+
+def call_and_log(prompts: DataFrame, stores: LabellingStores, llm: LLMFactory,
+                 concurrency: int | None = None, answered: DataFrame | None = None) -> DataFrame:
+    """Call the model for prompts without a logged reply, append the calls to
+    the log, and return one call per prompt.
+
+    ``prompts`` has domain, stage, batch_id, entries and prompt. The calls
+    returned carry these values even where the reply was logged for another
+    batch, so a run that resumes with other batches neither repeats nor skips
+    entries. ``answered`` is the prompts' ``logged_answers`` if already at hand.
     """
-    spark = prompts.sparkSession
-    keyed = prompts.withColumn("prompt_hash", F.sha2(F.col("prompt"), 256))
-    answered = stores.read(spark, "calls").where(F.col("reply").isNotNull()) \
-        .select("prompt_hash").distinct()
+    keyed = _hashed(prompts)
+    if answered is None:
+        answered = logged_answers(prompts, stores)
     todo = keyed.join(answered, "prompt_hash", "left_anti")
     done = complete_prompts(todo.select("domain", "stage", "batch_id", "entries", "prompt",
                                         "prompt_hash"), llm, concurrency)
     call_id = F.abs(F.xxhash64("prompt_hash", "called_at", F.monotonically_increasing_id()))
-    append_rows(done.select(call_id.alias("call_id"), *[c for c in CALL_LOG.fieldNames()
-                                                        if c != "call_id"]), stores.calls)
-    wanted = keyed.select("prompt_hash").distinct()
-    return stores.read(spark, "calls").join(wanted, "prompt_hash", "left_semi")
+    made = checkpointed(done.withColumn("call_id", call_id).select(*CALL_LOG.fieldNames()))
+    append_rows(made, stores.calls)
+    return keyed.join(answered, "prompt_hash").select(*CALL_LOG.fieldNames()).unionByName(made)
 
 
 # --- discover and refine ----------------------------------------------------------
@@ -150,11 +167,11 @@ def discover_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
         "domain", "title", "url", F.col("rank").alias("_pos"),
         F.floor((F.col("rank") - 1) / F.col("discovery_batch")).cast("bigint").alias("batch_id"))
     batches = LB.batch_payloads(batched)
-    prompts = batches.select(
+    prompts = checkpointed(batches.select(
         "domain", F.lit("discover").alias("stage"), "batch_id",
         F.lit(None).cast(LLM_CALLS["entries"].dataType).alias("entries"),
-        P.discover_prompt(F.col("domain"), F.col("payload")).alias("prompt"))
-    calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
+        P.discover_prompt(F.col("domain"), F.col("payload")).alias("prompt")))
+    calls = call_and_log(prompts, stores, llm, concurrency)
     failed = checkpointed(RP.failed_batches(calls, "discover"))
     stores.record_failures(failed)
     n_failed = failed.count()
@@ -187,11 +204,11 @@ def refine_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
         "domain", F.to_json(F.transform("_items", lambda x: F.struct(
             x["topic_name"].alias("name"), x["description"].alias("description"))),
             LB.ENTRY_JSON_OPTIONS).alias("catalog"))
-    prompts = catalogs.select(
+    prompts = checkpointed(catalogs.select(
         "domain", F.lit("refine").alias("stage"), F.lit(0).cast("bigint").alias("batch_id"),
         F.lit(None).cast(LLM_CALLS["entries"].dataType).alias("entries"),
-        P.refine_prompt(F.col("domain"), F.col("catalog")).alias("prompt"))
-    calls = checkpointed(call_and_log(prompts, stores, llm))
+        P.refine_prompt(F.col("domain"), F.col("catalog")).alias("prompt")))
+    calls = call_and_log(prompts, stores, llm)
     parsed = RP.latest_refinements(calls, need)
     rows = checkpointed(RP.topic_rows(parsed))
     ST.append_topics(rows, stores.topics, stage="refined")
@@ -203,12 +220,12 @@ def refine_topics(spark: SparkSession, history: DataFrame, sites: DataFrame,
 
 # --- assign and classify -------------------------------------------------------------
 
-def _waves(batches: DataFrame, wave_batches: int) -> DataFrame:
-    """Number batches into waves of ``wave_batches`` (the batch table is small:
-    one row per batch of at most classify_batch URLs within the budget)."""
-    w = Window.orderBy("domain", "batch_id")
-    return batches.withColumn("_wave", F.floor((F.row_number().over(w) - 1) / wave_batches)
-                              .cast("bigint"))
+def _waves(entries: DataFrame, wave_batches: int) -> DataFrame:
+    """Each batch of the entries with its wave of ``wave_batches`` batches."""
+    keys = entries.select("domain", "batch_id").distinct()
+    numbered = row_numbers(keys, [], ["domain", "batch_id"], F.col("domain"), name="_n")
+    wave = F.floor((F.col("_n") - 1) / wave_batches).cast("bigint")
+    return numbered.select("domain", "batch_id", wave.alias("_wave"))
 
 
 def assign_topics(spark: SparkSession, routed: DataFrame, sites: DataFrame,
@@ -225,8 +242,9 @@ def assign_topics(spark: SparkSession, routed: DataFrame, sites: DataFrame,
     run_at = run_at or run_time()
     topics = stores.read(spark, "topics")
     catalogs = LB.topic_catalog(topics).select("domain", "catalog")
-    batches = LB.batch_payloads(routed.where(F.col("route") == "llm"))
-    batches = checkpointed(_waves(batches.join(catalogs, "domain", "left"), wave_batches).select(
+    entries = routed.where(F.col("route") == "llm")
+    batches = LB.batch_payloads(entries).join(_waves(entries, wave_batches), ["domain", "batch_id"])
+    batches = checkpointed(batches.join(catalogs, "domain", "left").select(
         "domain", F.lit("assign").alias("stage"), "batch_id", "entries", "_wave",
         P.assign_prompt(F.col("domain"), F.col("catalog"), F.col("payload")).alias("prompt")
     ))
@@ -234,16 +252,19 @@ def assign_topics(spark: SparkSession, routed: DataFrame, sites: DataFrame,
     n_waves = 0 if last_wave is None else last_wave + 1
     if max_waves is not None:
         n_waves = min(n_waves, max_waves)
+    # No two waves share a URL, so what is stored or answered now stays true for each of them.
+    stored = checkpointed(stores.read(spark, "classifications").select("domain", "url").join(
+        entries.select("domain", "url"), ["domain", "url"], "left_semi"))
+    answered = logged_answers(batches, stores)
     for wave in range(n_waves):
         prompts = batches.where(F.col("_wave") == wave).drop("_wave")
-        calls = checkpointed(call_and_log(prompts, stores, llm, concurrency))
+        calls = call_and_log(prompts, stores, llm, concurrency, answered)
         labelled = RP.tag_scrolling(RP.merge_assignments(calls), sites)
         failed = checkpointed(RP.failed_batches(calls, "assign"))
         stores.record_failures(failed)
         if retry_failed:
             labelled = labelled.join(failed.select("domain", "batch_id"),
                                      ["domain", "batch_id"], "left_anti")
-        stored = stores.read(spark, "classifications")
         fresh = checkpointed(RP.assign_topics_from_replies_rows(labelled, stored))
         ST.append_classifications(fresh, stores.classifications, run_at)
     return n_waves
@@ -301,7 +322,8 @@ def run_topic_labelling(spark: SparkSession, history: DataFrame, sites: DataFram
     """For every configured site: discover, refine, then classify, each stage
     skipped where its stored output is already sufficient. Refinement failures
     are logged and leave that site's URLs pending until it has refined topics,
-    as labels without a catalog would be stored for good. Returns per site the stored topic and label counts after the run."""
+    as labels without a catalog would be stored for good. Returns per site the
+    stored topic and label counts after the run."""
     discover_topics(spark, history, sites, stores, llm, seed, concurrency)
     try:
         refine_topics(spark, history, sites, stores, llm)

@@ -26,13 +26,22 @@ _CSV_READ = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path`` with ``df``: a header, no index column,
-    '' kept apart from NULL, quotes, commas, newlines and spaces preserved."""
+    '' kept apart from NULL, quotes, commas, newlines and spaces preserved. A
+    text that starts with a backslash gets one more, so none looks like NULL."""
+    df = df.select(*[
+        F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), F.col(f.name)))
+        .otherwise(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name)
+        for f in df.schema])
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with an explicit schema."""
-    return spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    df = spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name).startswith("\\"), F.substring(F.col(f.name), F.lit(2), F.length(f.name)))
+        .otherwise(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name)
+        for f in schema])
 
 
 def string_schema(columns: list[str]) -> T.StructType:
