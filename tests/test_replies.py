@@ -97,3 +97,11 @@ def test_topic_catalog_styles(spark):
     assert js.n_topics == 2
     assert js.catalog == '[{"name":"A","description":"first"},{"name":"B","description":null}]'
     assert LB.topic_catalog(topics, "numbered").first().catalog == "1. A\n   first\n\n2. B\n   "
+
+
+def test_deep_values_survive_beside_an_unreadable_one(spark):
+    deep = "[" * 50 + '"x, }"' + "]" * 50
+    reply = '{"a": 1, "bad": oops, "d": %s, "e": {"k": 1, "k": 2}} and more' % deep
+    calls = spark.createDataFrame([(1, reply, None)], "call_id long, reply string, error string")
+    got = {r.key: r.value for r in RP.extract_json_objects(calls).collect()}
+    assert got == {"a": "1", "bad": None, "d": deep, "e": '{"k":2}'}

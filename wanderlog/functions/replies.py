@@ -18,24 +18,11 @@ from pyspark.sql import functions as F
 # closing bracket (dropped).
 TRAILING_COMMA = r"""("(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')|,(?=\s*[}\]])"""
 
-# Members of an object, for replies whose object as a whole cannot be read:
-# strings (either quote), other characters, and brackets balanced to a fixed
-# depth. Quantifiers are possessive, so an unclosed object fails fast.
+# Pieces of an object, for replies whose object as a whole cannot be read:
+# strings (either quote), single brackets, commas and quotes, and other text.
 _STR = r""""(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'"""
-_PLAIN = r"""[^{}\[\]"']"""
-
-
-def _balanced(depth: int) -> str:
-    inner = rf"(?:{_STR}|{_PLAIN})"
-    for _ in range(depth):
-        inner = rf"(?:{_STR}|{_PLAIN}|\{{{inner}*+\}}|\[{inner}*+\])"
-    return inner
-
-
-_NESTED = _balanced(4)
-OBJECT_PATTERN = rf"(?s)^\{{(?:{_NESTED})*+\}}"
-_VALUE = rf"""(?:{_STR}|[^,{{}}\[\]"']|\{{{_NESTED}*+\}}|\[{_NESTED}*+\])++"""
-MEMBER_PATTERN = rf"""(?s)({_STR}|[^\s:,{{}}\[\]"']++)\s*+:\s*+({_VALUE})"""
+TOKEN_PATTERN = rf"""(?s){_STR}|[{{}}\[\],"']|[^{{}}\[\],"']++"""
+MEMBER_PATTERN = rf"""(?s)^\s*+({_STR}|[^\s:"']++)\s*+:\s*+(.++)$"""
 
 NO_OBJECT = "no JSON object in reply"
 UNREADABLE = "unreadable JSON object"
@@ -48,22 +35,41 @@ def _dedupe_last(entries):
         lambda later: later["key"] == e["key"]))
 
 
+def _members(text):
+    """The texts between the commas of the object that ``text`` starts with,
+    nested objects and lists kept whole at any depth; NULL if it is not closed."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("member"),
+                     F.array().cast("array<string>").alias("members"), F.lit(False).alias("over"))
+
+    def step(state, token):
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        closed = depth == 0
+        ends = closed | ((token == ",") & (depth == 1))
+        opens = state["depth"] == 0
+        return F.when(state["over"], state).otherwise(F.struct(
+            depth.alias("depth"),
+            F.when(opens | ends, F.lit("")).otherwise(F.concat(state["member"], token)).alias("member"),
+            F.when(ends, F.array_append(state["members"], state["member"]))
+            .otherwise(state["members"]).alias("members"),
+            # A quote that nothing closes ends the reading, with no closed object.
+            (closed | token.isin('"', "'")).alias("over")))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), start, step,
+                       lambda state: F.when(state["over"] & (state["depth"] == 0), state["members"]))
+
+
 def _member_entries(cleaned):
     """Entries read member by member from a closed object: a value that
     cannot be read becomes NULL; a key that cannot be read voids the object."""
-    obj = F.regexp_extract(cleaned, OBJECT_PATTERN, 0)
-    body = F.substring(obj, F.lit(2), F.length(obj) - 2)
-    keys = F.regexp_extract_all(body, F.lit(MEMBER_PATTERN), 1)
-    values = F.regexp_extract_all(body, F.lit(MEMBER_PATTERN), 2)
-    pairs = F.arrays_zip(keys.alias("k"), values.alias("v"))
-    entries = F.transform(pairs, lambda p: F.struct(
-        F.try_element_at(F.from_json(F.concat(F.lit("["), p["k"], F.lit("]")), "array<string>"),
-                         F.lit(1)).alias("key"),
-        F.try_element_at(F.from_json(F.concat(F.lit("["), p["v"], F.lit("]")), "array<variant>"),
-                         F.lit(1)).alias("value")))
-    covered = F.regexp_replace(body, MEMBER_PATTERN, "").rlike(r"^[\s,]*$")
-    readable = F.forall(entries, lambda e: e["key"].isNotNull())
-    return F.when((obj != "") & covered & readable, entries)
+    members = F.filter(_members(cleaned), lambda m: m.rlike(r"\S"))
+    entries = F.transform(members, lambda m: F.struct(
+        F.try_element_at(F.from_json(F.concat(
+            F.lit("["), F.regexp_extract(m, MEMBER_PATTERN, 1), F.lit("]")), "array<string>"),
+            F.lit(1)).alias("key"),
+        F.try_element_at(F.from_json(F.concat(
+            F.lit("["), F.regexp_extract(m, MEMBER_PATTERN, 2), F.lit("]")), "array<variant>"),
+            F.lit(1)).alias("value")))
+    return F.when(F.forall(entries, lambda e: e["key"].isNotNull()), entries)
 
 
 def parse_object(reply: Column) -> Column:

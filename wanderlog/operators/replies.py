@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from wanderlog.functions import replies as R
 from wanderlog.operators.labelling import domains_needing_topics
+from wanderlog.session import keep_last_of_repeated_keys
 
 SCROLLING = "Scrolling"
 
 
 def _parsed(calls: DataFrame) -> DataFrame:
     """Adds ``_obj`` (deduplicated entries or NULL) and ``parse_error``."""
+    keep_last_of_repeated_keys(calls.sparkSession)
     with_obj = calls.withColumn("_obj", R.parse_object(F.col("reply")))
     error = (F.when(F.col("reply").isNull(), F.coalesce(F.col("error"), F.lit("call failed")))
              .when(F.instr(F.col("reply"), "{") == 0, F.lit(R.NO_OBJECT))
@@ -52,7 +54,7 @@ def chosen_calls(calls: DataFrame, stage: str) -> DataFrame:
 def merge_assignments(calls: DataFrame) -> DataFrame:
     """One row per entry sent in each labelling batch, with its label list:
     the reply's string classes for the URL; ['None'] when its value has no
-    usable classes list; [] when the URL is missing or the reply unusable, ['None'] when its value is."""
+    usable classes list; [] when the URL is missing or the reply unusable."""
     parsed = _parsed(chosen_calls(calls, "assign"))
     labels = F.map_from_entries(F.coalesce(F.col("_obj"), F.array().cast(
         "array<struct<key:string,value:variant>>")))

@@ -53,6 +53,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects read as VARIANT repeat a key; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpointed(df):
     """``df`` materialised in the shared checkpoint folder, its lineage cut.
 
