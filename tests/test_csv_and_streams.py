@@ -102,6 +102,6 @@ def test_stream_load_equals_batch_parse(spark, odd_dir, tmp_path):
 def test_texts_with_backslashes_are_not_read_as_null(spark, tmp_path):
     texts = ["\\N", "\\", "\\\\N", "a\\N", "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "k int, v string")
-    sinks.write_csv(df, str(tmp_path / "csv"))
-    back = sinks.read_csv(spark, str(tmp_path / "csv"), df.schema)
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), df.schema)
     assert dict(map(tuple, back.collect())) == dict(enumerate(texts))

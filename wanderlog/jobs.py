@@ -549,7 +549,9 @@ def save_and_reload_classifier(spark: SparkSession, data_dir: str,
 
 def session_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return FA.session_topic_mix(FA.activity_fact(t.raw_history), t.classifications)
+    visits = TL.timeline(t.raw_history, keep=("url",), thresholds=(20,)).select(
+        F.col("session_id_20_min").alias("session_id"), "url")
+    return FA.session_topic_mix(visits, t.classifications)
 
 
 def revisit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,11 +224,12 @@ def approx_gap_quantiles(fact: DataFrame, relative_accuracy: float = 0.005,
     return hist.groupBy("domain").agg(F.max("_total").alias("n_gaps"), *picks)
 
 
-def session_topic_mix(fact: DataFrame, classifications: DataFrame,
+def session_topic_mix(visits: DataFrame, classifications: DataFrame,
                       sites: Mapping[str, str] | None = None) -> DataFrame:
     """Per 20-minute session, site and topic label: how many of the session's
-    visits carry the label, and their share of the session's visits.
+    visits carry the label, and their share of all the session's visits.
 
+    ``visits`` has session_id and url, with a row for each visit without a URL too.
     Labels are the latest of each (site, url), exploded on the small labels
     table and de-duplicated per URL before joining the visits by URL.
     """
@@ -236,8 +237,8 @@ def session_topic_mix(fact: DataFrame, classifications: DataFrame,
     latest = latest_labels(classifications.where(F.col("domain").isin(list(sites))))
     labels = latest.select(F.col("domain").alias("site"), "url",
                            F.explode(F.array_distinct("topics")).alias("topic"))
-    sizes = fact.groupBy("session_id").agg(F.count(F.lit(1)).alias("n_visits"))
-    hits = (fact.select("session_id", "url").join(labels, "url")
+    sizes = visits.groupBy("session_id").agg(F.count(F.lit(1)).alias("n_visits"))
+    hits = (visits.select("session_id", "url").join(labels, "url")
             .groupBy("session_id", "site", "topic").agg(F.count(F.lit(1)).alias("n_labelled")))
     return hits.join(sizes, "session_id").select(
         "session_id", "site", "topic", "n_labelled", "n_visits",

@@ -5,8 +5,7 @@
                    'search.quillo.test', 'jeuxmonde.example', 'news.pressline.example.net',
                    'shop.marchelo.test')
 ), sizes AS (
-  SELECT session_id_20_min AS session_id, count(*) AS n_visits FROM timeline
-  WHERE url IS NOT NULL GROUP BY 1
+  SELECT session_id_20_min AS session_id, count(*) AS n_visits FROM timeline GROUP BY 1
 ), hits AS (
   SELECT t.session_id_20_min AS session_id, lab.site, lab.topic, count(*) AS n_labelled
   FROM timeline t JOIN lab ON lab.url = t.url GROUP BY ALL
