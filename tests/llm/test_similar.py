@@ -118,6 +118,19 @@ def test_vector_groups_equal_all_pairs(spark, odd_dir):
     assert found == {i: (degree[i], of[i], of[i] == i) for i in degree}
 
 
+def test_links_between_groups_larger_than_any_list(spark):
+    pick = np.random.default_rng(4)
+    first, second, *_ = np.linalg.qr(pick.standard_normal((512, 2)))[0].T
+    centres = np.repeat([first, 0.97 * first + np.sqrt(1 - 0.97**2) * second], 80, axis=0)
+    close = centres + pick.standard_normal(centres.shape) * 0.1 / np.sqrt(512)
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(close)]
+    close /= np.linalg.norm(close, axis=1, keepdims=True)
+    degree = (close @ close.T >= 0.93).sum(axis=1) - 1
+    assert degree.min() > 80
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (n, 0) for i, n in enumerate(degree)}
+
+
 def test_vectors_of_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert similar_vectors(table).count() == 0

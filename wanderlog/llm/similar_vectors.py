@@ -2,14 +2,16 @@
 
 Every vector starts with the nearest vectors of a few random orderings. Then, round by
 round, vectors that list a common neighbour are compared with each other: neighbours of
-neighbours are likely neighbours (NN-descent). A sample of vectors is compared with all
-others to measure how many true links the graph reaches; below the wanted recall, the lists
-are doubled and more rounds follow.
-
-A list that is full of near-copies says nothing about the copies beyond it. So in the end
-the lists are widened to the whole group that a vector belongs to: the groups are compared
-in blocks that return counts, which makes the number of links within a group exact without
-writing its pairs down.
+neighbours are likely neighbours (NN-descent). Linked vectors then form groups.
+
+A list that is full of near-copies says nothing about the copies beyond it. So the search is
+repeated with lists that hold only vectors outside a vector's own group, and groups with a
+link between them are merged, until a search finds no such link. Then a sample of vectors is
+compared with all others to measure how many true links lie within the groups; below the
+wanted recall, the search goes on with new orderings.
+
+In the end the groups are compared in blocks that return counts, which makes the number of
+links within a group exact without writing its pairs down.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ ORDERINGS = 4
 ROUNDS = 2
 AUDITED = 512
 RECALL = 0.98
+MOST_FRUITLESS = 8  # searches in a row without a new link, while the recall is too low
 BLOCK = 256
 GROUP_BLOCK = 1024
 FOUND = "node long, other long, cosine double"
@@ -47,14 +50,18 @@ def units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest(ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The k most similar vectors of the same label for each vector of a block: node, other, cosine."""
+def _nearest(
+    ids: np.ndarray, labels: np.ndarray, groups: np.ndarray, rows: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The k most similar vectors of the same label and another group for each vector of a block.
+
+    Returns node, other and cosine.
+    """
     k = min(k, len(ids) - 1)
     if k < 1:
         return ids[:0], ids[:0], np.zeros(0)
     cosine = rows @ rows.T
-    cosine[labels[:, None] != labels[None, :]] = -2
-    np.fill_diagonal(cosine, -2)
+    cosine[(labels[:, None] != labels[None, :]) | (groups[:, None] == groups[None, :])] = -2
     best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
     near = np.take_along_axis(cosine, best, axis=1).ravel()
     fits = near > -2
@@ -63,8 +70,9 @@ def _nearest(ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, k: int) -> t
 
 def _compare(batch: pd.DataFrame, cuts: np.ndarray, k: int) -> pd.DataFrame:
     """Neighbours within each block of a batch; block i holds the rows from cuts[i] to cuts[i + 1]."""
-    ids, labels, rows = batch["node"].to_numpy(), batch["label"].to_numpy(), units(batch["embedding"])
-    found = [_nearest(ids[a:b], labels[a:b], rows[a:b], k) for a, b in zip(cuts, cuts[1:])]
+    ids, labels, groups = (batch[name].to_numpy() for name in ("node", "label", "component"))
+    rows = units(batch["embedding"])
+    found = [_nearest(ids[a:b], labels[a:b], groups[a:b], rows[a:b], k) for a, b in zip(cuts, cuts[1:])]
     return pd.DataFrame({name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("node", "other", "cosine"))})
 
 
@@ -86,7 +94,7 @@ def _in_order(vectors: DataFrame, seed: int, k: int) -> DataFrame:
 
     coded = vectors.withColumn("code", code("embedding"))
     return (coded.repartitionByRange("label", "code", "node").sortWithinPartitions("label", "code", "node")
-            .select("node", "label", "embedding").mapInPandas(compare, FOUND))
+            .select("node", "label", "component", "embedding").mapInPandas(compare, FOUND))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -111,10 +119,52 @@ def _refine(vectors: DataFrame, graph: DataFrame, turn: int, k: int) -> DataFram
                 yield _compare(batch, np.concatenate([[0], changes, [len(batch)]]), max(3, k // 3))
 
     found = (blocks.join(vectors, "node").repartition("hub", "part").sortWithinPartitions("hub", "part")
-             .select("hub", "part", "node", "label", "embedding").mapInPandas(compare, FOUND))
+             .select("hub", "part", "node", "label", "component", "embedding").mapInPandas(compare, FOUND))
     return _best(found.unionByName(graph.select("node", F.inline("near")).select("node", "other", "cosine")), k)
 
 
+def _between(graph: DataFrame, groups: DataFrame) -> DataFrame:
+    """The graph's pairs whose ends lie in two groups: node, other, cosine, group_a and group_b."""
+    of = groups.select("node", F.col("component").alias("group_a"))
+    to = groups.select(F.col("node").alias("other"), F.col("component").alias("group_b"))
+    pairs = graph.select("node", F.inline("near")).join(of, "node").join(to, "other")
+    return pairs.where("group_a <> group_b").select("node", "other", "cosine", "group_a", "group_b")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after merging those that the links (group_a, group_b) connect."""
+    into = connected_components(links).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    return checkpointed(groups.join(into, F.col("component") == F.col("old"), "left").select(
+        "node", F.coalesce("new", "component").alias("component")))
+
+
+def _groups(vectors: DataFrame, least: float, k: int) -> DataFrame:
+    """Each vector's group, named by its smallest node: node and component."""
+    groups = checkpointed(vectors.select("node", F.col("node").alias("component")))
+    graph, search, fruitless = None, 0, 0
+    while True:
+        placed = vectors.join(groups, "node")
+        starts = _in_order(placed, ORDERINGS * search, k)
+        for seed in range(1, ORDERINGS):
+            starts = starts.unionByName(_in_order(placed, ORDERINGS * search + seed, k))
+        if graph is not None:
+            starts = starts.unionByName(_between(graph, groups).select("node", "other", "cosine"))
+        graph = checkpointed(_best(starts, k))
+        for turn in range(ROUNDS):
+            graph = checkpointed(_refine(placed, graph, ROUNDS * search + turn, k))
+        search += 1
+        links = checkpointed(_between(graph, groups).where(F.col("cosine") >= least).select("group_a", "group_b"))
+        if not links.isEmpty():
+            groups, fruitless = _merged(groups, links), 0
+            continue
+        recall = _audit(vectors, groups, least)
+        if recall >= RECALL:
+            return groups
+        fruitless += 1
+        if fruitless == MOST_FRUITLESS:
+            raise RuntimeError(f"{search} searches reach {recall:.3f} of the links between vectors, not {RECALL}")
+
+
 def _audit(vectors: DataFrame, groups: DataFrame, least: float) -> float:
     """Share of the true links of a sample of vectors whose two ends lie in one group."""
     sample = vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toPandas()
@@ -141,7 +191,8 @@ def _audit(vectors: DataFrame, groups: DataFrame, least: float) -> float:
 
 def _links_within(groups: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     """Exact number of links of each member of a group, counting each vector's copies."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("parts"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size")).where("size > 1").select(
+        "component", F.ceil(F.col("size") / GROUP_BLOCK).cast("int").alias("parts"))
     members = groups.join(sizes, "component").join(vectors, "node").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     meetings = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
@@ -172,31 +223,12 @@ def similar_vectors(table: DataFrame, *, least: float = 0.93, neighbours: int =
     fit = table.where(usable(F.col("embedding"), F.col("label")))
     copies = fit.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     vectors = checkpointed(copies.select("node", "label", "embedding", "copies"))
-    plain = vectors.drop("copies")
-
-    graph, k, turn = None, neighbours, 0
-    for attempt in range(3):
-        starts = [_in_order(plain, 100 * attempt + seed, k) for seed in range(ORDERINGS)]
-        if graph is not None:
-            starts.append(graph.select("node", F.inline("near")).select("node", "other", "cosine"))
-        found = starts[0]
-        for more in starts[1:]:
-            found = found.unionByName(more)
-        graph = checkpointed(_best(found, k))
-        for _ in range(ROUNDS):
-            turn += 1
-            graph = checkpointed(_refine(plain, graph, turn, k))
-        links = graph.select("node", F.inline("near")).where(F.col("cosine") >= least).select("node", "other")
-        groups = checkpointed(connected_components(links))
-        if _audit(plain, groups, least) >= RECALL:
-            break
-        k *= 2
-
+    groups = _groups(vectors.drop("copies"), least, neighbours)
     counts = _links_within(groups, vectors.drop("label"), least)
-    known = vectors.join(groups, "node", "left").join(counts, "node", "left").select(
+    known = vectors.join(groups, "node").join(counts, "node", "left").select(
         F.col("label").alias("of_label"), F.col("embedding").alias("of_embedding"), "node", "copies",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"))
+        F.col("component").alias("component_id"))
     linked = fit.join(known, (F.col("label") == F.col("of_label")) & (F.col("embedding") == F.col("of_embedding")))
     alone = table.where(~usable(F.col("embedding"), F.col("label"))).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
