@@ -10,7 +10,7 @@ import pytest
 
 from wanderlog.llm.components import connected_components
 from wanderlog.llm.similar_sets import Similarity, first_of_similar, similar_groups
-from wanderlog.llm.similar_vectors import similar_vectors
+from wanderlog.llm.similar_vectors import RECALL, _audit, similar_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -131,6 +131,19 @@ def test_links_between_groups_larger_than_any_list(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (n, 0) for i, n in enumerate(degree)}
 
 
+def test_large_group_does_not_hide_missed_pairs(spark):
+    pick = np.random.default_rng(6)
+    centres = np.concatenate([np.repeat(pick.standard_normal((1, 64)), 200, axis=0),
+                              np.repeat(pick.standard_normal((20, 64)), 2, axis=0)])
+    close = centres + 0.05 * pick.standard_normal(centres.shape)
+    vectors = spark.createDataFrame([(i, 1, [float(x) for x in v]) for i, v in enumerate(close)],
+                                    "node long, label int, embedding array<double>")
+    missed = spark.createDataFrame([(i, 0 if i < 200 else i) for i in range(240)], "node long, component long")
+    assert _audit(vectors, missed, 0.93) == {"large groups": 1, "other vectors": 0}
+    found = spark.createDataFrame([(i, 0 if i < 200 else i // 2 * 2) for i in range(240)], "node long, component long")
+    assert min(_audit(vectors, found, 0.93).values()) >= RECALL
+
+
 def test_vectors_of_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert similar_vectors(table).count() == 0

@@ -6,9 +6,11 @@ neighbours are likely neighbours (NN-descent). Linked vectors then form groups.
 
 A list that is full of near-copies says nothing about the copies beyond it. So the search is
 repeated with lists that hold only vectors outside a vector's own group, and groups with a
-link between them are merged, until a search finds no such link. Then a sample of vectors is
-compared with all others to measure how many true links lie within the groups; below the
-wanted recall, the search goes on with new orderings.
+link between them are merged, until a search finds no such link. Then samples of vectors are
+compared with all others to measure which share of a vector's true links lies within its
+group. Vectors of large groups are sampled apart from all others, as they have most links and
+would hide what small groups miss. While either recall is below the wanted one, the search
+goes on with new orderings.
 
 In the end the groups are compared in blocks that return counts, which makes the number of
 links within a group exact without writing its pairs down.
@@ -29,7 +31,8 @@ from wanderlog.session import checkpointed
 NEIGHBOURS = 12
 ORDERINGS = 4
 ROUNDS = 2
-AUDITED = 512
+AUDITED = 2048  # vectors of large groups, and as many others
+LARGE_GROUP = 32
 RECALL = 0.98
 MOST_FRUITLESS = 8  # searches in a row without a new link, while the recall is too low
 BLOCK = 256
@@ -157,36 +160,49 @@ def _groups(vectors: DataFrame, least: float, k: int) -> DataFrame:
         if not links.isEmpty():
             groups, fruitless = _merged(groups, links), 0
             continue
-        recall = _audit(vectors, groups, least)
-        if recall >= RECALL:
+        recall = _audit(vectors, groups, least, search)
+        if min(recall.values()) >= RECALL:
             return groups
         fruitless += 1
         if fruitless == MOST_FRUITLESS:
-            raise RuntimeError(f"{search} searches reach {recall:.3f} of the links between vectors, not {RECALL}")
+            raise RuntimeError(f"share of links found in {search} searches: {recall}; wanted: {RECALL}")
 
 
-def _audit(vectors: DataFrame, groups: DataFrame, least: float) -> float:
-    """Share of the true links of a sample of vectors whose two ends lie in one group."""
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toPandas()
+def _audit(vectors: DataFrame, groups: DataFrame, least: float, search: int = 0) -> dict[str, float]:
+    """Mean share of a vector's true links that lie within its group, for large groups and the others.
+
+    Only vectors with a true link count; without any, the share is 1. Each search has its own samples.
+    """
+    sizes = groups.groupBy("component").agg((F.count("*") >= LARGE_GROUP).alias("large"))
+    placed = vectors.join(groups, "node")
+    sized = placed.join(sizes, "component")
+    order = F.xxhash64("node", F.lit(search))
+    sample = pd.concat([sized.where(kind).orderBy(order, "node").limit(AUDITED).toPandas()
+                        for kind in (F.col("large"), ~F.col("large"))], ignore_index=True)
     if sample.empty:
-        return 1.0
-    ids, labels, rows = sample["node"].to_numpy(), sample["label"].to_numpy(), units(sample["embedding"])
+        return {"large groups": 1.0, "other vectors": 1.0}
+    ids, labels, own = (sample[name].to_numpy() for name in ("node", "label", "component"))
+    rows = units(sample["embedding"])
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        true, met = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
-            if len(batch):
-                cosine = rows @ units(batch["embedding"]).T
-                same = labels[:, None] == batch["label"].to_numpy()[None, :]
-                own = ids[:, None] == batch["node"].to_numpy()[None, :]
-                a, b = np.nonzero((cosine >= least) & same & ~own)
-                yield pd.DataFrame({"a": ids[a], "b": batch["node"].to_numpy()[b]})
-
-    true = vectors.mapInPandas(links, "a long, b long")
-    of = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    to = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    met = F.avg(F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)).cast("double"))
-    recall = true.join(of, "a", "left").join(to, "b", "left").agg(met).first()[0]
-    return 1.0 if recall is None else recall
+            for low in range(0, len(batch), GROUP_BLOCK):
+                part = batch[low : low + GROUP_BLOCK]
+                linked = rows @ units(part["embedding"]).T >= least
+                linked &= labels[:, None] == part["label"].to_numpy()
+                linked &= ids[:, None] != part["node"].to_numpy()
+                true += linked.sum(axis=1)
+                met += (linked & (own[:, None] == part["component"].to_numpy())).sum(axis=1)
+        seen = np.flatnonzero(true)
+        yield pd.DataFrame({"at": seen, "true": true[seen], "met": met[seen]})
+
+    counts = (placed.mapInPandas(links, "at long, true long, met long")
+              .groupBy("at").agg(F.sum("true").alias("true"), F.sum("met").alias("met")).toPandas())
+    share = (counts["met"] / counts["true"]).to_numpy()
+    large = sample["large"].to_numpy(bool)[counts["at"].to_numpy(np.int64)]
+    return {name: float(share[kind].mean()) if kind.any() else 1.0
+            for name, kind in (("large groups", large), ("other vectors", ~large))}
 
 
 def _links_within(groups: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
