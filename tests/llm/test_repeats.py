@@ -11,16 +11,17 @@ from wanderlog.llm.repeated_passages import without_repeated_passages
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def plain_lines(rows, length):
+def plain_lines(rows, least, long_words=50):
     seen, out = set(), {}
     for doc, text in sorted(rows):
         lines = [] if text is None else text.split("\n")
         gone = set()
-        for at in range(len(lines) - length + 1):
-            run = tuple(lines[at : at + length])
-            if run in seen:
-                gone.update(range(at, at + length))
-            seen.add(run)
+        for length in range(1, least + 1):
+            for at in range(len(lines) - length + 1):
+                run = tuple(lines[at : at + length])
+                if run in seen and (length == least or len(WORD.findall(" ".join(run))) > long_words):
+                    gone.update(range(at, at + length))
+                seen.add(run)
         kept = "\n".join(x for i, x in enumerate(lines) if i not in gone)
         out[doc] = (None if text is None else kept, len(lines), len(gone))
     return out
@@ -81,6 +82,21 @@ def test_lines_of_any_run_length(docs_of, length):
     assert results(found, "n_lines") == plain_lines(list(enumerate(texts)), length)
 
 
+def test_long_passages_on_few_lines(docs_of):
+    long, half = " ".join(f"w{i}" for i in range(51)), " ".join(f"h{i}" for i in range(26))
+    texts = [long, f"a\n{long}\nb", f"{half}\n{half} x", f"{half}\n{half} x", f"c\n{half}", long[:-4], long[:-4]]
+    found = results(without_repeated_lines(docs_of(texts)), "n_lines")
+    assert [found[i][0] for i in range(7)] == [long, "a\nb", texts[2], "", texts[4], long[:-4], long[:-4]]
+
+
+@pytest.mark.parametrize("length", [2, 3, 5])
+def test_few_lines_with_many_words(docs_of, length):
+    pick = random.Random(length)
+    texts = ["\n".join(pick.choice(["a", "b b", "c c c", ""]) for _ in range(pick.randrange(1, 9))) for _ in range(40)]
+    found = without_repeated_lines(docs_of(texts), least_lines=length, long_words=4)
+    assert results(found, "n_lines") == plain_lines(list(enumerate(texts)), length, 4)
+
+
 def test_lines_on_odd_documents(odd_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
     assert results(without_repeated_lines(odd_docs), "n_lines") == plain_lines(rows, 3)
