@@ -119,3 +119,14 @@ def test_leaks_equal_all_windows(spark, docs_of):
     assert kept.columns == docs.columns and kept.count() == expected.count(None)
     assert leaks.find_leaks(docs, benchmark.limit(0)).where("item_id IS NOT NULL").count() == 0
     assert leaks.find_leaks(docs_of([]), benchmark).count() == 0
+
+
+def test_leaks_do_not_depend_on_the_parts_of_a_benchmark(spark, docs_of, monkeypatch):
+    common = " ".join(f"c{i}" for i in range(12))
+    items = [f"{common} " + " ".join(f"i{n}x{i}" for i in range(12)) for n in range(6)]
+    docs = docs_of([f"a b {item[:-6]} other words" for item in items])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    whole = sorted(leaks.find_leaks(docs, benchmark, least=0.5).collect())
+    assert [r["item_id"] for r in whole] == [*range(6)]
+    monkeypatch.setattr(leaks, "LISTED_BYTES", 300)
+    assert sorted(leaks.find_leaks(docs, benchmark, least=0.5).collect()) == whole

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wanderlog.llm.batches import keep_batches_small
 from wanderlog.llm.word_hashes import in_small_batches, scramble, shingles, text_words
+from wanderlog.session import checkpointed
 
 SHINGLE_WORDS = 5
 MAX_DISTANCE = 15
@@ -44,10 +45,37 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << BITS).sum(axis=1, dtype=np.uint64)
 
 
+class Weights:
+    """Weight of each shingle, from the number of items of the whole benchmark that hold it."""
+
+    def __init__(self, benchmark: DataFrame) -> None:
+        def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in in_small_batches(batches):
+                found, starts = shingles(*text_words(list(batch["text"]), lower=True), SHINGLE_WORDS)
+                item = np.repeat(np.arange(len(batch)), np.diff(starts))
+                yield pd.DataFrame({"item": item, "run": found.view(np.int64)}).drop_duplicates()[["run"]]
+
+        n_items = max(1, benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).count())
+        shared = (benchmark.select("text").mapInPandas(runs, "run long")
+                  .groupBy("run").agg(F.count("*").alias("n")).where("n > 1").toPandas())
+        known = shared["run"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(known)
+        self.shared = known[order]
+        self.weights = 1.0 + np.log(n_items / shared["n"].to_numpy(np.int64)[order])
+        self.most = 1.0 + np.log(n_items)
+
+    def of(self, runs: np.ndarray) -> np.ndarray:
+        """Shingles of one item or none weigh most."""
+        if not len(self.shared):
+            return np.full(len(runs), self.most)
+        at = np.minimum(np.searchsorted(self.shared, runs), len(self.shared) - 1)
+        return np.where(self.shared[at] == runs, self.weights[at], self.most)
+
+
 class Benchmark:
-    """The items of one pass: shingle weights, fingerprints and the multi-index over them."""
+    """The items of one pass: their shingles, fingerprints and the multi-index over them."""
 
-    def __init__(self, ids: Sequence[int], texts: Sequence[str | None]) -> None:
+    def __init__(self, ids: Sequence[int], texts: Sequence[str | None], weights: Weights) -> None:
         words, offsets = text_words(texts, lower=True)
         runs, starts = shingles(words, offsets, SHINGLE_WORDS)
         sizes = np.diff(offsets)
@@ -55,23 +83,14 @@ class Benchmark:
         self.ids = np.asarray(ids, np.int64)[kept]
         self.sizes = sizes[kept]
         self.items = [np.unique(runs[starts[k] : starts[k + 1]], return_counts=True) for k in kept]
-        self.known, n_items = np.unique(
-            np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in self.items)]), return_counts=True)
-        self.unknown_weight = 1.0 + np.log(max(1, len(kept)))
-        self.weights = 1.0 + np.log(max(1, len(kept)) / n_items)
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in self.items)]))
+        self.weigh = weights.of
         self.prints = np.array(
             [fingerprints((signs(s, self.weigh(s) * n)).sum(axis=0)[None])[0] for s, n in self.items], np.uint64)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.known >> np.uint64(44)] = True
         self._index()
 
-    def weigh(self, runs: np.ndarray) -> np.ndarray:
-        """Weight of each shingle; those of no item weigh most."""
-        if not len(self.known):
-            return np.full(len(runs), self.unknown_weight)
-        at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
-        return np.where(self.known[at] == runs, self.weights[at], self.unknown_weight)
-
     def _index(self) -> None:
         flips = np.array([
             sum(1 << b for b in chosen)
@@ -143,18 +162,6 @@ class Benchmark:
         return float(shared / total)
 
 
-def _passes(benchmark: DataFrame) -> list[Benchmark]:
-    """The benchmark in parts of bounded size; a usual one is a single part."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // LISTED_BYTES) or 1
-    found = []
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        items = rows.select("item_id", "text").toPandas().dropna().sort_values("item_id")
-        found.append(Benchmark(list(items["item_id"]), list(items["text"])))
-    return found
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8) -> DataFrame:
     """One row per document: doc_id, item_id, similarity, first_word, last_word.
 
@@ -163,15 +170,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8) ->
     of at least `least`. Upper and lower case A to Z are equal. Null texts hold nothing.
     """
     keep_batches_small(docs.sparkSession)
-    schema = "doc_id long, " + FOUND
+    benchmark = benchmark.select("item_id", "text").dropna()
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // LISTED_BYTES) or 1
+    weights = Weights(benchmark)
+
+    def search(part: int, before: DataFrame | None) -> DataFrame:
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas()
+        rows = rows.sort_values("item_id")
+        items = Benchmark(list(rows["item_id"]), list(rows["text"]), weights)
+        now = docs.select("doc_id", "text").mapInPandas(_finder(items, least), "doc_id long, " + FOUND)
+        if before is not None:
+            now = (before.unionByName(now).groupBy("doc_id")
+                   .agg(F.max_by(F.struct("item_id", "similarity", "first_word", "last_word"),
+                                 F.struct(F.coalesce("similarity", F.lit(-1.0)), -F.col("item_id"))).alias("best"))
+                   .select("doc_id", "best.*"))
+        return now if parts == 1 else checkpointed(now)  # one part's items are held at a time
+
     found = None
-    for items in _passes(benchmark):
-        part = docs.select("doc_id", "text").mapInPandas(_finder(items, least), schema)
-        found = part if found is None else (
-            found.unionByName(part).groupBy("doc_id")
-            .agg(F.max_by(F.struct("item_id", "similarity", "first_word", "last_word"),
-                          F.struct(F.coalesce("similarity", F.lit(-1.0)), -F.col("item_id"))).alias("best"))
-            .select("doc_id", "best.*"))
+    for part in range(parts):
+        found = search(part, found)
     return found
 
 
