@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlog.llm import (
+    byte_model,
+    divergence,
     leaks,
     mixing,
     repeated_lines,
@@ -118,3 +120,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark item that each document holds, if any, with its similarity and place."""
     found = leaks.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
     return found.withColumn("leaks", F.col("item_id").isNotNull())
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a byte model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = byte_model.score_texts(_read(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
