@@ -1,20 +1,16 @@
 """Source divergence against SQL that compares all pairs over all terms."""
 
-from importlib.resources import files
-
 import duckdb
-import pytest
 
-from wanderlog.llm.divergence import source_divergence
+from wanderlog.llm.divergence import REFERENCE_SQL, source_divergence
 
-SQL = (files("wanderlog.llm") / "sql" / "source_divergence.sql").read_text("utf-8")
 DOCS = "lang string, source string, text string, item string, n int"
 
 
 def expected(docs):
     db = duckdb.connect()
     db.register("documents", docs.select("lang", "source", "text").toPandas())
-    return sorted(db.sql(SQL).fetchall())
+    return sorted(db.sql(REFERENCE_SQL).fetchall())
 
 
 def found(docs, **options):
@@ -40,6 +36,5 @@ def test_only_the_first_terms_are_returned(spark):
     assert terms == ["one", "two"]
 
 
-@pytest.mark.parametrize("rows", [[]])
-def test_no_documents(spark, rows):
-    assert found(spark.createDataFrame(rows, DOCS)) == []
+def test_no_documents(spark):
+    assert found(spark.createDataFrame([], DOCS)) == []

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,9 @@ HELD_TERMS = 500_000  # a task sends its counts on when it holds that many
 TERM_COUNTS = "lang string, source string, term binary, n long, n_docs long"
 GROUP = ["lang", "source"]
 
+# What source_divergence returns for min_docs=30 and top=50, restated for DuckDB over a table `documents`.
+REFERENCE_SQL = (files("wanderlog.llm") / "sql" / "source_divergence.sql").read_text("utf-8")
+
 # Letters and all bytes of other characters stay, A to Z as a to z; the rest separates terms.
 TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
