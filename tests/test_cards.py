@@ -1,4 +1,8 @@
+import datetime as dt
+import random
+
 from wanderlog.operators import cards as CA
+from wanderlog.sources.tables import RAW_HISTORY
 
 # Cards below are made up for the test, in the layout of an activity export.
 PREAMBLE = '<html><body><div class="page">\n'
@@ -65,3 +69,64 @@ def test_video_fields(spark):
 
 def test_only_video_folder_is_parsed(spark):
     assert CA.parse_video_history(_exports(spark, PREAMBLE + CARD_2, "x/Activite/a.html")).count() == 0
+
+
+def test_first_header_cell_and_comments(spark):
+    """A header comes from the first header cell alone, and a comment parts two text nodes."""
+    html = ('<div class="outer-cell"><div class="header-cell"><b>x</b></div><div class="header-cell"><p>Later</p></div>'
+            '<div class="content-cell">a<!-- c -->b 1 2</div></div>')
+    row = CA.card_fields(CA.read_activity_cards(_exports(spark, html))).first()
+    assert (row.Header, row.Datetime) == ("", "a b 1 2")
+
+
+def _stamped(stamp):
+    return ('<div class="outer-cell"><div class="header-cell"><p>App</p></div><div class="content-cell">Visité '
+            f'<a href="https://a.example/{stamp}">A</a><br>{stamp}</div></div>')
+
+
+def test_stamps_become_utc(spark):
+    stamps = {
+        "1 août 2025, 01:05:09 CEST": dt.datetime(2025, 7, 31, 23, 5, 9),
+        "31 DÉC 2024, 00:30:00 CET": dt.datetime(2024, 12, 30, 23, 30), "29 févr. 2024, 12:00:00 CET": dt.datetime(2024, 2, 29, 11),
+        "29 févr. 2025, 12:00:00 CET": None, "1 mai 2025, 24:00:00 CEST": None, "1 mai 2025, 10:00:60 CEST": None,
+        "1 may 2025, 10:00:00 CEST": None, "1 mai 2025, 10:00:00 UTC": None, "": None,
+    }
+    visits = spark.createDataFrame([], RAW_HISTORY)
+    cards = CA.read_activity_cards(_exports(spark, "".join(map(_stamped, stamps)), "x/Activite/a.html"))
+    rows = CA.activity_timeline(visits, cards).collect()
+    assert {r["url"].removeprefix("https://a.example/"): r["datetime"] for r in rows} == stamps
+    assert {(r["source"], r["title"]) for r in rows} == {("activity", "App")}
+
+
+def test_videos_and_visits_on_the_timeline(spark):
+    visits = spark.createDataFrame([(1, None, "", "u", None, None, None, None, None)], RAW_HISTORY)
+    cards = CA.read_activity_cards(_exports(spark, CARD_1 + CARD_2))  # the first is no watch card
+    assert sorted(map(tuple, CA.activity_timeline(visits, cards).collect())) == [
+        ("browser", None, "", "u"),
+        ("video", dt.datetime(2025, 8, 4, 19, 5, 9), "Thé & café", "https://www.vidtube.example/watch?v=x1")]
+
+
+def test_nearest_visits_equal_all_pairs(spark):
+    rng = random.Random(2)
+    start = dt.datetime(2025, 1, 1)
+
+    def some_time():
+        return rng.choice([None] + [start + dt.timedelta(seconds=rng.randrange(12), microseconds=rng.choice([0, 500000]))] * 9)
+
+    pages = ["https://a.example/p q", "https://b.example/+", None]
+    encoded = {pages[0]: "HTTPS%3A%2F%2Fa.example%2Fp%20q", pages[1]: "https%3A%2F%2Fb.example%2F+"}
+    visits = [(i, some_time(), None, rng.choice(pages), None, None, None, None, None) for i in range(30)]
+    visits = [(i, t, n, u and u.replace("https://a", "HTTPS://a"), *rest) for i, t, n, u, *rest in visits]
+    cards = [("video", some_time(), str(i), rng.choice([*pages, *encoded.values()])) for i in range(80)]
+    found = CA.match_activity_to_visits(
+        spark.createDataFrame(cards + [("browser", start, "no card", pages[1])],
+                              "source string, datetime timestamp_ntz, title string, url string"),
+        spark.createDataFrame(visits, RAW_HISTORY)).collect()
+    decoded = {encoded[pages[0]]: "HTTPS://a.example/p q", encoded[pages[1]]: pages[1]}
+    expected = {}
+    for _, when, title, url in cards:
+        near = [(abs(t - when), t, i) for i, t, _, u, *_ in visits if when and t and url and u == decoded.get(url, url)]
+        _, t, visit_id = min(near, default=(None, None, None))
+        expected[title] = (visit_id, t and int((t.replace(microsecond=0) - when.replace(microsecond=0)).total_seconds()))
+    assert {r["title"]: (r["visit_id"], r["offset_seconds"]) for r in found} == expected and len(found) == len(cards)
+    assert sum(v[0] is not None for v in expected.values()) > 20

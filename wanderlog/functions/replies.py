@@ -29,10 +29,16 @@ UNREADABLE = "unreadable JSON object"
 
 
 def _dedupe_last(entries):
-    """Keep the last entry of each key, in order."""
-    return F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-        lambda later: later["key"] == e["key"]))
+    """Keep the last entry of each key, in order.
+
+    The entries are bound as the only element of a list first: an expression named within a
+    lambda would be computed again for every element."""
+    def last_of_each(bound):
+        return F.filter(bound, lambda e, i: ~F.exists(
+            F.slice(bound, i + 2, F.greatest(F.size(bound) - i - 1, F.lit(0))),
+            lambda later: later["key"] == e["key"]))
+
+    return F.get(F.transform(F.array(entries), last_of_each), F.lit(0))
 
 
 def _members(text):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wanderlog.functions import timecols as tc
+from wanderlog.operators import browsing as BR
 from wanderlog.operators import cards as CA
 from wanderlog.operators import classifier as CL
 from wanderlog.operators import fact as FA
@@ -26,12 +27,13 @@ from wanderlog.operators import quality as Q
 from wanderlog.operators import timeline as TL
 from wanderlog.plans import labelling as PL
 from wanderlog.session import checkpointed, shared_dir
+from wanderlog.sources import export_files as EF
 from wanderlog.sources import history_json as HJ
 from wanderlog.sources import stores as ST
-from wanderlog.sources.sinks import append_rows, read_csv, string_schema
+from wanderlog.sources.sinks import append_rows, read_csv, read_parquet_table, string_schema
 from wanderlog.sources.sinks import write_csv as write_csv_folder
 from wanderlog.sources.sinks import materialize as publish
-from wanderlog.sources.tables import CLASSIFICATIONS, TOPICS, Tables
+from wanderlog.sources.tables import CLASSIFICATIONS, RAW_HISTORY, TOPICS, Tables
 
 
 log = logging.getLogger("wanderlog")
@@ -315,25 +317,49 @@ def _record(df: DataFrame, spark: SparkSession, name: str) -> None:
     append_rows(df.withColumn("recorded_at", F.localtimestamp()), shared_dir(spark, "logs", name))
 
 
-def assign_topics_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _seeded_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A writable copy of a stored table, for running an append job against a
+    read-only snapshot. A fresh folder per run keeps reruns independent."""
+    path = shared_dir(spark, "stores", uuid.uuid4().hex, name)
+    ST.seed_store(getattr(Tables(spark, data_dir), name), path)
+    return path
+
+
+def assign_topics_from_replies(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Turn stored replies into labels, append them to the classifications store (a copy of the
+    stored table unless ``store`` names one) and return them. Failed batches are recorded."""
     t = Tables(spark, data_dir)
+    store = store or _seeded_store(spark, data_dir, "classifications")
     _record(RP.failed_batches(t.llm_calls, "assign"), spark, "failed_batches")
-    return RP.assign_topics_from_replies(t.llm_calls, t.topic_domains, t.classifications)
+    new = checkpointed(RP.assign_topics_from_replies(
+        t.llm_calls, t.topic_domains, ST.read_store(spark, store, CLASSIFICATIONS)))
+    ST.append_classifications(new, store)
+    return new
 
 
-def discover_topics_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_topics_from_replies(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Turn stored replies into new topics, append them to the topics store (a copy of the
+    stored table unless ``store`` names one) and return them. Failed batches are recorded."""
     t = Tables(spark, data_dir)
+    store = store or _seeded_store(spark, data_dir, "topics")
     _record(RP.failed_batches(t.llm_calls, "discover"), spark, "failed_batches")
-    return RP.discover_topics_from_replies(t.llm_calls, t.topics)
+    new = checkpointed(RP.discover_topics_from_replies(t.llm_calls, ST.read_store(spark, store, TOPICS)))
+    ST.append_topics(new, store, stage="discovered")
+    return new
+
 
+def refine_topics_from_replies(spark: SparkSession, data_dir: str, strict: bool = False,
+                               store: str | None = None) -> DataFrame:
+    """Turn stored replies into refined topics, append them to the topics store and return them.
 
-def refine_topics_from_replies(spark: SparkSession, data_dir: str,
-                               strict: bool = False) -> DataFrame:
-    """Refined topics from stored replies. Sites whose reply is unusable are
-    logged as errors and recorded; ``strict`` raises for them instead."""
+    Sites whose reply is unusable are logged as errors and recorded; ``strict`` then raises,
+    after the other sites' topics are stored."""
     t = Tables(spark, data_dir)
-    rows, failed = RP.refine_topics_from_replies(t.llm_calls, t.topics, t.topic_domains,
-                                                 t.raw_history)
+    store = store or _seeded_store(spark, data_dir, "topics")
+    rows, failed = RP.refine_topics_from_replies(
+        t.llm_calls, ST.read_store(spark, store, TOPICS), t.topic_domains, t.raw_history)
+    rows, failed = checkpointed(rows), checkpointed(failed)
+    ST.append_topics(rows, store, stage="refined")
     bad = failed.collect()
     if bad:
         _record(failed, spark, "failed_refinements")
@@ -344,21 +370,10 @@ def refine_topics_from_replies(spark: SparkSession, data_dir: str,
     return rows
 
 
-def _seeded_store(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A writable copy of a stored table, for running an append job against a
-    read-only snapshot. A fresh folder per run keeps reruns independent."""
-    path = shared_dir(spark, "stores", uuid.uuid4().hex, name)
-    ST.seed_store(getattr(Tables(spark, data_dir), name), path)
-    return path
-
-
 def append_topics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Append newly discovered topics from stored replies to the topics store."""
-    t = Tables(spark, data_dir)
+    """The topics store after newly discovered topics from stored replies were appended."""
     store = store or _seeded_store(spark, data_dir, "topics")
-    current = ST.read_store(spark, store, TOPICS)
-    new = checkpointed(RP.discover_topics_from_replies(t.llm_calls, current))
-    ST.append_topics(new, store, stage="discovered")
+    discover_topics_from_replies(spark, data_dir, store)
     return ST.read_store(spark, store, TOPICS).select(
         "domain", "topic_name", "description", "example_domains", "example_titles",
         "stage", "batch_id", "created_at")
@@ -366,15 +381,25 @@ def append_topics(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def append_classifications(spark: SparkSession, data_dir: str,
                            store: str | None = None) -> DataFrame:
-    """Append new labels from stored replies to the classifications store."""
-    t = Tables(spark, data_dir)
+    """The classifications store after new labels from stored replies were appended."""
     store = store or _seeded_store(spark, data_dir, "classifications")
-    current = ST.read_store(spark, store, CLASSIFICATIONS)
-    new = checkpointed(RP.assign_topics_from_replies(t.llm_calls, t.topic_domains, current))
-    ST.append_classifications(new, store)
+    assign_topics_from_replies(spark, data_dir, store)
     return ST.read_store(spark, store, CLASSIFICATIONS)
 
 
+def align_topic_labels(spark: SparkSession, data_dir: str, table: str = "aligned_labels") -> DataFrame:
+    """Rewrite stored and newly assigned labels to the spelling of each site's refined topics and
+    publish them. Labels outside a site's topics are recorded and logged."""
+    labelled = checkpointed(append_classifications(spark, data_dir).drop("classified_at"))
+    spellings = checkpointed(LB.label_spellings(labelled, Tables(spark, data_dir).topics))
+    unknown = spellings.where("name IS NULL").select("domain", "label")
+    _record(unknown, spark, "labels_outside_topics")
+    for r in unknown.groupBy("domain").count().collect():
+        log.warning("%s: %d labels outside the refined topics", r["domain"], r["count"])
+    aligned = LB.align_topic_labels(labelled, spellings).select("domain", "title", "url", "topics", "label_source")
+    return publish(aligned, table, shared_dir(spark, "tables", table))
+
+
 # --- export ingest --------------------------------------------------------------
 
 def read_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,27 +418,77 @@ PARSED_HISTORY_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in HJ.TEXT_FIELDS])
 
 
-def parse_browser_history(spark: SparkSession, data_dir: str,
-                          out: str | None = None) -> DataFrame:
-    """Parse export documents, quarantine unreadable ones, publish the parsed
-    visits as a header CSV folder and return them read back."""
-    exports = Tables(spark, data_dir).history_exports
+def _parsed_exports(spark: SparkSession, exports: DataFrame, out: str | None = None) -> DataFrame:
+    """Visits of export documents, published as a header CSV folder and read back; unreadable
+    documents are quarantined."""
     _record(HJ.quarantined_documents(exports), spark, "quarantined_exports")
     out = out or shared_dir(spark, "csv", "parsed_history")
     write_csv_folder(HJ.parse_browser_history(exports), out)
     return read_csv(spark, out, PARSED_HISTORY_SCHEMA)
 
 
-def load_history(spark: SparkSession, data_dir: str, table: str = "raw_history") -> DataFrame:
-    """Parse exports to CSV, load the CSV with a typed schema into the visit
-    table (ids and domains assigned), and check its ids."""
-    parsed = parse_browser_history(spark, data_dir)
-    visits = publish(HJ.load_history(parsed), table, shared_dir(spark, "tables", table))
+def _check_ids(visits: DataFrame) -> None:
     _require_empty(Q.check_unique(visits, "id"), "raw_history.id is not unique")
     _require_empty(Q.check_not_null(visits, "id", ["id"]), "raw_history.id has NULLs")
+
+
+def _load_visits(spark: SparkSession, parsed: DataFrame, table: str) -> DataFrame:
+    visits = publish(HJ.load_history(parsed), table, shared_dir(spark, "tables", table))
+    _check_ids(visits)
     return visits
 
 
+def parse_browser_history(spark: SparkSession, data_dir: str,
+                          out: str | None = None) -> DataFrame:
+    """Parse export documents, quarantine unreadable ones, publish the parsed
+    visits as a header CSV folder and return them read back."""
+    return _parsed_exports(spark, Tables(spark, data_dir).history_exports, out)
+
+
+def load_history(spark: SparkSession, data_dir: str, table: str = "raw_history") -> DataFrame:
+    """Parse exports to CSV, load the CSV with a typed schema into the visit
+    table (ids and domains assigned), and check its ids."""
+    return _load_visits(spark, parse_browser_history(spark, data_dir), table)
+
+
+def import_history_files(spark: SparkSession, paths: str | list[str], table: str = "raw_history") -> DataFrame:
+    """Load history export files (JSON) from files and folders into the visit table.
+
+    As load_history, from files: those that are not one valid JSON object are recorded in the log
+    quarantined_exports with path and reason, and don't stop the others."""
+    return _load_visits(spark, _parsed_exports(spark, EF.read_history_files(spark, paths)), table)
+
+
+def merge_history_exports(spark: SparkSession, incoming: DataFrame, store: str) -> DataFrame:
+    """Add to the visit table at ``store`` the incoming visits that it lacks, and return it.
+
+    Exports overlap: each new one repeats old visits. Stored rows are never rewritten, and
+    merging the same visits again adds nothing."""
+    new = checkpointed(HJ.new_visits(read_parquet_table(spark, store, RAW_HISTORY), incoming))
+    added = new.count()
+    log.info("%d visits added, %d already stored", added, incoming.select(*HJ.CONTENT).distinct().count() - added)
+    append_rows(new, store)
+    merged = read_parquet_table(spark, store, RAW_HISTORY)
+    _check_ids(merged)
+    return merged
+
+
+FILE_CARD_KEYS = ["file_name", "card_no"]
+
+
+def import_activity_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the HTML activity exports under a folder and return one log row per card.
+
+    The log is published as header CSV, and so is the video log of the video files."""
+    cards = EF.read_activity_files(spark, folder, CA.CARD_MARKER)
+    tokens = checkpointed(CA.tokenized(cards, FILE_CARD_KEYS).drop("card_html"))
+    activity = CA.card_fields(tokens, keys=FILE_CARD_KEYS)
+    write_csv_folder(activity, shared_dir(spark, "csv", "activity_log"))
+    videos = CA.video_fields(tokens.where(F.col("file_name").contains(CA.VIDEO_FOLDER)), keys=FILE_CARD_KEYS)
+    write_csv_folder(videos.where("_is_watch").drop("_is_watch"), shared_dir(spark, "csv", "video_log"))
+    return activity
+
+
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.read_activity_cards(Tables(spark, data_dir).activity_exports)
 
@@ -556,3 +631,49 @@ def session_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revisit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.revisit_intervals(Tables(spark, data_dir).raw_history)
+
+
+def page_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.page_dwell_time(Tables(spark, data_dir).raw_history)
+
+
+def domain_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.domain_session_paths(Tables(spark, data_dir).raw_history)
+
+
+def site_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.site_flows(Tables(spark, data_dir).raw_history)
+
+
+def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.search_outcomes(Tables(spark, data_dir).raw_history)
+
+
+def time_spent_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return BR.time_spent_by_topic(t.raw_history, t.classifications)
+
+
+def monthly_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return FA.monthly_topic_trends(t.raw_history, t.classifications)
+
+
+def evaluate_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.evaluate_topic_classifier(CL.training_examples(Tables(spark, data_dir).classifications))
+
+
+def activity_timeline(spark: SparkSession, data_dir: str, table: str = "activity_timeline") -> DataFrame:
+    """Publish browser visits, general activity and videos as one timeline, and log how many rows
+    of each source have no time."""
+    visits = Tables(spark, data_dir).raw_history
+    timeline = publish(CA.activity_timeline(visits, _cards(spark, data_dir)), table, shared_dir(spark, "tables", table))
+    for r in timeline.groupBy("source").agg(F.count_if(F.col("datetime").isNull()).alias("n")).collect():
+        log.info("%s: %d rows without a time", r["source"], r["n"])
+    return timeline
+
+
+def match_activity_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = Tables(spark, data_dir).raw_history
+    cards = checkpointed(CA.activity_timeline(visits.limit(0), _cards(spark, data_dir)))
+    return CA.match_activity_to_visits(cards, visits)

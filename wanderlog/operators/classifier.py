@@ -219,3 +219,37 @@ def train_missing(examples: DataFrame, saved: TopicModel, max_terms: int = MAX_T
     """Train only sites without a saved model; a saved model is reused as is."""
     have = saved.labels.select("domain").distinct()
     return train_topic_classifier(examples.join(have, "domain", "left_anti"), max_terms)
+
+
+def evaluate_topic_classifier(examples: DataFrame, folds: int = 4) -> DataFrame:
+    """How well each site's classifier finds the labels of titles it was not trained on.
+
+    An example's fold is the first hexadecimal digit of the MD5 of its URL, modulo ``folds``.
+    Each fold of a site is predicted by a model trained on the site's other folds alone: its
+    vocabulary, idf, labels and weights. All these models are trained together, under names made of
+    the fold left out and the site. Per domain and label: n_positive, true_positives,
+    false_positives, precision, recall and f1, each NULL when its divisor is 0.
+    """
+    digit = F.conv(F.substring(F.md5(F.col("url").cast("binary")), 1, 1), 16, 10).cast("int")
+    examples = checkpointed(examples.withColumn("_fold", digit % folds))
+    name = F.concat(F.col("_out").cast("string"), F.lit(" "), "domain")
+    others = examples.withColumn("_out", F.explode(F.array(*map(F.lit, range(folds))))).where("_out != _fold")
+    model = train_topic_classifier(others.select(name.alias("domain"), "url", "title", "topics"))
+    unseen = examples.withColumn("_out", F.col("_fold")).select(name.alias("domain"), "url", "title")
+    predicted = predict_topics(model, unseen).select(
+        F.substring_index("domain", " ", 1).cast("int").alias("_fold"), "domain", "url", F.col("topics").alias("_found"))
+    predicted = predicted.withColumn("domain", F.expr("substring(domain, length(_fold) + 2)"))
+
+    held = binarize_labels(examples).join(predicted.drop("_fold"), ["domain", "url"], "left")
+    is_found = F.coalesce(F.array_contains("_found", F.col("label")), F.lit(False))
+    counts = held.groupBy("domain", "label").agg(
+        F.sum("indicator").alias("n_positive"),
+        F.count_if(is_found & (F.col("indicator") == 1)).alias("true_positives"),
+        F.count_if(is_found & (F.col("indicator") == 0)).alias("false_positives"))
+    n, hits, misses = (F.col(c) for c in ("n_positive", "true_positives", "false_positives"))
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return part / F.nullif(whole, F.lit(0))
+
+    return counts.select("*", ratio(hits, hits + misses).alias("precision"), ratio(hits, n).alias("recall"),
+                         ratio(2 * hits, n + hits + misses).alias("f1"))

@@ -259,3 +259,33 @@ def revisit_intervals(history: DataFrame, relative_accuracy: float = 0.005) -> D
     q = approx_gap_quantiles(revisits.select("domain", "seconds_since_last_visit"),
                              relative_accuracy)
     return q.select("domain", F.col("n_gaps").alias("n_revisits"), "p50", "p90", "p99")
+
+
+def monthly_topic_trends(history: DataFrame, classifications: DataFrame,
+                         sites: Mapping[str, str] | None = None) -> DataFrame:
+    """Per site, topic label and month: the visits carrying the label, their share of the site's
+    labelled visits and the change of that share since the month before.
+
+    Months run without gaps from a site's first to its last labelled visit. A share is NULL in a
+    month without labelled visits. Visits are counted per URL and month before they meet labels.
+    """
+    sites = dict(sites or DEFAULT_SITES)
+    topics = F.array_distinct(F.array_compact("topics"))
+    labels = latest_labels(classifications.where(F.col("domain").isin(list(sites)))).select(
+        F.col("domain").alias("site"), "url", topics.alias("topics")).where(F.size("topics") > 0)
+    month = F.trunc(F.to_date("datetime"), "month").alias("month")
+    visits = history.where(F.col("datetime").isNotNull()).groupBy("url", month).agg(F.count(F.lit(1)).alias("n"))
+    labelled = visits.join(labels, "url")
+    months = labelled.groupBy("site", "month").agg(F.sum("n").alias("n_labelled"))
+    counts = labelled.select("site", "month", "n", F.explode("topics").alias("topic")).groupBy(
+        "site", "topic", "month").agg(F.sum("n").alias("n_visits"))
+
+    series = months.groupBy("site").agg(F.sequence(
+        F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("months")).select(
+        "site", F.explode("months").alias("month"))
+    grid = counts.select("site", "topic").distinct().join(series, "site")
+    share = (F.coalesce("n_visits", F.lit(0)) / F.col("n_labelled")).alias("share")
+    shares = grid.join(months, ["site", "month"], "left").join(counts, ["site", "topic", "month"], "left").select(
+        "site", "topic", "month", F.coalesce("n_visits", F.lit(0)).alias("n_visits"), share)
+    before = F.lag("share").over(Window.partitionBy("site", "topic").orderBy("month"))
+    return shares.withColumn("share_change", F.col("share") - before)

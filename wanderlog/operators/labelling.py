@@ -8,7 +8,7 @@ the planner, which broadcasts it from its measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlog.functions.urls import domain_token
@@ -212,3 +212,41 @@ def read_topics(topics: DataFrame, sites: DataFrame, domain: str | None = None)
     configured = sites.select("domain").distinct()
     return refined.join(configured, "domain", "left_semi").select(
         "domain", "topic_name", "description")
+
+
+# Labels that every site may use besides its refined topics.
+GENERAL_LABELS = ("None", "Other", "Scrolling")
+
+
+def _loosely(name: Column) -> Column:
+    """A name without case and surrounding white space."""
+    return F.regexp_replace(F.lower(name), r"(?U)^\s+|\s+$", "")
+
+
+def label_spellings(labelled: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each label used on a site that is none of the site's names: domain, label, name.
+
+    Names are the site's refined topics and GENERAL_LABELS. ``name`` is the one that equals
+    the label apart from case and surrounding white space (the first in code-point order), or
+    NULL if there is none.
+    """
+    used = labelled.select("domain", F.explode("topics").alias("label")).where("label IS NOT NULL").distinct()
+    general = used.select("domain", F.explode(F.array(*map(F.lit, GENERAL_LABELS))).alias("name"))
+    names = topics.where("stage = 'refined'").select("domain", F.col("topic_name").alias("name")).union(general).distinct()
+    exact = names.withColumnRenamed("name", "label")
+    loose = names.groupBy("domain", _loosely(F.col("name")).alias("_key")).agg(F.min("name").alias("name"))
+    return (used.join(exact, ["domain", "label"], "left_anti").withColumn("_key", _loosely(F.col("label")))
+            .join(loose, ["domain", "_key"], "left").select("domain", "label", "name"))
+
+
+def align_topic_labels(labelled: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The labelled rows with their ``topics`` in the spelling of ``label_spellings``.
+
+    Labels without a name stay. A label that is then repeated in its list keeps its first place.
+    Only rewritten labels travel with a site, and they are few.
+    """
+    renamed = spellings.where("name IS NOT NULL").groupBy(F.col("domain").alias("_site")).agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "name"))).alias("_names"))
+    topics = F.transform("topics", lambda label: F.coalesce(F.try_element_at("_names", label), label))
+    return labelled.join(renamed, F.col("domain") == F.col("_site"), "left").select(
+        *[F.array_distinct(topics).alias(c) if c == "topics" else c for c in labelled.columns])

@@ -18,7 +18,12 @@ def _text(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The complete SQL of query ``name``."""
-    lines = _text(name).splitlines()
+    return with_prefixes(_text(name))
+
+
+def with_prefixes(text: str) -> str:
+    """SQL with the common table expressions that its first line names."""
+    lines = text.splitlines()
     if not lines or not lines[0].startswith("-- uses:"):
         return "\n".join(lines)
     parts = lines[0].removeprefix("-- uses:").split()

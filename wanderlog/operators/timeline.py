@@ -39,7 +39,7 @@ NULL_TIME_BUCKET_IDS = 1 << 20
 MAX_BUCKET_ROWS = 1_000_000
 
 
-def _minute(s: Column) -> Column:
+def whole_minutes(s: Column) -> Column:
     """floor(s / 60) in integer arithmetic."""
     return ((s - F.pmod(s, F.lit(60))) / 60).cast("bigint")
 
@@ -108,7 +108,7 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
         "id", "datetime", *[c for c in carried if c not in ("id", "datetime")], *key_cols,
         F.col("datetime").isNull().alias("_isnull"),
         F.when(F.col("datetime").isNotNull(),
-               _minute(s) if bucket_seconds == 60
+               whole_minutes(s) if bucket_seconds == 60
                else F.floor(s / F.lit(bucket_seconds)).cast("bigint"))
          .otherwise(F.floor(F.col("id") / F.lit(null_time_bucket_ids)).cast("bigint")).alias("_b"),
     )
@@ -175,7 +175,7 @@ def timeline(history: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (
         "id", "datetime", *[c for c in carried if c not in ("id", "datetime")],
         "prev_datetime", "next_datetime",
         (s - s_prev).alias("seconds_since_last_visit"),
-        (_minute(s) - _minute(s_prev)).alias("minutes_since_last_visit"),
+        (whole_minutes(s) - whole_minutes(s_prev)).alias("minutes_since_last_visit"),
         (s_next - s).alias("seconds_until_next_visit"),
         *[
             F.when(F.col("_rn") == 1, F.col(f"_start{t}")).otherwise(flag_rest)
