@@ -36,9 +36,10 @@ from wanderlog.llm.word_hashes import in_small_batches, run_hashes, scramble, sh
 from wanderlog.session import checkpointed
 
 LISTED = (
-    "doc_id long, n_shingles long, set_1 long, set_2 long, subsets array<long>, prefix array<long>, n_rare long"
+    "doc_id long, n_shingles long, set_1 long, set_2 long, digest array<long>, subsets array<long>, "
+    "prefix array<long>, n_rare long"
 )
-SETS = "doc_id long, n long, shingles array<long>, digest array<long>"
+SETS = "doc_id long, shingles array<long>"
 DIGEST_BITS = 256
 
 
@@ -119,27 +120,29 @@ def _listing(words: int, like: Similarity):
                 ends = np.array([0]), np.array([n])
                 one = _signed(run_hashes(own, *ends))[0]
                 two = _signed(run_hashes(scramble(own + np.uint64(1)), *ends))[0]
+                digest = _digest(own) if n else none
                 subsets = _subset_keys(own, like) if 0 < n <= like.small else none
                 large = like.partners(n)[-1] > like.small if n else False
                 prefix = _signed(own[: like.first_prefix(n)]) if large else none
-                rows.append((n, one, two, subsets, prefix, like.second_prefix(n) if large else 0))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_1", "set_2", "subsets", "prefix", "n_rare"])
+                rows.append((n, one, two, digest, subsets, prefix, like.second_prefix(n) if large else 0))
+            out = pd.DataFrame(rows, columns=[f.split()[0] for f in LISTED.split(", ")[1:]])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
     return listed
 
 
+def _digest(shingle_set: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of DIGEST_BITS bits."""
+    odd = np.bincount((shingle_set & np.uint64(DIGEST_BITS - 1)).astype(np.int64), minlength=DIGEST_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _whole_sets(words: int):
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_small_batches(batches):
-            rows = []
-            for own in text_sets(list(batch["text"]), words):
-                odd = np.bincount((own & np.uint64(DIGEST_BITS - 1)).astype(np.int64), minlength=DIGEST_BITS) & 1
-                rows.append((len(own), _signed(own), np.packbits(odd.astype(np.uint8)).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n", "shingles", "digest"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
+            own = [_signed(s) for s in text_sets(list(batch["text"]), words)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": own})
 
     return sets
 
@@ -185,30 +188,29 @@ def _small_links(different: DataFrame) -> DataFrame:
 def _large_links(docs: DataFrame, different: DataFrame, known: DataFrame, words: int, like: Similarity) -> DataFrame:
     """Links that connect every component of the larger sets."""
     lists = checkpointed(_rare_shingles(different, like))
-    members = lists.select("doc_id").distinct()
-    texts = select_ids(docs.select("doc_id", "text"), "doc_id", members)
-    sets = checkpointed(texts.mapInPandas(_whole_sets(words), SETS))
+    sets = different.select("doc_id", F.col("n_shingles").alias("n"), "digest")
+    texts = docs.select("doc_id", "text")
     typical = F.struct("n_common", "copies", -F.col("doc_id"))
     lists = checkpointed(lists.join(known.select("doc_id", "copies"), "doc_id"))
     middles = lists.groupBy("shingle").agg(F.max_by("doc_id", typical).alias("other"))
     spokes = lists.join(middles, "shingle").where("doc_id != other").select("doc_id", "other").distinct()
-    x, y = (sets.select("doc_id", "n", "digest").alias(side) for side in "xy")
+    x, y = (sets.alias(side) for side in "xy")
     possible = spokes.join(x, spokes["doc_id"] == F.col("x.doc_id")).join(
         y, (F.col("other") == F.col("y.doc_id")) & _possible("x", "y", like)).select(spokes["doc_id"], "other")
-    near = checkpointed(_confirmed(possible, sets, like))
+    near = checkpointed(_confirmed(possible, texts, words, like))
 
     parts = lists.select("shingle", "doc_id").join(
         connected_components(near), F.col("doc_id") == F.col("node"), "left"
     ).select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = parts.groupBy("shingle").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
     open_lists = checkpointed(
-        parts.join(mixed.select("shingle"), "shingle").join(sets.select("doc_id", "n", "digest"), "doc_id"))
+        parts.join(mixed.select("shingle"), "shingle").join(sets, "doc_id"))
     x, y = open_lists.alias("x"), open_lists.alias("y")
     others = x.join(
         y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.part") != F.col("y.part")) & _possible("x", "y", like),
     ).select(F.col("x.doc_id").alias("doc_id"), F.col("y.doc_id").alias("other")).distinct()
-    return near.unionByName(_confirmed(others, sets, like))
+    return near.unionByName(_confirmed(others, texts, words, like))
 
 
 def _possible(x: str, y: str, like: Similarity) -> Column:
@@ -244,8 +246,11 @@ def _rare_shingles(different: DataFrame, like: Similarity) -> DataFrame:
     ).select(F.col("c.shingle").alias("shingle"), "doc_id", "n_common")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs whose whole sets are similar."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, like: Similarity) -> DataFrame:
+    """The pairs whose whole sets are similar. Only the texts of such pairs are turned into sets."""
+    pairs = checkpointed(pairs)
+    members = pairs.select("doc_id").union(pairs.select("other"))
+    sets = checkpointed(select_ids(texts, "doc_id", members).mapInPandas(_whole_sets(words), SETS))
     own = sets.select(F.col("doc_id"), F.col("shingles").alias("a"))
     others = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
