@@ -75,10 +75,10 @@ def signatures(word: Column) -> Column:
 def _near_words(frequent: DataFrame) -> DataFrame:
     """Each pair of near words once: word, n, other, other_n."""
     listed = frequent.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
-    others = listed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "signature")
-    return listed.join(others, "signature").where(
-        (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    ).select("word", "n", "other", "other_n").distinct()
+    # Both sides have the same columns, so that Spark shuffles the listing once.
+    return listed.alias("a").join(listed.alias("b"), "signature").where(
+        (F.col("a.word") < F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1)
+    ).select("a.word", "a.n", F.col("b.word").alias("other"), F.col("b.n").alias("other_n")).distinct()
 
 
 def _roots(found: DataFrame) -> DataFrame:
