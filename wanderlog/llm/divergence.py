@@ -26,7 +26,7 @@ from wanderlog.session import checkpointed
 
 SCALE = 1_000_000_000
 SMOOTHING = 5
-HELD_TERMS = 500_000  # a task sends its counts on when it holds that many
+HELD_TERMS = 1_000_000  # a task sends its counts on when it holds that many
 TERM_COUNTS = "lang string, source string, term binary, n long, n_docs long"
 GROUP = ["lang", "source"]
 
@@ -105,9 +105,11 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rows(groups: dict) -> Iterator[pd.DataFrame]:
+    """The counts in order of the terms, because neighbours that start alike compress well."""
     for (lang, source), (counts, n_docs) in groups.items():
-        yield pd.DataFrame({"lang": lang, "source": source, "term": list(counts), "n": list(counts.values()),
-                            "n_docs": [n_docs[term] for term in counts]})
+        terms = sorted(counts)
+        yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": [counts[t] for t in terms],
+                            "n_docs": [n_docs[t] for t in terms]})
 
 
 def _kept_terms(parts: DataFrame, min_docs: int) -> DataFrame:
