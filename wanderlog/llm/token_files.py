@@ -30,8 +30,7 @@ from wanderlog.session import checkpointed
 
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_WORDS = 200_000  # these stay in a Python worker between tasks
-KNOWN_PIECES = 50_000
+KNOWN = 300_000  # words, and pieces of words, that a Python worker remembers in each of two generations
 BROADCAST_PARTS = 1_000_000
 STORED = "doc_id long, part int, start long, n_tokens long, tokens array<int>"
 
@@ -40,15 +39,20 @@ PLAIN = "!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u017e"
 
 
 class Remembered(dict):
-    """Results of a function by argument; once `most` are held, others are worked out anew."""
+    """Results of a function by argument. Once KNOWN are held they become the older generation,
+    and those not asked for again until the next change are forgotten."""
 
-    def __init__(self, function: Callable[[Any], bytes], most: int) -> None:
-        self.function, self.most = function, most
+    def __init__(self, function: Callable[[Any], bytes]) -> None:
+        self.function, self.older = function, {}
 
     def __missing__(self, key: Any) -> bytes:
-        value = self.function(key)
-        if len(self) < self.most:
-            self[key] = value
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= KNOWN:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -66,14 +70,19 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.words = Remembered(self._word, KNOWN_WORDS)
-        self.pieces = Remembered(self._piece, KNOWN_PIECES)
+        self.words = Remembered(self._word)
+        self.pieces = Remembered(self._piece)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pattern = self._split_pattern(json.loads(definition))
         if self.pattern:
             # Words with the first character of a special token are left to the whole tokenizer.
             first = {re.escape(t.content[0]) for t in self.tokenizer.get_added_tokens_decoder().values()}
             self.plain = re.compile(f"(?:(?!{'|'.join(sorted(first)) or '(?!)'})[{PLAIN}])+")
             spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            # Signs that the pattern splits off where one ends a word.
+            self.marks = {sign.encode() for sign in map(chr, range(33, 127))
+                          if not sign.isalnum() and self.pattern.findall(f"ab{sign}") == ["ab", sign]}
+            self.marks -= {token[:1] for token in self.special}
             self.spelling = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x180)}
 
     @staticmethod
@@ -100,11 +109,18 @@ class WordEncoder:
     def _word(self, data: bytes) -> bytes:
         if data.isalpha():  # ASCII letters only, so one piece
             return self._piece(data.lower().decode())
+        if data[-1:] in self.marks and data[:-1].isalpha():
+            return self.words[data[:-1]] + self.pieces[data[-1:].decode()]
         word = data.decode()
         if self.plain.fullmatch(word):
             return b"".join([self.pieces[p] for p in self.pattern.findall(word.lower())])
         return self._whole(word)
 
+    def _lower(self, data: bytes) -> bytes:
+        """The text with A to Z lower-cased, unless that could make a special token of plain text."""
+        lower = data.lower()
+        return data if any(token in lower for token in self.special) else lower
+
     def encode(self, texts: Sequence[str | None], end_id: int) -> list[np.ndarray]:
         """Token ids of each text, null as empty, followed by the end id."""
         end = np.array([end_id], "<u4").tobytes()
@@ -112,7 +128,7 @@ class WordEncoder:
             return [np.frombuffer(self._whole(t or "") + end, "<i4") for t in texts]
         known = self.words.__getitem__
         # Bytes split at ASCII white space only.
-        words = ((t or "").encode("utf-8", "replace").split() for t in texts)
+        words = (self._lower((t or "").encode("utf-8", "replace")).split() for t in texts)
         return [np.frombuffer(b"".join(map(known, w)) + end, "<i4") for w in words]
 
 
