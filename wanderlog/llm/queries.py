@@ -130,5 +130,5 @@ def source_distances(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a byte model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scored = byte_model.score_texts(_read(spark, folder, "documents"), ~held_out)
+    scored = byte_model.score_texts(_read(spark, folder, "documents"), ~held_out, F.col("lang"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
