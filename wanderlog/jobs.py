@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,12 @@ from wanderlog.functions import timecols as tc
 from wanderlog.operators import browsing as BR
 from wanderlog.operators import cards as CA
 from wanderlog.operators import classifier as CL
+from wanderlog.operators import erasure as ER
 from wanderlog.operators import fact as FA
 from wanderlog.operators import labelling as LB
 from wanderlog.operators import replies as RP
 from wanderlog.operators import quality as Q
+from wanderlog.operators import search as SE
 from wanderlog.operators import timeline as TL
 from wanderlog.plans import labelling as PL
 from wanderlog.session import checkpointed, shared_dir
@@ -107,11 +111,10 @@ def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- activity fact ----------------------------------------------------------
 
-def activity_fact(spark: SparkSession, data_dir: str, table: str = "activity_fact") -> DataFrame:
-    """Build the fact, publish it as a rebuilt table and run its data tests
-    (id unique, id not null, every id in raw_history) in one Spark job."""
-    history = Tables(spark, data_dir).raw_history
-    fact = publish(FA.activity_fact(history), table, shared_dir(spark, "tables", table))
+def _publish_fact(fact: DataFrame, history: DataFrame, table: str) -> DataFrame:
+    """Publish a fact as a rebuilt table and run its data tests
+    (id unique, id not null, every id in the visits) in one Spark job."""
+    fact = publish(fact, table, shared_dir(fact.sparkSession, "tables", table))
     problems = (
         Q.check_unique(fact, "id").select(F.lit("activity_fact.id is not unique").alias("test"),
                                           F.col("id"))
@@ -123,6 +126,25 @@ def activity_fact(spark: SparkSession, data_dir: str, table: str = "activity_fac
     return fact
 
 
+def activity_fact(spark: SparkSession, data_dir: str, table: str = "activity_fact") -> DataFrame:
+    """Build the fact, publish it and run its data tests."""
+    history = Tables(spark, data_dir).raw_history
+    return _publish_fact(FA.activity_fact(history), history, table)
+
+
+def refresh_activity_fact(spark: SparkSession, incoming: DataFrame, store: str,
+                          table: str = "activity_fact") -> DataFrame:
+    """Merge incoming visits into the visit table at ``store`` and bring the published fact up to date.
+
+    Returned is the new fact with a column `change`, which tells for each row whether it is added,
+    changed or unchanged. New visits can fall between stored ones and change their gaps and
+    sessions. Refreshing without new visits changes nothing."""
+    merged = merge_history_exports(spark, incoming, store)
+    fact = checkpointed(FA.fact_changes(spark.table(table), FA.activity_fact(merged)))
+    _publish_fact(fact.drop("change"), merged, table)
+    return fact
+
+
 def activity_fact_with_topics(spark: SparkSession, data_dir: str,
                               table: str = "activity_fact_with_topics") -> DataFrame:
     t = Tables(spark, data_dir)
@@ -463,7 +485,9 @@ def merge_history_exports(spark: SparkSession, incoming: DataFrame, store: str)
     """Add to the visit table at ``store`` the incoming visits that it lacks, and return it.
 
     Exports overlap: each new one repeats old visits. Stored rows are never rewritten, and
-    merging the same visits again adds nothing."""
+    merging the same visits again adds nothing. Visits of sites that forget_sites erased from the
+    store's folder stay out."""
+    incoming = ER.without_sites(incoming, _erased_sites(spark, store.rpartition("/")[0]))
     new = checkpointed(HJ.new_visits(read_parquet_table(spark, store, RAW_HISTORY), incoming))
     added = new.count()
     log.info("%d visits added, %d already stored", added, incoming.select(*HJ.CONTENT).distinct().count() - added)
@@ -473,6 +497,38 @@ def merge_history_exports(spark: SparkSession, incoming: DataFrame, store: str)
     return merged
 
 
+FORGETFUL_TABLES = ["raw_history", "classifications", "topics", "llm_calls"]
+
+
+def _erased_sites(spark: SparkSession, folder: str) -> list[str]:
+    """The sites erased from a folder of tables; people name them one by one, so they are few."""
+    rows = read_parquet_table(spark, f"{folder}/erased_sites.parquet", string_schema(["site"]))
+    return [r["site"] for r in rows.distinct().orderBy("site").collect()]
+
+
+def forget_sites(spark: SparkSession, data_dir: str, sites: Sequence[str] = ER.SITES,
+                 out: str | None = None) -> DataFrame:
+    """Erase sites from the stored visits, labels, topics and model calls, and count the rows per site.
+
+    The four tables are written to the new folder ``out`` without the rows that belong to a site,
+    and the activity fact is published from there. The folder also remembers the sites: merging
+    exports into its visits leaves theirs out. The counts for history_exports tell how many visits
+    of the present exports that concerns. The old tables stay; delete them when nothing
+    reads them any more."""
+    t = Tables(spark, data_dir)
+    out = out or f"{shared_dir(spark, 'stores')}/{uuid.uuid4().hex}"
+    for name in FORGETFUL_TABLES:
+        ER.without_sites(getattr(t, name), sites).write.parquet(f"{out}/{name}.parquet")
+    erased = dict.fromkeys([*_erased_sites(spark, data_dir), *sites])
+    spark.createDataFrame([(s,) for s in erased], "site string").write.parquet(f"{out}/erased_sites.parquet")
+    activity_fact(spark, out)
+    rows = {name: getattr(t, name) for name in FORGETFUL_TABLES}
+    rows["history_exports"] = HJ.parse_browser_history(t.history_exports)
+    counts = [ER.rows_per_site(df, sites).select(F.lit(name).alias("table_name"), "site", "n_removed")
+              for name, df in rows.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 FILE_CARD_KEYS = ["file_name", "card_no"]
 
 
@@ -633,6 +689,10 @@ def revisit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.revisit_intervals(Tables(spark, data_dir).raw_history)
 
 
+def find_pages(spark: SparkSession, data_dir: str, searches: Sequence[str] = SE.SEARCHES) -> DataFrame:
+    return SE.find_pages(Tables(spark, data_dir).raw_history, searches)
+
+
 def page_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return BR.page_dwell_time(Tables(spark, data_dir).raw_history)
 

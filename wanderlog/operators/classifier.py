@@ -33,9 +33,14 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 NONE_LABEL = "None"
 
 
+def title_tokens(title: Column) -> Column:
+    """The words of two or more letters, digits or underscores of a lower-cased title."""
+    return F.regexp_extract_all(F.lower(title), F.lit(TOKEN_PATTERN), 0)
+
+
 def title_terms(title: Column) -> Column:
     """Unigrams and adjacent-token bigrams of a lower-cased title."""
-    tokens = F.regexp_extract_all(F.lower(title), F.lit(TOKEN_PATTERN), 0)
+    tokens = title_tokens(title)
     n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
     bigrams = F.transform(F.slice(tokens, 1, n_pairs),
                           lambda x, i: F.concat(x, F.lit(" "), F.element_at(tokens, i + 2)))

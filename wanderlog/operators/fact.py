@@ -72,6 +72,18 @@ def activity_fact(history: DataFrame, long_gap: int = tc.LONG_GAP) -> DataFrame:
     return fact_from_timeline(timeline(history, keep=FACT_TIMELINE_KEEP), long_gap)
 
 
+def fact_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh fact with a column `change`: 'added', 'changed' or 'unchanged' since the published one.
+
+    One new session renumbers all later ones, so session_id alone makes no change.
+    """
+    compared = F.struct(*[c for c in FACT_COLUMNS if c not in ("id", "session_id")])
+    old = published.select(F.col("id").alias("old_id"), compared.alias("old"))
+    change = (F.when(F.col("old_id").isNull(), "added").when(compared.eqNullSafe(F.col("old")), "unchanged")
+              .otherwise("changed"))
+    return fresh.join(old, F.col("id") == F.col("old_id"), "left").select(*FACT_COLUMNS, change.alias("change"))
+
+
 FACT_TIMELINE_KEEP = ("title", "url", "domain")
 
 
