@@ -20,7 +20,7 @@ def select_ids(rows: DataFrame, column: str, ids: DataFrame, *, keep: bool = Tru
     wanted = checkpointed(ids.select(F.col(ids.columns[0]).alias("wanted_id")).distinct())
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    return rows.join(wanted, rows[column] == F.col("wanted_id"), "left_semi" if keep else "left_anti")
+    return rows.join(wanted, rows[column] == wanted["wanted_id"], "left_semi" if keep else "left_anti")
 
 
 def with_few_ranges(table: DataFrame, column: str = "ranges") -> DataFrame:

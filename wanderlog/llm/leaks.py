@@ -219,4 +219,4 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8) ->
     """The documents that hold no benchmark item, columns unchanged."""
     leaking = find_leaks(docs, benchmark, least=least).where("item_id IS NOT NULL").select(
         F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")

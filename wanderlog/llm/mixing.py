@@ -205,10 +205,11 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     Rows of one shard lie together in random order.
     """
     sizes = checkpointed(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")))
-    taken = with_plan(docs, plan_mix(sizes, **settings), settings.get("blocks", BLOCKS))
-    copies = taken.select(*docs.columns, F.posexplode("mix.shards").alias("mix_turn", "mix_shard"))
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    taken = with_plan(rows, plan_mix(sizes, **settings), settings.get("blocks", BLOCKS))
+    copies = taken.select("doc_id", "row", F.posexplode("mix.shards").alias("turn", "shard"))
     return (
-        copies.repartition("mix_shard", F.pmod(F.xxhash64("doc_id", "mix_turn"), F.lit(64)))
-        .sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_turn", F.lit(SEED)))
-        .select(*docs.columns)
+        copies.repartition("shard", F.pmod(F.xxhash64("doc_id", "turn"), F.lit(64)))
+        .sortWithinPartitions("shard", F.xxhash64("doc_id", "turn", F.lit(SEED)))
+        .select("row.*")
     )

@@ -117,10 +117,8 @@ def without_repeated_lines(
     runs = with_few_ranges(repeated_runs(docs, least_lines=least_lines, long_words=long_words).select(
         F.col("doc_id").alias("of"), F.col("version").alias("of_version"), "ranges"))
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    return (
-        docs.join(runs, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_version")), "left")
-        .withColumn("all_lines", lines_of(F.col("text")))
-        .select(*columns,
-                F.when(F.col("ranges").isNull(), F.col("text"))
-                .otherwise(F.array_join(outside(F.col("all_lines"), F.col("ranges")), "\n")).alias("text"),
-                F.size("all_lines").cast("long").alias("n_lines"), covered(F.col("ranges")).alias("n_removed")))
+    text, ranges = docs["text"], runs["ranges"]
+    return docs.join(runs, docs["doc_id"].eqNullSafe(runs["of"]) & (F.xxhash64(text) == runs["of_version"]), "left").select(
+        *[docs[c] for c in columns],
+        F.when(ranges.isNull(), text).otherwise(F.array_join(outside(lines_of(text), ranges), "\n")).alias("text"),
+        F.size(lines_of(text)).cast("long").alias("n_lines"), covered(ranges).alias("n_removed"))

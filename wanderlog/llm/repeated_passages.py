@@ -191,8 +191,7 @@ def without_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) ->
     """
     found = with_few_ranges(repeated_ranges(docs, window=window).select(F.col("doc_id").alias("of"), "ranges"))
     columns = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    return (
-        docs.join(found, F.col("doc_id") == F.col("of"), "left")
-        .withColumn("all_words", words_of(F.col("text")))
-        .select(*columns, F.array_join(outside(F.col("all_words"), F.col("ranges")), " ").alias("text"),
-                F.size("all_words").cast("long").alias("n_words"), covered(F.col("ranges")).alias("n_removed")))
+    words, ranges = words_of(docs["text"]), found["ranges"]
+    return docs.join(found, docs["doc_id"] == found["of"], "left").select(
+        *[docs[c] for c in columns], F.array_join(outside(words, ranges), " ").alias("text"),
+        F.size(words).cast("long").alias("n_words"), covered(ranges).alias("n_removed"))

@@ -228,15 +228,27 @@ def _links_within(groups: DataFrame, vectors: DataFrame, least: float) -> DataFr
             .groupBy("node").agg(F.sum("n").alias("n")))
 
 
+def _of_one_length(table: DataFrame) -> DataFrame:
+    """The table with zeros after its shorter embeddings."""
+    size = F.size("embedding")
+    shortest, longest = table.agg(F.min(size), F.max(size)).first()
+    if shortest == longest:
+        return table
+    zero = F.lit(0).cast(table.schema["embedding"].dataType.elementType)
+    return table.withColumn("embedding", F.concat("embedding", F.array_repeat(zero, F.lit(longest) - size)))
+
+
 def similar_vectors(table: DataFrame, *, least: float = 0.93, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Per vector: vec_id, n_links, component_id (smallest vec_id reachable by links) and kept.
 
     table has vec_id (unique, not null), embedding and label. Two vectors are linked if their
     labels are equal and their cosine is at least `least`. Vectors that are null, empty, zero
-    or hold null or non-finite components, and rows without a label, have no links. Vectors of
-    one label must have one length. Equal vectors are searched once and counted each.
+    or hold null or non-finite components, and rows without a label, have no links. A vector that is
+    shorter than others is compared as if zeros followed. Equal vectors are searched once and
+    counted each.
     """
-    fit = table.where(usable(F.col("embedding"), F.col("label")))
+    table = table.select("vec_id", "embedding", "label")
+    fit = _of_one_length(table.where(usable(F.col("embedding"), F.col("label"))))
     copies = fit.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     vectors = checkpointed(copies.select("node", "label", "embedding", "copies"))
     groups = _groups(vectors.drop("copies"), least, neighbours)

@@ -251,6 +251,7 @@ def labelled_sample(
     texts over max_chars, are not used for fitting. Only the sample reaches Spark's driver.
     """
     keep_batches_small(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
     picked = (
         labels.where("toxic IS NOT NULL")
         .select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("label"))
