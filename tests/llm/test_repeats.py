@@ -104,3 +104,12 @@ def test_lines_on_odd_documents(odd_docs):
 
 def test_lines_of_empty_table(docs_of):
     assert without_repeated_lines(docs_of([])).count() == 0
+
+
+def test_long_words_of_two_letters_differ(docs_of):
+    """Words whose letters follow the Thue-Morse pattern, which defeats plain polynomials modulo 2**64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rest = [f"w{i}" for i in range(12)]
+    found = without_repeated_passages(docs_of([" ".join([w, *rest]) for w in (word, other, word)]))
+    assert {r["doc_id"]: r["n_removed"] for r in found.collect()} == {0: 0, 1: 0, 2: 13}

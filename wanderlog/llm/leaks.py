@@ -1,7 +1,7 @@
 """Documents that contain benchmark items, found by SimHash and checked exactly.
 
-Every window of a document as long as an item gets a 64-bit SimHash of its five-word
-shingles. A multi-index over four 16-bit blocks of the items' fingerprints returns every
+Every window of a document as long as an item gets two independent 64-bit SimHashes of its
+five-word shingles; a window near an item by either is a candidate. A multi-index over four 16-bit blocks of the items' fingerprints returns every
 item within MAX_DISTANCE bits of a window: if two fingerprints differ in at most 15 bits,
 one of their four blocks differs in at most 3, and the index lists each item under all
 values that near. Candidates are confirmed by the exact Jaccard similarity of weighted
@@ -31,13 +31,14 @@ BLOCKS = 4
 BLOCK_DISTANCE = MAX_DISTANCE // BLOCKS
 PART_RUNS = 1024
 LISTED_BYTES = 32 << 20  # benchmark text held by one pass over the documents
+DRAWS = (0x0, 0x9E3779B97F4A7C15)  # one number for each SimHash
 BITS = np.arange(64, dtype=np.uint64)
 FOUND = "item_id long, similarity double, first_word long, last_word long"
 
 
-def signs(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each shingle's contribution to the 64 SimHash sums: its weight, signed by its bits."""
-    bits = (scramble(hashes)[:, None] >> BITS) & np.uint64(1)
+def signs(hashes: np.ndarray, weights: np.ndarray, draw: int) -> np.ndarray:
+    """Each shingle's contribution to the 64 sums of a SimHash: its weight, signed by its bits."""
+    bits = (scramble(hashes + np.uint64(draw))[:, None] >> BITS) & np.uint64(1)
     return np.where(bits == 1, weights[:, None], -weights[:, None]).astype(np.float32)
 
 
@@ -85,35 +86,41 @@ class Benchmark:
         self.items = [np.unique(runs[starts[k] : starts[k + 1]], return_counts=True) for k in kept]
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in self.items)]))
         self.weigh = weights.of
-        self.prints = np.array(
-            [fingerprints((signs(s, self.weigh(s) * n)).sum(axis=0)[None])[0] for s, n in self.items], np.uint64)
+        self.prints = [np.array(
+            [fingerprints(signs(s, self.weigh(s) * n, draw).sum(axis=0)[None])[0] for s, n in self.items], np.uint64)
+            for draw in DRAWS]
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.known >> np.uint64(44)] = True
-        self._index()
+        self.lists = [self._index(prints) for prints in self.prints]
 
-    def _index(self) -> None:
+    @staticmethod
+    def _index(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each block, where the items near each of its values start, and the items."""
         flips = np.array([
             sum(1 << b for b in chosen)
             for n in range(BLOCK_DISTANCE + 1) for chosen in combinations(range(16), n)
         ], np.int64)
-        self.lists = []
+        lists = []
         for block in range(BLOCKS):
-            values = ((self.prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
+            values = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
             near = (values[:, None] ^ flips).ravel()
             items = np.repeat(np.arange(len(values)), len(flips))
             order = np.argsort(near, kind="stable")
-            self.lists.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), items[order]))
+            lists.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), items[order]))
+        return lists
 
-    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (position in prints, item) within MAX_DISTANCE bits."""
+    def near(self, drawn: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (window, item) within MAX_DISTANCE bits, by any of the windows' SimHashes."""
         queries, items = [], []
-        for block, (cuts, listed) in enumerate(self.lists):
+        for prints, own, block, (cuts, listed) in (
+                (prints, own, block, found) for prints, own, lists in zip(drawn, self.prints, self.lists)
+                for block, found in enumerate(lists)):
             values = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
             counts = cuts[values + 1] - cuts[values]
             query = np.repeat(np.arange(len(prints)), counts)
             within = np.arange(len(query)) - np.repeat(np.cumsum(counts) - counts, counts)
             item = listed[np.repeat(cuts[values], counts) + within]
-            close = np.bitwise_count(prints[query] ^ self.prints[item]) <= MAX_DISTANCE
+            close = np.bitwise_count(prints[query] ^ own[item]) <= MAX_DISTANCE
             queries.append(query[close])
             items.append(item[close])
         pairs = np.unique(np.concatenate(queries) * max(1, len(self.ids)) + np.concatenate(items))
@@ -137,12 +144,15 @@ class Benchmark:
         for part in np.unique(starts // PART_RUNS):  # long documents part by part
             low = part * PART_RUNS
             near = runs[low : low + PART_RUNS + widths.max()]
-            sums = np.zeros((len(near) + 1, 64))
-            np.cumsum(signs(near, self.weigh(near)), axis=0, out=sums[1:])
             start, kind = np.meshgrid(starts[starts // PART_RUNS == part] - low, np.arange(len(sizes)))
             fits = start + widths[kind] <= len(near)
             start, kind = start[fits], kind[fits]
-            window, item = self.near(fingerprints(sums[start + widths[kind]] - sums[start]))
+            weights, drawn = self.weigh(near), []
+            for draw in DRAWS:
+                sums = np.zeros((len(near) + 1, 64))
+                np.cumsum(signs(near, weights, draw), axis=0, out=sums[1:])
+                drawn.append(fingerprints(sums[start + widths[kind]] - sums[start]))
+            window, item = self.near(drawn)
             own = self.sizes[item] == sizes[kind[window]]
             for k, first, width in zip(item[own], start[window[own]], widths[kind[window[own]]]):
                 similarity = self.similarity(near[first : first + width], k)

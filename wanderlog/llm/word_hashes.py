@@ -1,8 +1,9 @@
 """Words and runs of words of many texts as 64-bit fingerprints, computed array-wise.
 
 A word is a run of characters other than the space and the control characters 9 to 13.
-Fingerprints are polynomials modulo 2**64, scrambled: equal words always have equal
-fingerprints, and different ones collide with probability around 2**-64.
+A word's fingerprint sums its bytes' codes, each times a random weight of its place in the
+word; a run's is a polynomial of its words' fingerprints. Both are modulo 2**64 and scrambled.
+Equal words always have equal fingerprints; different ones collide with probability around 2**-60.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ BATCH_CHARS = 2 << 20
 
 _byte = np.arange(256)
 IS_SPACE = (_byte == 32) | ((_byte >= 9) & (_byte <= 13))
-SAME = _byte.astype(np.uint8)
-LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 _powers: dict[int, np.ndarray] = {}
+_weights = np.zeros(0, np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -41,6 +41,30 @@ def scramble(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+SAME = scramble((_byte + 1).astype(np.uint64))
+LOWER = SAME[np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte)]
+
+
+def weights(n: int) -> np.ndarray:
+    """Random numbers for the places 0 to n-1 of a word; the same in every process."""
+    global _weights
+    if len(_weights) < n:
+        _weights = scramble(np.arange(1, max(n, 1 << 10) + 1, dtype=np.uint64) * np.uint64(BASE))
+    return _weights[:n]
+
+
+def word_hashes(codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Fingerprints of the words of a text's byte codes; edges hold each word's start and stop, in turn."""
+    if not len(edges):
+        return np.zeros(0, np.uint64)
+    starts, sizes = edges[0::2], np.diff(edges)[0::2]
+    place = np.arange(edges[0], len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    # Places in the space after a word have no weight of their own: their sums are not used.
+    table = weights(int(sizes.max()))
+    products = codes[edges[0]:] * table.take(place, mode="clip")
+    return scramble(np.add.reduceat(products, edges - edges[0])[0::2] + sizes.astype(np.uint64))
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Fingerprint of each values[start:stop], in time independent of its length."""
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -68,11 +92,9 @@ def text_words(texts: Sequence[str | None], lower: bool) -> tuple[np.ndarray, np
         data = np.frombuffer(b"\n".join(part) + b"\n", np.uint8)
         space = IS_SPACE[data]
         edges = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
-        starts, stops = edges[0::2], edges[1::2]
-        data = (LOWER if lower else SAME)[data].astype(np.uint64) + np.uint64(1)
-        hashes.append(run_hashes(data, starts, stops))
+        hashes.append(word_hashes((LOWER if lower else SAME)[data], edges))
         limits = np.cumsum([len(p) + 1 for p in part])
-        counts.append(np.diff(np.searchsorted(starts, limits), prepend=0))
+        counts.append(np.diff(np.searchsorted(edges[0::2], limits), prepend=0))
     return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
 
 
