@@ -1,15 +1,14 @@
 """Removing passages that a document with a smaller doc_id already has, word for word.
 
-A repeated passage has at least `window` words. Comparing every run of that length would
-move one fingerprint per word through the cluster, so anchors narrow the search first: blocks
-of seven words that start at fixed places of a document, three in every seven. The places
-1, 2 and 4 modulo 7 have every difference modulo 7, so two copies of a passage of thirteen
-words always share an anchor at the same point of both, however they are shifted. Where an
-anchor occurs in another document, the hit is extended: all windows of the full length that
-hold it are compared, and those found in a smaller doc_id merge into maximal repeats.
-
-Fingerprints travel as packed arrays, dealt by value to as many groups as Spark has shuffle
-partitions. Each batch of documents sends a fingerprint once, however many of its documents
+A repeated passage has at least `window` words. Every document is cut into blocks of seven
+words that don't overlap; these are the reference. A run of thirteen words holds a whole block
+wherever it starts, so every run of seven words of every document, a window that rolls on word
+by word, is looked up among the blocks. Where a block of one document occurs in a later one, the
+hit is extended on both sides: all windows of the full length that hold it are compared, and
+those found in a smaller doc_id merge into maximal repeats.
+
+Fingerprints travel as packed arrays, dealt by value to groups whose
+size is bounded whatever the size of the corpus. Each batch of documents sends a fingerprint once, however many of its documents
 hold it, so a passage found everywhere is no larger a group than any other.
 """
 
@@ -28,8 +27,8 @@ from wanderlog.llm.ranges import covered, outside
 from wanderlog.llm.word_hashes import in_small_batches, run_hashes, text_words
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 7
-ANCHOR_PLACES = np.array([1, 2, 4])
+BLOCK_WORDS = 7
+GROUP_BYTES = 32 << 20  # text whose runs one group compares
 PACKED = "part int, prints binary, docs binary, places binary"
 FOUND = "home int, docs binary, places binary"
 
@@ -57,44 +56,50 @@ def _homeward(docs: np.ndarray, places: np.ndarray, parts: int) -> pd.DataFrame:
         columns=["home", "docs", "places"])
 
 
-def _shared(prints: np.ndarray, docs: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """For runs sorted by print and doc_id: whether another document holds each; the first of each print.
+def _hits(prints: np.ndarray, docs: np.ndarray, places: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """For runs sorted by print and doc_id: which are hits, and which others must learn of.
 
-    With later_only, documents other than the first one to hold it.
+    Runs at multiples of `block` are references. A run is a hit if a smaller doc_id has an equal
+    reference. If not all runs are references, one that a larger doc_id's run equals is a hit too.
+    Each print's first reference and last run tell others all they need.
     """
     new = np.ones(len(prints), bool)
     new[1:] = prints[1:] != prints[:-1]
     group = np.cumsum(new) - 1
-    other = docs != docs[new][group]
-    if later_only:
-        return other, new
-    several = np.zeros(group[-1] + 1 if len(group) else 0, bool)
-    several[group[other]] = True
-    return several[group], new
-
-
-def _found_in_others(
-    table: DataFrame, runs: Callable[[pd.DataFrame], Runs], length: int, later_only: bool
+    is_reference = places % block == 0
+    references = np.flatnonzero(is_reference)
+    first = references[np.diff(group[references], prepend=-1) > 0]
+    earliest = np.full(new.sum(), np.iinfo(np.int64).max)
+    earliest[group[first]] = docs[first]
+    hit, telling = docs > earliest[group], np.zeros(len(prints), bool)
+    telling[first] = True
+    if block > 1:
+        last = np.append(new[1:], True)[: len(new)]
+        hit |= is_reference & (docs < docs[last][group])
+        telling |= last
+    return hit, telling
+
+
+def _hit_ranges(
+    table: DataFrame, runs: Callable[[pd.DataFrame], Runs], length: int, block: int, parts: int
 ) -> DataFrame:
-    """The word ranges that runs shared with other documents cover: doc_id and ranges.
+    """The word ranges that hits cover (see `_hits`): doc_id and ranges.
 
-    `runs` lists a batch's runs of `length` words. With later_only, a run counts only in
-    documents with a larger doc_id than the first that holds it.
+    `runs` lists a batch's runs of `length` words; they are compared in `parts` groups.
     """
     keep_batches_small(table.sparkSession)
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_small_batches(batches):
             prints, docs, places = runs(batch)
             order = np.lexsort((docs, prints))
             prints, docs, places = prints[order], docs[order], places[order].astype(np.int32)
-            shared, new = _shared(prints, docs, later_only)
-            # Runs known to be shared need no more search: they pass through some part as they are.
-            known = _homeward(docs[shared], places[shared], parts).rename(columns={"home": "part"})
+            hit, telling = _hits(prints, docs, places, block)
+            # Runs known to be hits need no more search: they pass through some part as they are.
+            known = _homeward(docs[hit], places[hit], parts).rename(columns={"home": "part"})
             yield known.assign(prints=b"")[["part", "prints", "docs", "places"]]
-            # The others, and one of each shared print so that other batches learn of it, are searched.
-            own = ~shared | new
+            # The others, and those that other batches must learn of, are searched.
+            own = ~hit | telling
             prints, docs, places = prints[own], docs[own], places[own]
             part = ((prints >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
@@ -110,8 +115,8 @@ def _found_in_others(
                                 for name, kind in (("prints", "u8"), ("docs", "i8"), ("places", "i4")))
         order = np.lexsort((docs, prints))
         prints, docs, places = prints[order], docs[order], places[order]
-        shared, _ = _shared(prints, docs, later_only)
-        return pd.concat([known, _homeward(docs[shared], places[shared], parts)])
+        hit, _ = _hits(prints, docs, places, block)
+        return pd.concat([known, _homeward(docs[hit], places[hit], parts)])
 
     def cover(part: pd.DataFrame) -> pd.DataFrame:
         docs, places = _joined(part["docs"], "i8"), _joined(part["places"], "i4")
@@ -132,26 +137,26 @@ def _joined(packed: pd.Series, kind: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for x in packed)])
 
 
-def _anchors(batch: pd.DataFrame) -> Runs:
+def _rolling(batch: pd.DataFrame) -> Runs:
+    """Every run of BLOCK_WORDS words; those at multiples of BLOCK_WORDS are the blocks."""
     words, offsets = text_words(list(batch["text"]), lower=False)
     sizes = np.diff(offsets)
     place = np.arange(len(words)) - np.repeat(offsets[:-1], sizes)
-    starts = np.flatnonzero(np.isin(place % ANCHOR_WORDS, ANCHOR_PLACES)
-                            & (place + ANCHOR_WORDS <= np.repeat(sizes, sizes)))
+    starts = np.flatnonzero(place + BLOCK_WORDS <= np.repeat(sizes, sizes))
     docs = np.repeat(batch["doc_id"].to_numpy(), sizes)
-    return run_hashes(words, starts, starts + ANCHOR_WORDS), docs[starts], place[starts]
+    return run_hashes(words, starts, starts + BLOCK_WORDS), docs[starts], place[starts]
 
 
 def _windows(length: int) -> Callable[[pd.DataFrame], Runs]:
-    """All runs of `length` words that hold an anchor inside the batch's ranges."""
+    """All runs of `length` words that hold a hit inside the batch's ranges."""
 
     def runs(batch: pd.DataFrame) -> Runs:
         words, offsets = text_words(list(batch["text"]), lower=False)
         starts, docs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for doc, first, end, ranges in zip(batch["doc_id"], offsets, offsets[1:], batch["ranges"]):
             for r in ranges:
-                low = first + max(0, r["low"] - (length - ANCHOR_WORDS))
-                high = min(end - length, first + r["high"] - ANCHOR_WORDS) + 1
+                low = first + max(0, r["low"] - (length - BLOCK_WORDS))
+                high = min(end - length, first + r["high"] - BLOCK_WORDS) + 1
                 if high > low:
                     starts.append(np.arange(low, high))
                     docs.append(np.full(high - low, doc))
@@ -168,13 +173,15 @@ def repeated_ranges(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame
     docs has doc_id (unique, not null) and text. A range is the union of runs of `window` words,
     13 or more, that a document with a smaller doc_id holds.
     """
-    if window < 2 * ANCHOR_WORDS - 1:
+    if window < 2 * BLOCK_WORDS - 1:
         raise ValueError("window must be at least 13 words")
     texts = docs.select("doc_id", "text")
-    near = _found_in_others(texts, _anchors, ANCHOR_WORDS, later_only=False)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
+    near = _hit_ranges(texts, _rolling, BLOCK_WORDS, BLOCK_WORDS, parts)
     near = with_few_ranges(near.select(F.col("doc_id").alias("of"), "ranges"))
     hits = texts.join(near, F.col("doc_id") == F.col("of")).select("doc_id", "text", "ranges")
-    return _found_in_others(hits, _windows(window), window, later_only=True)
+    return _hit_ranges(hits, _windows(window), window, 1, parts)
 
 
 def words_of(text: Column) -> Column:
