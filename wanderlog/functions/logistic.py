@@ -4,7 +4,7 @@ Minimises  sum_i ln(1 + exp(-y_i (w.x_i + b)))  +  0.5 |w|^2  (b unpenalised)
 with a truncated Newton method: conjugate gradient on Hessian-vector
 products, then a backtracking line search. The design matrix arrives as
 coordinate triples, and products use ``np.bincount``, so memory is linear in
-the non-zeros. Used per (site, label) inside ``applyInPandas``.
+the non-zeros. Used per site inside ``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -87,19 +87,22 @@ def fit(X: SparseDesign, t: np.ndarray, max_iter: int = 1000, tol: float | None
     return w, b, float(np.linalg.norm(g))
 
 
-def fit_group(pdf: pd.DataFrame, max_iter: int = 1000) -> pd.DataFrame:
-    """Fit one (domain, label) model from long-format rows: url, indicator
-    (0/1 target) and, per non-zero feature, term and weight (NULL term for an
-    example without features). Returns domain, label, term, weight rows with
-    term '' holding the intercept."""
-    domain, label = pdf["domain"].iloc[0], pdf["label"].iloc[0]
-    examples = pdf[["url", "indicator"]].drop_duplicates("url").reset_index(drop=True)
-    row_of = pd.Series(np.arange(len(examples)), index=examples["url"])
-    feats = pdf.dropna(subset=["term"])
-    terms = np.sort(feats["term"].unique())
-    col_of = pd.Series(np.arange(len(terms)), index=terms)
-    X = SparseDesign(row_of[feats["url"]].to_numpy(), col_of[feats["term"]].to_numpy(),
-                     feats["weight"].to_numpy(dtype=float), len(examples), len(terms))
-    w, b, _ = fit(X, examples["indicator"].to_numpy(dtype=float), max_iter=max_iter)
-    return pd.DataFrame({"domain": domain, "label": label,
-                         "term": list(terms) + [""], "weight": list(w) + [b]})
+def fit_site(examples: pd.DataFrame, max_iter: int = 1000) -> pd.DataFrame:
+    """Fit one model per label that some but not all of a site's examples hold.
+
+    Each row is an example: domain, topics (its labels), and its non-zero features as the lists
+    terms and weights. All labels share one design matrix. Returns domain, label, term, weight
+    rows, with term '' holding the intercept."""
+    n = len(examples)
+    columns, terms = pd.factorize(np.concatenate([np.zeros(0, object), *examples["terms"]]), sort=True)
+    X = SparseDesign(np.repeat(np.arange(n), examples["terms"].str.len()), columns,
+                     np.concatenate([np.zeros(0), *examples["weights"]]), n, len(terms))
+    held = examples["topics"].reset_index(drop=True).explode().dropna()
+    fitted = [pd.DataFrame({"label": [], "term": [], "weight": []})]
+    for label, rows in held.groupby(held).groups.items():
+        target = np.zeros(n)
+        target[rows] = 1.0
+        if not target.all():
+            w, b, _ = fit(X, target, max_iter=max_iter)
+            fitted.append(pd.DataFrame({"label": label, "term": [*terms, ""], "weight": [*w, b]}))
+    return pd.concat(fitted).assign(domain=examples["domain"].iloc[0])[["domain", "label", "term", "weight"]]

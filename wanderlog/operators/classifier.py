@@ -2,8 +2,8 @@
 
 Labels the model-call budget cannot cover come from a classifier trained per
 site on that site's language-model labels. Everything here is a DataFrame
-job; only the per-(site, label) solver runs in Python, inside
-``applyInPandas``, on one bounded group each.
+job; only the solver runs in Python, inside ``applyInPandas``, on one
+bounded group per site.
 
 A model is three tables keyed by ``domain``:
 - ``vocab``: term, idf (the site's 20,000 most frequent terms);
@@ -128,29 +128,32 @@ WEIGHT_SCHEMA = T.StructType([
 
 def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> TopicModel:
     """One independent logistic model per (domain, label) held by some but not
-    all examples, fitted in parallel: each group is one site's examples for one
-    label, bounded by the site's labelling budget.
+    all examples.
+
+    An example travels once, as one row with all its features, and all labels
+    of a site are fitted on the same matrix in one task. Its memory grows with
+    the site's examples, which the labelling budget (``llm_limit``) bounds: a
+    title of 20 words takes about 3 KB.
 
     The vocabulary and features feed both the fits and the saved model, so
-    they are checkpointed once. The fit groups are spread over at least as
-    many tasks as the cluster has cores (adaptive execution would otherwise
-    pack the small shuffle into one task and run the fits one after another).
+    they are checkpointed once. Sites are spread over at least as many tasks as
+    the cluster has cores (adaptive execution would otherwise pack the small
+    shuffle into one task and run the fits one after another).
     """
     spark = examples.sparkSession
     examples = checkpointed(examples)
     vocab = checkpointed(vocabulary(examples, max_terms))
-    feats = tfidf(examples, vocab, ["domain", "url"])
-    sets = label_sets(examples)
-    kinds = checkpointed(sets.select(
+    feats = (tfidf(examples, vocab, ["domain", "url"]).groupBy("domain", "url")
+             .agg(F.collect_list(F.struct("term", "weight")).alias("_f")))
+    kinds = checkpointed(label_sets(examples).select(
         "domain", "label", F.when(F.col("n_with") == F.col("n_examples"), "always")
         .otherwise("model").alias("kind")))
-    fitted = kinds.where(F.col("kind") == "model").select("domain", "label")
-    targets = binarize_labels(examples).join(fitted, ["domain", "label"])
-    design = targets.join(feats, ["domain", "url"], "left").select(
-        "domain", "label", "url", "indicator", "term", "weight")
+    design = examples.join(feats, ["domain", "url"], "left").select(
+        "domain", "topics", F.coalesce("_f.term", F.array().cast("array<string>")).alias("terms"),
+        F.coalesce("_f.weight", F.array().cast("array<double>")).alias("weights"))
     n = spark.sparkContext.defaultParallelism
-    weights = design.repartition(n, "domain", "label").groupBy("domain", "label").applyInPandas(
-        lambda pdf: logistic.fit_group(pdf, MAX_ITER), WEIGHT_SCHEMA)
+    weights = design.repartition(n, "domain").groupBy("domain").applyInPandas(
+        lambda site: logistic.fit_site(site, MAX_ITER), WEIGHT_SCHEMA)
     return TopicModel(vocab=vocab, labels=kinds, weights=checkpointed(weights))
 
 
