@@ -105,4 +105,6 @@ def fit_site(examples: pd.DataFrame, max_iter: int = 1000) -> pd.DataFrame:
         if not target.all():
             w, b, _ = fit(X, target, max_iter=max_iter)
             fitted.append(pd.DataFrame({"label": label, "term": [*terms, ""], "weight": [*w, b]}))
-    return pd.concat(fitted).assign(domain=examples["domain"].iloc[0])[["domain", "label", "term", "weight"]]
+    rows = pd.concat(fitted).assign(domain=examples["domain"].iloc[0])[["domain", "label", "term", "weight"]]
+    # Joined string columns lie in several chunks, which Spark can't take; plain objects don't.
+    return rows.astype({"domain": object, "label": object, "term": object, "weight": float})
