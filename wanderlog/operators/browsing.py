@@ -29,9 +29,20 @@ def session_visits(history: DataFrame, *keep: str) -> DataFrame:
                     *keep, F.when(stays, F.col("seconds_until_next_visit")).alias("dwell"))
 
 
-def _in_session() -> Window:
-    """The visits of a session in timeline order."""
-    return Window.partitionBy(*SESSION).orderBy(F.col("datetime").asc_nulls_last(), "id")
+def _minutes_of_sessions(history: DataFrame, *keep: str) -> DataFrame:
+    """Visits (datetime, id and the kept columns) with the keys MINUTE, none of which is NULL.
+
+    A busy device can stay in one session for months, so sessions are ordered minute by minute:
+    only what a minute passes on to the others is looked at per session. A session's visit
+    without a time is its last, in a minute of its own.
+    """
+    device = F.coalesce(F.concat(F.lit("="), "client_id"), F.lit("")).alias("device")
+    minute = F.coalesce(whole_minutes(tc.epoch_seconds(F.col("datetime"))), F.lit((1 << 63) - 1)).alias("minute")
+    return session_visits(history, *keep).select(device, "session_id", minute, "datetime", "id", *keep)
+
+
+MINUTE = ["device", "session_id", "minute"]
+IN_MINUTE = ["datetime", "id"]
 
 
 def page_dwell_time(history: DataFrame) -> DataFrame:
@@ -73,9 +84,13 @@ def site_flows(history: DataFrame) -> DataFrame:
     Visits in a row to one site are one stay. NULL stands for a session's start (from_domain)
     and end (to_domain).
     """
-    w = _in_session()
-    visits = session_visits(history, "domain").where(F.col("domain").isNotNull()).select(
-        "domain", F.lag("domain").over(w).alias("before"), F.lead("domain").over(w).alias("after"))
+    visits = _minutes_of_sessions(history, "domain").where(F.col("domain").isNotNull())
+    order, minutes = F.struct(*IN_MINUTE), Window.partitionBy(*MINUTE[:2]).orderBy("minute")
+    edges = visits.groupBy(*MINUTE).agg(F.min_by("domain", order).alias("first"), F.max_by("domain", order).alias("last")).select(
+        *MINUTE, F.lag("last").over(minutes).alias("earlier"), F.lead("first").over(minutes).alias("later"))
+    w = Window.partitionBy(*MINUTE).orderBy(*IN_MINUTE)
+    visits = visits.select(*MINUTE, "domain", F.lag("domain").over(w).alias("before"), F.lead("domain").over(w).alias("after")).join(
+        edges, MINUTE).select("domain", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after"))
     last = F.when(F.col("after").isNull(), F.struct(F.col("domain").alias("from_domain"), F.lit(None).alias("to_domain")))
     arrival = F.when(~F.col("domain").eqNullSafe(F.col("before")),
                      F.struct(F.col("before").alias("from_domain"), F.col("domain").alias("to_domain")))
@@ -101,14 +116,17 @@ def search_outcomes(history: DataFrame) -> DataFrame:
     row without a URL counts the searches that led nowhere.
     """
     term = F.nullif(search_term(F.col("url")), F.lit(""))
-    visits = session_visits(history, "url").select("*", term.alias("term"))
-    numbered = visits.select(*SESSION, "url", "term", F.count("term").over(_in_session()).alias("search"))
-    per_search = [*SESSION, "search"]
+    visits = _minutes_of_sessions(history, "url").withColumn("term", term)
+    earlier = Window.partitionBy(*MINUTE[:2]).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = visits.groupBy(*MINUTE).agg(F.count("term").alias("n")).select(
+        *MINUTE, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_minute = F.count("term").over(Window.partitionBy(*MINUTE).orderBy(*IN_MINUTE))
+    numbered = visits.select(*MINUTE, "url", "term", in_minute.alias("n")).join(before, MINUTE).withColumn(
+        "search", F.col("before") + F.col("n"))
+    per_search = [*MINUTE[:2], "search"]
     searches = numbered.where("term IS NOT NULL").select(*per_search, "term")
-    pages = numbered.where("search > 0 AND term IS NULL AND url IS NOT NULL").select(*[
-        F.col(c).alias(f"page_{c}") for c in per_search], "url").distinct()
-    same = [F.col(c).eqNullSafe(F.col(f"page_{c}")) for c in per_search]
-    found = searches.join(pages, same, "left").groupBy("term", "url").agg(F.count("*").alias("n_led_here"))
+    pages = numbered.where("search > 0 AND term IS NULL AND url IS NOT NULL").select(*per_search, "url").distinct()
+    found = searches.join(pages, per_search, "left").groupBy("term", "url").agg(F.count("*").alias("n_led_here"))
     totals = searches.groupBy("term").agg(F.count("*").alias("n_searches"))
     return found.join(totals, "term").select("term", "url", "n_led_here", "n_searches")
 
