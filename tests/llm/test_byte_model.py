@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wanderlog.llm import byte_model
-from wanderlog.llm.byte_model import HABIT, ORDER, OVERALL, score_texts
+from wanderlog.llm.byte_model import ORDER, score_texts
 
 
 def tokens(text):
@@ -17,22 +17,22 @@ def tokens(text):
 
 
 class PlainModel:
-    def __init__(self, texts, groups):
+    def __init__(self, texts):
         self.words = Counter(w for t in texts for w in tokens(t))
-        self.groups = defaultdict(Counter)
-        for text, group in zip(texts, groups):
-            self.groups[group].update(tokens(text))
         self.after = defaultdict(Counter)
-        for word in self.words:
-            data = b" " * ORDER + word + b" "
-            for i in range(ORDER, len(data)):
+        for text in texts:
+            for context, byte in self.steps(text):
                 for order in range(ORDER + 1):
-                    self.after[data[i - order:i]][data[i]] += 1
+                    self.after[context[len(context) - order:]][byte] += 1
+
+    def steps(self, text):
+        data = b" " * ORDER + b" ".join(tokens(text)) + b" "
+        return [(data[i - ORDER:i], data[i]) for i in range(ORDER, len(data))]
 
     def probability(self, context, byte):
         p, out = 1.0, set()
-        for order in range(ORDER, -1, -1):
-            left = {b: n for b, n in self.after.get(context[ORDER - order:], {}).items() if b not in out}
+        for order in range(len(context), -1, -1):
+            left = {b: n for b, n in self.after.get(context[len(context) - order:], {}).items() if b not in out}
             whole = sum(left.values()) + len(left)
             if byte in left:
                 return p * left[byte] / whole
@@ -41,26 +41,8 @@ class PlainModel:
             out |= left.keys()
         return p / (256 - len(out))
 
-    def word_score(self, word, group):
-        once = sum(n == 1 for n in self.words.values()) + 1
-        escape = once / (self.words.total() + once)
-        if word in self.words:
-            return math.log10((1 - escape) * ((1 - OVERALL) * self.groups[group][word] / self.groups[group].total()
-                                              + OVERALL * self.words[word] / self.words.total()))
-        data = b" " * ORDER + word + b" "
-        return math.log10(escape) + sum(
-            math.log10(self.probability(data[i - ORDER:i], data[i])) for i in range(ORDER, len(data)))
-
     def scores(self, text):
-        found = []
-        for group, words in self.groups.items():
-            score = math.log10(words.total() / self.words.total())
-            for i, word in enumerate(tokens(text)):
-                earlier = tokens(text)[:i].count(word)
-                new = self.word_score(word, group)
-                score += (math.log10(earlier + HABIT * 10 ** new) if earlier else math.log10(HABIT) + new) - math.log10(i + HABIT)
-            found.append(score)
-        score = max(found) + math.log10(sum(10 ** (f - max(found)) for f in found))
+        score = sum(math.log10(self.probability(*step)) for step in self.steps(text))
         base = sum(math.log10((self.words[w] + 1) / (self.words.total() + len(self.words) + 1)) for w in tokens(text))
         known = sum(w in self.words for w in tokens(text))
         return len(tokens(text)), known, self.words.total(), pytest.approx(base), pytest.approx(score)
@@ -73,27 +55,20 @@ def some_texts():
     return [*texts, texts[0], None, "", " \n", "w" * 5000, "the\x00n\tTHE"]
 
 
-@pytest.mark.parametrize("n_groups", [1, 5])
-def test_equals_plain_model(spark, docs_of, monkeypatch, n_groups):
-    """With five groups, the two largest are kept apart; the others and texts without a group are one."""
-    monkeypatch.setattr(byte_model, "PART_GRAMS", 20)
-    monkeypatch.setattr(byte_model, "PART_WORDS", 3)
-    monkeypatch.setattr(byte_model, "GROUPS", 2)
+@pytest.mark.parametrize("n_blocks", [1, 5])
+def test_equals_plain_model(spark, docs_of, monkeypatch, n_blocks):
+    """Every byte is predicted from the bytes before it, in known words and across words too."""
+    monkeypatch.setattr(byte_model, "PART_BYTES", 1_000)
     texts = some_texts()
-    group_of = [min(i % 16, 4) if n_groups > 1 else 0 for i in range(len(texts))]  # 4 is by far the largest, 3 to 0 tie
-    group = F.when(F.col("doc_id") % 16 != 1, F.least(F.col("doc_id") % 16, F.lit(4))) if n_groups > 1 else None
-    found = score_texts(docs_of(texts), F.col("doc_id") % 3 != 0, group).collect()
-    learned = [i for i in range(len(texts)) if i % 3]
-    sizes = Counter(group_of[i] for i in learned if group_of[i] != 1)
-    large = sorted(sizes, key=lambda g: (-sizes[g], g))[:2]
-    plain = PlainModel([texts[i] for i in learned], [group_of[i] if group_of[i] in large else "other" for i in learned])
+    found = score_texts(docs_of(texts).repartition(n_blocks), F.col("doc_id") % 3 != 0).collect()
+    plain = PlainModel([t for i, t in enumerate(texts) if i % 3])
     assert sorted(r["doc_id"] for r in found) == list(range(len(texts)))
     for doc_id, *scores in found:
         assert tuple(scores) == plain.scores(texts[doc_id])
 
 
 def test_probabilities_add_up():
-    plain = PlainModel(some_texts(), [0] * 99)
+    plain = PlainModel(some_texts())
     for context in (b"     ", b"   th", b"other", b"zzzzz"):
         assert sum(plain.probability(context, b) for b in range(256)) == pytest.approx(1)
 
@@ -121,6 +96,6 @@ def test_scores_beat_word_shares_on_unseen_texts(spark, data_root):
     """The model tells more about held-out documents than the words' shares alone."""
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scored = score_texts(docs, ~held, F.col("lang")).where(held)
+    scored = score_texts(docs, ~held).where(held)
     score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert score > base
