@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wanderlog.functions import logistic
@@ -152,3 +153,14 @@ def test_a_stopped_save_leaves_nothing_behind(spark, tmp_path, monkeypatch, stop
     again = CL.load_classifier(spark, path)
     assert again.vocab.count() == model.vocab.count()
     assert again.weights.count() == model.weights.count()
+
+
+def test_fit_takes_and_returns_term_numbers():
+    """Terms reach the fit as small numbers, not as texts; 0 stands for the intercept."""
+    site = pd.DataFrame({
+        "domain": "s.example", "topics": [["Code"], ["Other"], ["Code", "Other"]],
+        "terms": [np.array([2, 7], np.int32), np.array([7], np.int32), np.zeros(0, np.int32)],
+        "weights": [np.array([0.6, 0.8]), np.array([1.0]), np.zeros(0)]})
+    fitted = logistic.fit_site(site)
+    assert fitted["term_no"].dtype == np.int32
+    assert [*zip(fitted["label"], fitted["term_no"])] == [(l, t) for l in ("Code", "Other") for t in (2, 7, 0)]

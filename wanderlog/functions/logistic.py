@@ -91,20 +91,20 @@ def fit_site(examples: pd.DataFrame, max_iter: int = 1000) -> pd.DataFrame:
     """Fit one model per label that some but not all of a site's examples hold.
 
     Each row is an example: domain, topics (its labels), and its non-zero features as the lists
-    terms and weights. All labels share one design matrix. Returns domain, label, term, weight
-    rows, with term '' holding the intercept."""
+    terms (numbers from 1) and weights. All labels share one design matrix. Returns domain, label,
+    term_no, weight rows, with term_no 0 holding the intercept."""
     n = len(examples)
-    columns, terms = pd.factorize(np.concatenate([np.zeros(0, object), *examples["terms"]]), sort=True)
+    columns, terms = pd.factorize(np.concatenate([np.zeros(0, np.int32), *examples["terms"]]), sort=True)
     X = SparseDesign(np.repeat(np.arange(n), examples["terms"].str.len()), columns,
                      np.concatenate([np.zeros(0), *examples["weights"]]), n, len(terms))
     held = examples["topics"].reset_index(drop=True).explode().dropna()
-    fitted = [pd.DataFrame({"label": [], "term": [], "weight": []})]
+    fitted = [pd.DataFrame({"label": [], "term_no": [], "weight": []})]
     for label, rows in held.groupby(held).groups.items():
         target = np.zeros(n)
         target[rows] = 1.0
         if not target.all():
             w, b, _ = fit(X, target, max_iter=max_iter)
-            fitted.append(pd.DataFrame({"label": label, "term": [*terms, ""], "weight": [*w, b]}))
-    rows = pd.concat(fitted).assign(domain=examples["domain"].iloc[0])[["domain", "label", "term", "weight"]]
+            fitted.append(pd.DataFrame({"label": label, "term_no": np.append(terms, 0), "weight": np.append(w, b)}))
+    rows = pd.concat(fitted).assign(domain=examples["domain"].iloc[0])[["domain", "label", "term_no", "weight"]]
     # Joined string columns lie in several chunks, which Spark can't take; plain objects don't.
-    return rows.astype({"domain": object, "label": object, "term": object, "weight": float})
+    return rows.astype({"domain": object, "label": object, "term_no": "int32", "weight": float})

@@ -82,6 +82,16 @@ def binarize_labels(examples: DataFrame) -> DataFrame:
                         F.array_contains("topics", F.col("label")).cast("int").alias("indicator"))
 
 
+def dealt_by_url(rows: DataFrame) -> DataFrame:
+    """The rows dealt out by site and URL over all shuffle partitions.
+
+    Each title becomes many rows of terms. Rows that an earlier step left together by site would
+    all grow in one task, and so would few bytes of titles that adaptive execution packs together.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "domain", "url")
+
+
 def term_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Count of each term in each row's title."""
     terms = rows.select(*keys, F.explode(title_terms(F.col("title"))).alias("term"))
@@ -101,12 +111,13 @@ def vocabulary(examples: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     return top.join(n, "domain").select("domain", "term", idf.alias("idf"))
 
 
-def tfidf(rows: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:
-    """L2-normalised tf * idf over the vocabulary, one row per non-zero term."""
+def tfidf(rows: DataFrame, vocab: DataFrame, keys: list[str], name: str = "term") -> DataFrame:
+    """L2-normalised tf * idf over the vocabulary, one row per non-zero term, which the
+    vocabulary's column ``name`` stands for."""
     counts = term_counts(rows, keys).join(vocab, ["domain", "term"])
-    raw = counts.select(*keys, "term", (F.col("tf") * F.col("idf")).alias("_w"))
+    raw = counts.select(*keys, name, (F.col("tf") * F.col("idf")).alias("_w"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*keys)))
-    return raw.select(*keys, "term", (F.col("_w") / norm).alias("weight")).where("weight != 0")
+    return raw.select(*keys, name, (F.col("_w") / norm).alias("weight")).where("weight != 0")
 
 
 def tfidf_features(examples: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -124,6 +135,7 @@ WEIGHT_SCHEMA = T.StructType([
     T.StructField("domain", T.StringType()), T.StructField("label", T.StringType()),
     T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType()),
 ])
+FITTED = "domain string, label string, term_no int, weight double"
 
 
 def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> TopicModel:
@@ -132,8 +144,9 @@ def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> T
 
     An example travels once, as one row with all its features, and all labels
     of a site are fitted on the same matrix in one task. Its memory grows with
-    the site's examples, which the labelling budget (``llm_limit``) bounds: a
-    title of 20 words takes about 3 KB.
+    the site's examples, which the labelling budget (``llm_limit``) bounds.
+    Terms travel as their numbers in the site's vocabulary, so a title of 20
+    words takes about 0.5 KB.
 
     The vocabulary and features feed both the fits and the saved model, so
     they are checkpointed once. Sites are spread over at least as many tasks as
@@ -141,19 +154,23 @@ def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> T
     shuffle into one task and run the fits one after another).
     """
     spark = examples.sparkSession
-    examples = checkpointed(examples)
-    vocab = checkpointed(vocabulary(examples, max_terms))
-    feats = (tfidf(examples, vocab, ["domain", "url"]).groupBy("domain", "url")
-             .agg(F.collect_list(F.struct("term", "weight")).alias("_f")))
+    examples = checkpointed(dealt_by_url(examples))
+    in_order = Window.partitionBy("domain").orderBy("term")
+    numbered = checkpointed(vocabulary(examples, max_terms).withColumn("term_no", F.row_number().over(in_order)))
+    vocab = numbered.drop("term_no")
+    feats = (tfidf(examples, numbered, ["domain", "url"], "term_no").groupBy("domain", "url")
+             .agg(F.collect_list(F.struct("term_no", "weight")).alias("_f")))
     kinds = checkpointed(label_sets(examples).select(
         "domain", "label", F.when(F.col("n_with") == F.col("n_examples"), "always")
         .otherwise("model").alias("kind")))
     design = examples.join(feats, ["domain", "url"], "left").select(
-        "domain", "topics", F.coalesce("_f.term", F.array().cast("array<string>")).alias("terms"),
+        "domain", "topics", F.coalesce("_f.term_no", F.array().cast("array<int>")).alias("terms"),
         F.coalesce("_f.weight", F.array().cast("array<double>")).alias("weights"))
     n = spark.sparkContext.defaultParallelism
-    weights = design.repartition(n, "domain").groupBy("domain").applyInPandas(
-        lambda site: logistic.fit_site(site, MAX_ITER), WEIGHT_SCHEMA)
+    fitted = design.repartition(n, "domain").groupBy("domain").applyInPandas(
+        lambda site: logistic.fit_site(site, MAX_ITER), FITTED)
+    weights = checkpointed(fitted).join(numbered, ["domain", "term_no"], "left").select(
+        "domain", "label", F.coalesce("term", F.lit("")).alias("term"), "weight")
     return TopicModel(vocab=vocab, labels=kinds, weights=checkpointed(weights))
 
 
@@ -162,7 +179,7 @@ def predict_topics(model: TopicModel, entries: DataFrame) -> DataFrame:
     in code-point order, each label whose margin is positive, plus the labels
     every training example held. A NULL or empty title gives ['None']."""
     modelled = model.weights.select("domain").distinct()
-    rows = entries.join(modelled, "domain", "left_semi")
+    rows = checkpointed(dealt_by_url(entries.join(F.broadcast(modelled), "domain", "left_semi")))
     feats = tfidf(rows, model.vocab, ["domain", "url"])
     w = model.weights.where(F.col("term") != "")
     b = model.weights.where(F.col("term") == "").select("domain", "label",
