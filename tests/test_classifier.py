@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from wanderlog.functions import logistic
 from wanderlog.operators import classifier as CL
@@ -155,6 +156,17 @@ def test_a_stopped_save_leaves_nothing_behind(spark, tmp_path, monkeypatch, stop
     assert again.weights.count() == model.weights.count()
 
 
+def test_features_of_a_large_site_are_spread(spark):
+    """One site's URLs are weighed in many tasks, also if they arrive in one."""
+    rows = [("s.example", f"u{i}", f"page number{i} of many", ["Code"] if i % 2 else ["Other"]) for i in range(400)]
+    site = spark.createDataFrame(rows, "domain string, url string, title string, topics array<string>")
+    site = site.repartition("domain")
+    feats = CL.tfidf(site, CL.vocabulary(site), ["domain", "url"])
+    sizes = feats.groupBy(F.spark_partition_id()).agg(F.count_distinct("url").alias("n")).collect()
+    assert sum(r.n for r in sizes) == 400
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_fit_takes_and_returns_term_numbers():
     """Terms reach the fit as small numbers, not as texts; 0 stands for the intercept."""
     site = pd.DataFrame({

@@ -114,7 +114,7 @@ def vocabulary(examples: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
 def tfidf(rows: DataFrame, vocab: DataFrame, keys: list[str], name: str = "term") -> DataFrame:
     """L2-normalised tf * idf over the vocabulary, one row per non-zero term, which the
     vocabulary's column ``name`` stands for."""
-    counts = term_counts(rows, keys).join(vocab, ["domain", "term"])
+    counts = dealt_by_url(term_counts(rows, keys).join(vocab, ["domain", "term"]))
     raw = counts.select(*keys, name, (F.col("tf") * F.col("idf")).alias("_w"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*keys)))
     return raw.select(*keys, name, (F.col("_w") / norm).alias("weight")).where("weight != 0")
@@ -177,14 +177,19 @@ def train_topic_classifier(examples: DataFrame, max_terms: int = MAX_TERMS) -> T
 def predict_topics(model: TopicModel, entries: DataFrame) -> DataFrame:
     """Labels for entries (domain, url, title) of domains with fitted weights:
     in code-point order, each label whose margin is positive, plus the labels
-    every training example held. A NULL or empty title gives ['None']."""
+    every training example held. A NULL or empty title gives ['None'].
+
+    A term meets its weights of all labels at once, and these are added up where all terms of
+    a URL are together: no task holds a sum per URL and label of a frequent term."""
     modelled = model.weights.select("domain").distinct()
     rows = checkpointed(dealt_by_url(entries.join(F.broadcast(modelled), "domain", "left_semi")))
     feats = tfidf(rows, model.vocab, ["domain", "url"])
-    w = model.weights.where(F.col("term") != "")
+    w = model.weights.where(F.col("term") != "").groupBy("domain", "term").agg(
+        F.collect_list(F.struct("label", F.col("weight").alias("_wt"))).alias("_w"))
     b = model.weights.where(F.col("term") == "").select("domain", "label",
                                                          F.col("weight").alias("_b"))
-    dots = (feats.join(w.withColumnRenamed("weight", "_wt"), ["domain", "term"])
+    weighted = dealt_by_url(feats.join(w, ["domain", "term"]).select("domain", "url", "weight", "_w"))
+    dots = (weighted.select("domain", "url", "weight", F.inline("_w"))
             .groupBy("domain", "url", "label").agg(F.sum(F.col("weight") * F.col("_wt")).alias("_dot"))
             .join(b, ["domain", "label"]))
     per_entry = dots.groupBy("domain", "url").agg(
