@@ -1,7 +1,9 @@
 """Source divergence against SQL that compares all pairs over all terms."""
 
 import duckdb
+import pandas as pd
 
+from wanderlog.llm import divergence
 from wanderlog.llm.divergence import REFERENCE_SQL, source_divergence
 
 DOCS = "lang string, source string, text string, item string, n int"
@@ -38,3 +40,11 @@ def test_only_the_first_terms_are_returned(spark):
 
 def test_no_documents(spark):
     assert found(spark.createDataFrame([], DOCS)) == []
+
+
+def test_texts_are_counted_where_they_lie():
+    """Counting takes the documents as they are stored, copies included, without dealing them out first."""
+    docs = pd.DataFrame({"lang": "en", "source": ["a", "b", "a"], "text": [b"One two one", b"One two one", b"TWO"]})
+    counts = pd.concat(divergence._count_terms(iter([docs])))
+    assert [*counts.itertuples(index=False, name=None)] == [
+        ("en", "a", b"one", 2, 1), ("en", "a", b"two", 2, 2), ("en", "b", b"one", 2, 1), ("en", "b", b"two", 1, 1)]

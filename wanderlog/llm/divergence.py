@@ -1,7 +1,6 @@
 """How the sources of a language differ in their words: distances between term distributions.
 
-A text that many documents repeat is tokenized once per language and counted with the number
-of its copies in each source. Few of a language's terms occur in any one source, and all
+Texts are counted where they lie, and only counts of terms are shuffled. Few of a language's terms occur in any one source, and all
 others share one smoothed probability there. So the distance of two sources is computed from
 the terms that occur in them, and the rest is added as a whole.
 
@@ -51,15 +50,14 @@ def source_divergence(docs: DataFrame, *, min_docs: int = 30, top: int = 50) ->
     """
     keep_batches_small(docs.sparkSession)
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    digest = F.sha2("text", 256).alias("digest")
-    copies = checkpointed(docs.groupBy("lang", digest, "source").agg(F.count("*").alias("n")))
-    counts = _kept_terms(_term_counts(docs.withColumn("digest", digest), copies), min_docs)
+    texts = docs.select(*GROUP, F.col("text").cast("binary").alias("text"))
+    counts = _kept_terms(texts.mapInPandas(_count_terms, TERM_COUNTS), min_docs)
 
     langs = counts.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(
         F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
     groups = checkpointed(
-        copies.select(*GROUP).distinct().join(totals, GROUP, "left").join(langs, "lang", "left")
+        docs.select(*GROUP).distinct().join(totals, GROUP, "left").join(langs, "lang", "left")
         .fillna(0, ["total", "n_terms", "lang_total"])
         .withColumn("base", _probability(F.lit(0), "total", "n_terms")))
     terms = checkpointed(counts.join(groups, GROUP).select(
@@ -75,29 +73,16 @@ def _probability(n: Column | str, total: str, n_terms: str) -> Column:
     return F.call_function("div", (n + SMOOTHING) * F.lit(SCALE).cast("decimal(10,0)"), parts) + 1
 
 
-def _term_counts(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Counts of each source's terms, in parts: every text of a language is tokenized once."""
-    sources = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    texts = docs.groupBy("lang", "digest").agg(F.first("text").alias("text")).join(sources, ["lang", "digest"])
-    return texts.select("lang", F.col("text").cast("binary").alias("text"), F.col("copies.source").alias("sources"),
-                        F.col("copies.n").alias("copies")).mapInPandas(_count_terms, TERM_COUNTS)
-
-
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of each source's terms, in parts."""
     groups = defaultdict(lambda: (Counter(), Counter()))
     for batch in batches:
         for part in in_small_batches(iter([batch])):
-            for lang, text, sources, copies in part.itertuples(index=False):
+            for lang, source, text in part.itertuples(index=False):
                 words = text.translate(TERM_BYTES).split()
-                for source, n in zip(sources, copies):
-                    counts, n_docs = groups[lang, source]
-                    if n == 1:
-                        counts.update(words)
-                        n_docs.update(set(words))
-                    else:
-                        for word, k in Counter(words).items():
-                            counts[word] += int(k * n)
-                            n_docs[word] += int(n)
+                counts, n_docs = groups[lang, source]
+                counts.update(words)
+                n_docs.update(set(words))
             if sum(len(counts) for counts, _ in groups.values()) > HELD_TERMS:
                 yield from _rows(groups)
                 groups.clear()
