@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,18 @@ def test_probabilities_add_up():
         assert sum(plain.probability(context, b) for b in range(256)) == pytest.approx(1)
 
 
+def test_grams_of_a_block_take_little_memory():
+    """A block's slices repeat each other's grams; held all at once they would take 80 MB here."""
+    same = np.arange(100_000)
+    slices = ((same, same, np.zeros(1, int)) for _ in range(100))
+    tracemalloc.start()
+    gram, n = byte_model._different_grams(slices, [True] * 99 + [False], 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sorted(gram) == list(same) and set(n) == {99}
+    assert peak < 40e6
+
+
 def test_without_training_texts_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "ab"), (4, None), (4, None)], "doc_id long, text string")
     rows = score_texts(docs, F.lit(None).cast("boolean")).collect()
