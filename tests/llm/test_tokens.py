@@ -53,6 +53,16 @@ def test_words_encode_like_whole_texts(encoding):
         assert list(ids) == [*whole.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_words_with_signs_behind_them_are_encoded_once(encoding):
+    """The signs are taken off first, so only they are split by the tokenizer's pattern."""
+    with open(encoding, "rb") as f:
+        definition = f.read()
+    text, by_word = "été été, Été!! word&&& word.", WordEncoder(definition)
+    ids, = by_word.encode([text], 1)
+    assert list(ids) == [*Tokenizer.from_buffer(definition).encode(text, add_special_tokens=False).ids, 1]
+    assert set(by_word.pieces) == {",", "!!", "&&&", "."}
+
+
 def test_token_files_give_back_every_document(spark, odd_docs, encoding, tmp_path):
     path = str(tmp_path / "tokens")
     write_token_files(odd_docs, path, encoding)

@@ -72,6 +72,8 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.words = Remembered(self._word)
         self.pieces = Remembered(self._piece)
+        self.endings = Remembered(self._ending)
+        self.codes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pattern = self._split_pattern(json.loads(definition))
         if self.pattern:
@@ -80,10 +82,14 @@ class WordEncoder:
             self.plain = re.compile(f"(?:(?!{'|'.join(sorted(first)) or '(?!)'})[{PLAIN}])+")
             spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
             # Signs that the pattern splits off where one ends a word.
-            self.marks = {sign.encode() for sign in map(chr, range(33, 127))
-                          if not sign.isalnum() and self.pattern.findall(f"ab{sign}") == ["ab", sign]}
-            self.marks -= {token[:1] for token in self.special}
+            marks = {sign.encode() for sign in map(chr, range(33, 127))
+                     if not sign.isalnum() and self.pattern.findall(f"ab{sign}") == ["ab", sign]}
+            self.marks = b"".join(marks - {token[:1] for token in self.special})
             self.spelling = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x180)}
+            # Letters that the pattern never splits from each other.
+            letters = [c for c in map(chr, range(33, 0x180)) if c.isalpha() and self.plain.fullmatch(c)]
+            lower = "".join(letters).lower()
+            self.letters = frozenset(letters if self.pattern.findall(lower) == [lower] else "")
 
     @staticmethod
     def _split_pattern(definition: dict) -> regex.Pattern | None:
@@ -104,13 +110,20 @@ class WordEncoder:
 
     def _piece(self, piece: str) -> bytes:
         spelled = piece if piece.isascii() else piece.translate(self.spelling)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+        return b"".join([self.codes[t.id] for t in self.model.tokenize(spelled)])
+
+    def _ending(self, marks: bytes) -> bytes:
+        """Tokens of the signs that follow a word's letters."""
+        return b"".join([self.pieces[p] for p in self.pattern.findall(f"ab{marks.decode()}")[1:]])
 
     def _word(self, data: bytes) -> bytes:
         if data.isalpha():  # ASCII letters only, so one piece
             return self._piece(data.lower().decode())
-        if data[-1:] in self.marks and data[:-1].isalpha():
-            return self.words[data[:-1]] + self.pieces[data[-1:].decode()]
+        letters = data.rstrip(self.marks)
+        if letters and (letters.isalpha() or self.letters.issuperset(letters.decode())):
+            if len(letters) < len(data):
+                return self.words[letters] + self.endings[data[len(letters):]]
+            return self._piece(data.decode().lower())
         word = data.decode()
         if self.plain.fullmatch(word):
             return b"".join([self.pieces[p] for p in self.pattern.findall(word.lower())])
